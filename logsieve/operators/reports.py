@@ -104,7 +104,7 @@ def approx_size_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFram
 def daily_audit_counts(ledger: DataFrame) -> DataFrame:
     """Stored events per real calendar audit date and status (other dates as null)."""
     ts = F.col("timestamp")
-    audit_date = F.when(ts.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(ts, F.lit("dd/MM/yyyy")))
+    audit_date = F.when(ts.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(ts, "dd/MM/yyyy"))
     return (
         ledger.select(audit_date.alias("audit_date"), "status")
         .groupBy("audit_date", "status")

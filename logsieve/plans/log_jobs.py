@@ -231,3 +231,8 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     audit_runs.audit_winners(spark, winners, f"{run_dir}/ledger", "append", base)
     return ledger_io.load_ledger(spark, f"{run_dir}/ledger", base)
 
+
+
+def count_by_tracker_and_status(records: DataFrame) -> DataFrame:
+    """Audit records (event_id, raw_text) and count them per tracker and status."""
+    return reports.tracker_status_counts(sz.sanitize(records))
