@@ -16,15 +16,16 @@ source is file order. The rules are those of a sequential reader:
 
 How it runs on Spark, without ever putting a whole file in one task:
 
-1. One window per file split ``(source, block)``, ordered by ``seq``, gives each
-   line its split-local header and running counts. Splits are bounded by the
-   writer's split size, so a hot file is spread over many tasks.
-2. A small table with one row per split carries the last open record across
-   split boundaries (window over splits, ordered by block).
-3. Only lines that can belong to a record (at most 51 per header) are kept.
-   They are grouped per split and header on the split partitioning, with no
-   new shuffle; only the few records that cross a split boundary are grouped
-   again, by header.
+1. Phase one: one window per file split ``(source, block)``, ordered by
+   ``seq``, gives each line its split-local header and running counts. Splits
+   are bounded by the writer's split size, so a hot file is spread over many
+   tasks. Lines that can belong to a record (at most 51 per header) are
+   grouped per split and header on the same partitioning, with no further
+   shuffle, and written once as a table of bounded pieces.
+2. Phase two reads the pieces: a small table with one row per split carries
+   the record left open at each split's end (window over splits, ordered by
+   block); pieces decided inside their split become outcomes directly, and
+   only the few records that cross a split boundary are regrouped by header.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import patterns as P
 from logsieve.functions import text
+from logsieve.sources import fs
 
 RECORD = "record"
 OUTCOME_COLUMNS = ("source", "block", "seq", "event_id", "outcome", "raw_text")
@@ -56,10 +58,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_windowed(classified: DataFrame) -> DataFrame:
-    """Running header and counts inside each file split."""
+def _split_pieces(classified: DataFrame) -> DataFrame:
+    """Phase one: one window per file split, then bounded pieces per split and header.
+
+    Per line, inside its split: the last header so far (``hl_seq``), running
+    counts of counted lines and END lines, and the split's last header. Lines
+    that can still belong to a record (before the group's first END, at most
+    51 counted lines) are grouped per (source, block, g): ``g`` is the header's
+    seq, -1 for the lines before the split's first header (the continuation
+    of a record opened earlier), and ``-2 - seq`` for each bad header line.
+    The aggregation runs on the window's partitioning, so the whole phase is
+    one scan and one shuffle of the lines.
+    """
     order = Window.partitionBy("source", "block").orderBy("seq")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("source", "block")
     valid = F.col("hdr_digits").isNotNull()
     df = classified.withColumns(
         {
@@ -73,158 +86,178 @@ def _split_windowed(classified: DataFrame) -> DataFrame:
             "hl_digits": F.last("hdr_digits", ignorenulls=True).over(run),
             "cum_nx": F.sum("nx").over(run),
             "cum_e": F.sum("e").over(run),
-            "is_last": F.lead("seq", 1).over(order).isNull(),
+            "blk_last": F.max(F.when(valid, F.col("seq"))).over(whole),
         }
     )
-    return df.withColumns(
+    df = df.withColumns(
         {
             "nx_at_h": F.last(F.when(valid, F.col("cum_nx")), ignorenulls=True).over(run),
             "e_at_h": F.last(F.when(valid, F.col("cum_e")), ignorenulls=True).over(run),
         }
     )
+    local = F.col("hl_seq").isNotNull()
+    k = F.when(local, F.col("cum_nx") - F.col("nx_at_h") + 1).otherwise(F.col("cum_nx"))
+    e_before = F.when(local, F.col("cum_e") - F.col("e_at_h")).otherwise(F.col("cum_e")) - F.col("e")
+    keep = ~F.col("bad_header") & (e_before == 0) & (k <= MAX_LINES)
+    g = (
+        F.when(F.col("bad_header"), -2 - F.col("seq"))
+        .when(local, F.col("hl_seq"))
+        .otherwise(F.lit(-1).cast("bigint"))
+    )
+    rows = df.select(
+        "source", "block", g.alias("g"), k.alias("k"), "e", "text", "hl_digits", "blk_last",
+        (keep | F.col("bad_header")).alias("take"),
+    ).where("take")
+    return rows.groupBy("source", "block", "g").agg(
+        F.first("hl_digits").alias("digits"),
+        F.collect_list(F.struct("k", "e", "text")).alias("lines"),
+        F.max("e").alias("has_end"),
+        F.max("k").alias("max_k"),
+        F.max("blk_last").alias("blk_last"),
+    )
 
 
-def _split_carry(windowed: DataFrame) -> DataFrame:
-    """One row per split: the record left open by earlier splits of the same source.
+def _carry(pieces: DataFrame) -> DataFrame:
+    """Phase two, on a small table: the record left open at the start of each split.
 
     ``c_hdr`` is the open record's header (block, seq, digits), ``c_nx`` its
-    line count so far and ``c_e`` the END lines it already saw (non-zero means
-    it is closed). ``blk_last_hdr_seq`` is the split's own last header.
+    counted lines so far and ``c_e`` the END lines it already saw (non-zero
+    means it is closed). Only split-level columns are read.
     """
-    summary = windowed.where("is_last").select(
+    per_block = pieces.where(F.col("g") >= -1).groupBy("source", "block").agg(
+        F.max(F.when(F.col("g") >= 0, F.struct("g", "has_end", "max_k", "digits"))).alias("tail"),
+        F.max(F.when(F.col("g") == -1, F.struct("has_end", "max_k"))).alias("lead"),
+    )
+    has_hdr = F.col("tail").isNotNull()
+    per_block = per_block.select(
         "source",
         "block",
-        F.col("hl_seq").isNotNull().alias("has_hdr"),
-        F.col("hl_seq").alias("last_hdr_seq"),
-        F.col("hl_digits").alias("last_hdr_digits"),
-        F.when(F.col("hl_seq").isNotNull(), F.col("cum_nx") - F.col("nx_at_h") + 1)
-        .otherwise(F.col("cum_nx"))
-        .alias("contrib_nx"),
-        F.when(F.col("hl_seq").isNotNull(), F.col("cum_e") - F.col("e_at_h"))
-        .otherwise(F.col("cum_e"))
-        .alias("contrib_e"),
+        has_hdr.alias("has_hdr"),
+        F.when(has_hdr, F.struct(F.col("block").alias("b"), F.col("tail.g").alias("s"), F.col("tail.digits").alias("d")))
+        .alias("hdr_here"),
+        F.when(has_hdr, F.col("tail.max_k")).otherwise(F.coalesce(F.col("lead.max_k"), F.lit(0))).alias("contrib_nx"),
+        F.when(has_hdr, F.col("tail.has_end")).otherwise(F.coalesce(F.col("lead.has_end"), F.lit(0))).alias("contrib_e"),
     )
     by_block = Window.partitionBy("source").orderBy("block")
     run = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumns(
+    per_block = per_block.withColumns(
         {
             "grp": F.sum(F.col("has_hdr").cast("long")).over(run),
-            "hdr": F.last(
-                F.when(
-                    F.col("has_hdr"),
-                    F.struct(
-                        F.col("block").alias("b"),
-                        F.col("last_hdr_seq").alias("s"),
-                        F.col("last_hdr_digits").alias("d"),
-                    ),
-                ),
-                ignorenulls=True,
-            ).over(run),
+            "hdr": F.last("hdr_here", ignorenulls=True).over(run),
         }
     )
     in_grp = Window.partitionBy("source", "grp").orderBy("block").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    summary = summary.withColumns(
+    per_block = per_block.withColumns(
         {"run_nx": F.sum("contrib_nx").over(in_grp), "run_e": F.sum("contrib_e").over(in_grp)}
     )
-    return summary.select(
+    return per_block.select(
         "source",
         "block",
-        F.col("last_hdr_seq").alias("blk_last_hdr_seq"),
         F.lag("hdr", 1).over(by_block).alias("c_hdr"),
         F.lag("run_nx", 1).over(by_block).alias("c_nx"),
         F.lag("run_e", 1).over(by_block).alias("c_e"),
     )
 
 
-def frame_outcomes(lines: DataFrame) -> DataFrame:
-    """Every framing outcome: emitted records and rejects, one row each.
-
-    Columns: source, block and seq of the START line (of the bad line for
-    ``bad_header``), event_id (null beyond 64 bits and for bad headers),
-    outcome (``record``, ``truncated``, ``too_many_lines`` or ``bad_header``)
-    and raw_text (record lines each followed by LF; null for rejects).
-    """
-    classified = classify_lines(lines)
-    windowed = _split_windowed(classified)
-    carry = _split_carry(windowed)
-    joined = windowed.join(carry, ["source", "block"], "left")
-
-    local = F.col("hl_seq").isNotNull()
-    hdr_block = F.when(local, F.col("block")).otherwise(F.col("c_hdr.b"))
-    hdr_seq = F.when(local, F.col("hl_seq")).otherwise(F.col("c_hdr.s"))
-    digits = F.when(local, F.col("hl_digits")).otherwise(F.col("c_hdr.d"))
-    k = F.when(local, F.col("cum_nx") - F.col("nx_at_h") + 1).otherwise(F.col("c_nx") + F.col("cum_nx"))
-    e_incl = F.when(local, F.col("cum_e") - F.col("e_at_h")).otherwise(F.col("c_e") + F.col("cum_e"))
-
-    kept = joined.select(
-        "source",
-        "block",
-        hdr_block.alias("hdr_block"),
-        hdr_seq.alias("hdr_seq"),
-        digits.alias("digits"),
-        k.alias("k"),
-        "e",
-        "text",
-        "blk_last_hdr_seq",
-        (~F.col("bad_header") & (e_incl - F.col("e") == 0)).alias("open"),
-    ).where(F.col("hdr_seq").isNotNull() & F.col("open") & (F.col("k") <= MAX_LINES))
-
-    # Pieces per split and header: grouped on the split partitioning.
-    pieces = kept.groupBy("source", "block", "hdr_block", "hdr_seq").agg(
-        F.first("digits").alias("digits"),
-        F.collect_list(F.struct("k", "text")).alias("lines"),
-        F.max("e").alias("has_end"),
-        F.max("k").alias("max_k"),
-        F.max("blk_last_hdr_seq").alias("blk_last_hdr_seq"),
-    )
-    settled = (F.col("hdr_block") == F.col("block")) & (
-        (F.col("has_end") == 1)
-        | (F.col("max_k") >= MAX_LINES)
-        | (F.col("hdr_seq") < F.col("blk_last_hdr_seq"))
-    )
-    pieces = pieces.withColumn("settled", settled)
-    final_cols = ["source", "hdr_block", "hdr_seq", "digits", "lines", "has_end", "max_k"]
-    done = pieces.where("settled").select(*final_cols)
-    # Records that cross a split boundary: few, regrouped by their header.
-    crossing = (
-        pieces.where(~F.col("settled"))
-        .groupBy("source", "hdr_block", "hdr_seq")
-        .agg(
-            F.first("digits").alias("digits"),
-            F.flatten(F.collect_list("lines")).alias("lines"),
-            F.max("has_end").alias("has_end"),
-            F.max("max_k").alias("max_k"),
-        )
-        .select(*final_cols)
-    )
-    groups = done.unionByName(crossing)
+def _outcome(lines: F.Column) -> tuple[F.Column, F.Column]:
+    has_end = F.exists(lines, lambda x: x["e"] == 1)
+    max_k = F.array_max(F.transform(lines, lambda x: x["k"]))
     outcome = (
-        F.when(F.col("has_end") == 1, F.lit(RECORD))
-        .when(F.col("max_k") >= MAX_LINES, F.lit(P.REJECT_TOO_MANY_LINES))
+        F.when(has_end, F.lit(RECORD))
+        .when(max_k >= MAX_LINES, F.lit(P.REJECT_TOO_MANY_LINES))
         .otherwise(F.lit(P.REJECT_TRUNCATED))
     )
-    body = F.concat(
-        F.array_join(F.transform(F.array_sort("lines"), lambda x: x["text"]), "\n"), F.lit("\n")
-    )
-    framed = groups.select(
+    body = F.concat(F.array_join(F.transform(F.array_sort(lines), lambda x: x["text"]), "\n"), F.lit("\n"))
+    return outcome, F.when(has_end, body)
+
+
+def _framed(groups: DataFrame) -> DataFrame:
+    outcome, body = _outcome(F.col("lines"))
+    return groups.select(
         "source",
         F.col("hdr_block").alias("block"),
         F.col("hdr_seq").alias("seq"),
         F.col("digits").try_cast("bigint").alias("event_id"),
         outcome.alias("outcome"),
-        F.when(F.col("has_end") == 1, body).alias("raw_text"),
+        body.alias("raw_text"),
+    )
+
+
+def assemble(pieces: DataFrame) -> DataFrame:
+    """Phase two: settle records from the written pieces of phase one.
+
+    Pieces whose record is decided inside their split (an END, 51 lines, or a
+    later header in the split) become outcomes directly, with no shuffle.
+    Only records still open at a split's end are joined with the small carry
+    table and regrouped by header.
+    """
+    hdr = pieces.where(F.col("g") >= 0)
+    settled = (F.col("g") < F.coalesce(F.col("blk_last"), F.col("g"))) | (F.col("has_end") == 1) | (
+        F.col("max_k") >= MAX_LINES
+    )
+    cols = ["source", "hdr_block", "hdr_seq", "digits", "lines"]
+    done = hdr.where(settled).select(
+        "source", F.col("block").alias("hdr_block"), F.col("g").alias("hdr_seq"), "digits", "lines"
+    )
+    still_open = hdr.where(~settled).select(
+        "source", F.col("block").alias("hdr_block"), F.col("g").alias("hdr_seq"), "digits", "lines"
+    )
+    carry = _carry(pieces).where(
+        F.col("c_hdr").isNotNull() & (F.col("c_e") == 0) & (F.col("c_nx") < MAX_LINES)
+    )
+    attached = (
+        pieces.where(F.col("g") == -1)
+        .select("source", "block", "lines")
+        .join(carry, ["source", "block"])
+        .select(
+            "source",
+            F.col("c_hdr.b").alias("hdr_block"),
+            F.col("c_hdr.s").alias("hdr_seq"),
+            F.col("c_hdr.d").alias("digits"),
+            F.filter(
+                F.transform(
+                    "lines",
+                    lambda x: F.struct((x["k"] + F.col("c_nx")).alias("k"), x["e"].alias("e"), x["text"].alias("text")),
+                ),
+                lambda x: x["k"] <= MAX_LINES,
+            ).alias("lines"),
+        )
     )
-    bad = classified.where("bad_header").select(
+    crossing = (
+        still_open.unionByName(attached)
+        .groupBy("source", "hdr_block", "hdr_seq")
+        .agg(F.first("digits", ignorenulls=True).alias("digits"), F.flatten(F.collect_list("lines")).alias("lines"))
+        .select(*cols)
+    )
+    bad = pieces.where(F.col("g") <= -2).select(
         "source",
         "block",
-        "seq",
+        (-2 - F.col("g")).alias("seq"),
         F.lit(None).cast("bigint").alias("event_id"),
         F.lit(P.REJECT_BAD_HEADER).alias("outcome"),
         F.lit(None).cast("string").alias("raw_text"),
     )
-    return framed.unionByName(bad)
+    return _framed(done).unionByName(_framed(crossing)).unionByName(bad)
+
+
+def frame_outcomes(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Every framing outcome: emitted records and rejects, one row each.
+
+    Columns: source, block and seq of the START line (of the bad line for
+    ``bad_header``), event_id (null beyond 64 bits and for bad headers),
+    outcome (``record``, ``truncated``, ``too_many_lines`` or ``bad_header``)
+    and raw_text (record lines each followed by LF; null for rejects).
+
+    Phase one is written to ``work_dir`` (a fresh folder under the session's
+    work root by default) and read back, so the lines are scanned and
+    shuffled once and phase two reads only the columns it needs.
+    """
+    spark = lines.sparkSession
+    work_dir = work_dir or fs.new_run_dir(spark, "framing")
+    _split_pieces(classify_lines(lines)).write.parquet(work_dir)
+    return assemble(spark.read.parquet(work_dir))
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:

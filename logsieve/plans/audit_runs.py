@@ -2,6 +2,7 @@
 
 A run writes everything under its output folder::
 
+    <out>/framing_pieces/   first framing phase (bounded pieces per file split)
     <out>/framed/outcome=<record|truncated|too_many_lines|bad_header>/   framing result
     <out>/rejects/         framing rejects, without raw text
     <out>/dead_letters/    ranges of records that could not be processed
@@ -120,7 +121,8 @@ def audit_lines(
     started = time.monotonic()
     out_dir = out_dir.rstrip("/")
     framed_path = f"{out_dir}/framed"
-    framing.frame_outcomes(lines).write.partitionBy("outcome").parquet(framed_path)
+    outcomes = framing.frame_outcomes(lines, f"{out_dir}/framing_pieces")
+    outcomes.write.partitionBy("outcome").parquet(framed_path)
     framed = spark.read.parquet(framed_path)
 
     rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects")
