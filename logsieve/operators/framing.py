@@ -40,6 +40,7 @@ from logsieve.sources import fs
 RECORD = "record"
 OUTCOME_COLUMNS = ("source", "block", "seq", "event_id", "outcome", "raw_text")
 MAX_LINES = P.MAX_RECORD_LINES + 1  # START plus 50 body lines is the first that overflows
+BLOCK_MARKER = -(2**62)  # piece key of the one summary row every split writes
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -66,7 +67,10 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     that can still belong to a record (before the group's first END, at most
     51 counted lines) are grouped per (source, block, g): ``g`` is the header's
     seq, -1 for the lines before the split's first header (the continuation
-    of a record opened earlier), and ``-2 - seq`` for each bad header line.
+    of a record opened earlier), and ``-2 - seq`` for each bad header line; a
+    bad header line inside an open record is also listed in that record's
+    piece (flag ``x``). Every split also writes one ``BLOCK_MARKER`` row with
+    its first seq and line count, so splits without records still appear.
     The aggregation runs on the window's partitioning, so the whole phase is
     one scan and one shuffle of the lines.
     """
@@ -87,6 +91,8 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
             "cum_nx": F.sum("nx").over(run),
             "cum_e": F.sum("e").over(run),
             "blk_last": F.max(F.when(valid, F.col("seq"))).over(whole),
+            "blk_first": F.min("seq").over(whole),
+            "blk_lines": F.count(F.lit(1)).over(whole),
         }
     )
     df = df.withColumns(
@@ -98,22 +104,30 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     local = F.col("hl_seq").isNotNull()
     k = F.when(local, F.col("cum_nx") - F.col("nx_at_h") + 1).otherwise(F.col("cum_nx"))
     e_before = F.when(local, F.col("cum_e") - F.col("e_at_h")).otherwise(F.col("cum_e")) - F.col("e")
-    keep = ~F.col("bad_header") & (e_before == 0) & (k <= MAX_LINES)
-    g = (
-        F.when(F.col("bad_header"), -2 - F.col("seq"))
-        .when(local, F.col("hl_seq"))
-        .otherwise(F.lit(-1).cast("bigint"))
+    bad = F.col("bad_header")
+    keep = ~bad & (e_before == 0) & (k <= MAX_LINES)
+    # A bad header line falls inside the open record while it has at most 50 lines.
+    bad_inside = bad & (e_before == 0) & (k < MAX_LINES)
+    g_main = F.when(local, F.col("hl_seq")).otherwise(F.lit(-1).cast("bigint"))
+    groups = F.array_compact(
+        F.array(
+            F.when(keep | bad_inside, g_main),
+            F.when(bad, -2 - F.col("seq")),
+            F.when(F.col("seq") == F.col("blk_first"), F.lit(BLOCK_MARKER).cast("bigint")),
+        )
     )
     rows = df.select(
-        "source", "block", g.alias("g"), k.alias("k"), "e", "text", "hl_digits", "blk_last",
-        (keep | F.col("bad_header")).alias("take"),
-    ).where("take")
+        "source", "block", F.explode(groups).alias("g"), k.alias("k"), "e", bad.cast("int").alias("x"),
+        "text", "hl_digits", "blk_last", "blk_first", "blk_lines",
+    )
     return rows.groupBy("source", "block", "g").agg(
         F.first("hl_digits").alias("digits"),
-        F.collect_list(F.struct("k", "e", "text")).alias("lines"),
+        F.collect_list(F.struct("k", "e", "x", "text")).alias("lines"),
         F.max("e").alias("has_end"),
         F.max("k").alias("max_k"),
         F.max("blk_last").alias("blk_last"),
+        F.max("blk_first").alias("blk_first"),
+        F.max("blk_lines").alias("blk_lines"),
     )
 
 
@@ -161,20 +175,23 @@ def _carry(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _outcome(lines: F.Column) -> tuple[F.Column, F.Column]:
-    has_end = F.exists(lines, lambda x: x["e"] == 1)
-    max_k = F.array_max(F.transform(lines, lambda x: x["k"]))
-    outcome = (
-        F.when(has_end, F.lit(RECORD))
-        .when(max_k >= MAX_LINES, F.lit(P.REJECT_TOO_MANY_LINES))
-        .otherwise(F.lit(P.REJECT_TRUNCATED))
+def _outcome(lines: F.Column, reject_bad_inside: bool) -> tuple[F.Column, F.Column]:
+    real = F.filter(lines, lambda x: x["x"] == 0)
+    has_end = F.exists(real, lambda x: x["e"] == 1)
+    max_k = F.array_max(F.transform(real, lambda x: x["k"]))
+    outcome = F.when(has_end, F.lit(RECORD))
+    if reject_bad_inside:
+        has_bad = F.exists(lines, lambda x: x["x"] == 1)
+        outcome = F.when(has_end & has_bad, F.lit(P.REJECT_BAD_HEADER)).when(has_end, F.lit(RECORD))
+    outcome = outcome.when(max_k >= MAX_LINES, F.lit(P.REJECT_TOO_MANY_LINES)).otherwise(
+        F.lit(P.REJECT_TRUNCATED)
     )
-    body = F.concat(F.array_join(F.transform(F.array_sort(lines), lambda x: x["text"]), "\n"), F.lit("\n"))
-    return outcome, F.when(has_end, body)
+    body = F.concat(F.array_join(F.transform(F.array_sort(real), lambda x: x["text"]), "\n"), F.lit("\n"))
+    return outcome, F.when(outcome == RECORD, body)
 
 
-def _framed(groups: DataFrame) -> DataFrame:
-    outcome, body = _outcome(F.col("lines"))
+def _framed(groups: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
+    outcome, body = _outcome(F.col("lines"), reject_bad_inside)
     return groups.select(
         "source",
         F.col("hdr_block").alias("block"),
@@ -185,13 +202,15 @@ def _framed(groups: DataFrame) -> DataFrame:
     )
 
 
-def assemble(pieces: DataFrame) -> DataFrame:
+def assemble(pieces: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
     """Phase two: settle records from the written pieces of phase one.
 
     Pieces whose record is decided inside their split (an END, 51 lines, or a
     later header in the split) become outcomes directly, with no shuffle.
     Only records still open at a split's end are joined with the small carry
-    table and regrouped by header.
+    table and regrouped by header. With ``reject_bad_inside``, a record that
+    contains a malformed START line is rejected as ``bad_header`` instead of
+    being emitted.
     """
     hdr = pieces.where(F.col("g") >= 0)
     settled = (F.col("g") < F.coalesce(F.col("blk_last"), F.col("g"))) | (F.col("has_end") == 1) | (
@@ -219,9 +238,12 @@ def assemble(pieces: DataFrame) -> DataFrame:
             F.filter(
                 F.transform(
                     "lines",
-                    lambda x: F.struct((x["k"] + F.col("c_nx")).alias("k"), x["e"].alias("e"), x["text"].alias("text")),
+                    lambda x: F.struct(
+                        (x["k"] + F.col("c_nx")).alias("k"), x["e"].alias("e"), x["x"].alias("x"),
+                        x["text"].alias("text"),
+                    ),
                 ),
-                lambda x: x["k"] <= MAX_LINES,
+                lambda x: x["k"] <= MAX_LINES - x["x"],
             ).alias("lines"),
         )
     )
@@ -231,7 +253,7 @@ def assemble(pieces: DataFrame) -> DataFrame:
         .agg(F.first("digits", ignorenulls=True).alias("digits"), F.flatten(F.collect_list("lines")).alias("lines"))
         .select(*cols)
     )
-    bad = pieces.where(F.col("g") <= -2).select(
+    bad = pieces.where((F.col("g") <= -2) & (F.col("g") > BLOCK_MARKER)).select(
         "source",
         "block",
         (-2 - F.col("g")).alias("seq"),
@@ -239,7 +261,31 @@ def assemble(pieces: DataFrame) -> DataFrame:
         F.lit(P.REJECT_BAD_HEADER).alias("outcome"),
         F.lit(None).cast("string").alias("raw_text"),
     )
-    return _framed(done).unionByName(_framed(crossing)).unionByName(bad)
+    return (
+        _framed(done, reject_bad_inside)
+        .unionByName(_framed(crossing, reject_bad_inside))
+        .unionByName(bad)
+    )
+
+
+def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Run phase one, write its pieces to ``work_dir`` and return them read back.
+
+    ``work_dir`` defaults to a fresh folder under the session's work root.
+    Writing cuts the lineage: the lines are scanned and shuffled once, and
+    phase two reads only the columns it needs.
+    """
+    spark = lines.sparkSession
+    work_dir = work_dir or fs.new_run_dir(spark, "framing")
+    _split_pieces(classify_lines(lines)).write.parquet(work_dir)
+    return spark.read.parquet(work_dir)
+
+
+def split_line_counts(pieces: DataFrame) -> DataFrame:
+    """Per split: first seq, number of lines and lines in earlier splits of the file."""
+    marks = pieces.where(F.col("g") == BLOCK_MARKER).select("source", "block", "blk_first", "blk_lines")
+    before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return marks.withColumn("offset", F.coalesce(F.sum("blk_lines").over(before), F.lit(0)))
 
 
 def frame_outcomes(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -249,15 +295,8 @@ def frame_outcomes(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
     ``bad_header``), event_id (null beyond 64 bits and for bad headers),
     outcome (``record``, ``truncated``, ``too_many_lines`` or ``bad_header``)
     and raw_text (record lines each followed by LF; null for rejects).
-
-    Phase one is written to ``work_dir`` (a fresh folder under the session's
-    work root by default) and read back, so the lines are scanned and
-    shuffled once and phase two reads only the columns it needs.
     """
-    spark = lines.sparkSession
-    work_dir = work_dir or fs.new_run_dir(spark, "framing")
-    _split_pieces(classify_lines(lines)).write.parquet(work_dir)
-    return assemble(spark.read.parquet(work_dir))
+    return assemble(frame_pieces(lines, work_dir))
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:

@@ -15,8 +15,12 @@ def _id(digits):
     return v if v <= MAX_ID else None
 
 
-def frame(rows):
-    """rows: iterable of (source, block, seq, line). Returns (records, rejects)."""
+def frame(rows, reject_bad_inside=False):
+    """rows: iterable of (source, block, seq, line). Returns (records, rejects).
+
+    With ``reject_bad_inside`` a record that contains a malformed START line is
+    rejected as bad_header instead of emitted.
+    """
     by_source = {}
     for src, block, seq, line in rows:
         by_source.setdefault(src, []).append((block, seq, line))
@@ -31,14 +35,19 @@ def frame(rows):
                 if m:
                     if cur is not None:
                         rejects.append((src, cur["b"], cur["s"], _id(cur["d"]), "truncated"))
-                    cur = {"b": block, "s": seq, "d": m.group(1), "lines": [t]}
+                    cur = {"b": block, "s": seq, "d": m.group(1), "lines": [t], "bad": False}
                 else:
                     rejects.append((src, block, seq, None, "bad_header"))
+                    if cur is not None:
+                        cur["bad"] = True
                 continue
             if t.startswith("--- END EVENT") and cur is not None:
                 cur["lines"].append(t)
                 text = "".join(x + "\n" for x in cur["lines"])
-                records.append((src, cur["b"], cur["s"], _id(cur["d"]), text))
+                if reject_bad_inside and cur["bad"]:
+                    rejects.append((src, cur["b"], cur["s"], _id(cur["d"]), "bad_header"))
+                else:
+                    records.append((src, cur["b"], cur["s"], _id(cur["d"]), text))
                 cur = None
                 continue
             if cur is not None:

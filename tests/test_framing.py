@@ -13,9 +13,9 @@ def lines_df(spark, rows):
     return spark.createDataFrame(rows, schemas.LOG_LINES)
 
 
-def run(spark, rows):
+def run(spark, rows, reject_bad_inside=False):
     df = lines_df(spark, rows)
-    out = framing.frame_outcomes(df).collect()
+    out = framing.assemble(framing.frame_pieces(df), reject_bad_inside).collect()
     recs = sorted(
         ((r.source, r.block, r.seq, r.event_id, r.raw_text) for r in out if r.outcome == framing.RECORD),
         key=str,
@@ -27,9 +27,9 @@ def run(spark, rows):
     return recs, rej
 
 
-def check_against_brute(spark, rows):
-    recs, rej = run(spark, rows)
-    b_recs, b_rej = brute_frame(rows)
+def check_against_brute(spark, rows, reject_bad_inside=False):
+    recs, rej = run(spark, rows, reject_bad_inside)
+    b_recs, b_rej = brute_frame(rows, reject_bad_inside)
     assert recs == sorted(b_recs, key=str)
     assert rej == sorted(b_rej, key=str)
     return recs, rej
@@ -115,6 +115,7 @@ def test_records_across_split_boundaries(spark):
     rows = [("f", (i // 3) * 1000, i % 3, ln) for i, ln in enumerate(lines)]
     recs, rej = check_against_brute(spark, rows)
     assert len(recs) > 10 and any(r[4] == "too_many_lines" for r in rej)
+    check_against_brute(spark, rows, reject_bad_inside=True)
 
 
 def _table_rows(spark, folder):
@@ -123,9 +124,19 @@ def _table_rows(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_whole_tables_match_brute_force(spark, data_root, name):
+@pytest.mark.parametrize("reject_bad_inside", [False, True])
+def test_whole_tables_match_brute_force(spark, data_root, name, reject_bad_inside):
     rows = _table_rows(spark, os.path.join(data_root, name))
-    check_against_brute(spark, rows)
+    check_against_brute(spark, rows, reject_bad_inside)
+
+
+def test_bad_line_inside_record_rejects_it_when_asked(spark):
+    rows = [("f", i // 2, i % 2, ln) for i, ln in enumerate(
+        ["--- START EVENT 1 ---", "a", "--- START EVENT x ---", "b", "--- END EVENT 1 ---",
+         "--- START EVENT 2 ---", *[f"l{j}" for j in range(49)], "--- START EVENT y ---", "--- END EVENT 2 ---"]
+    )]
+    recs, rej = check_against_brute(spark, rows, reject_bad_inside=True)
+    assert [r[3] for r in recs] == [] and sorted(r[4] for r in rej).count("bad_header") == 4
 
 
 def test_result_does_not_depend_on_splits(spark, data_root):
