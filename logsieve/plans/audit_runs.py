@@ -1,19 +1,21 @@
 """End-to-end audit runs: frame, sanitize, store once per id, export, report.
 
-A run writes everything under its output folder::
-
-    <out>/framing_pieces/   first framing phase (bounded pieces per file split)
-    <out>/framed/outcome=<record|truncated|too_many_lines|bad_header>/   framing result
-    <out>/rejects/         framing rejects, without raw text
-    <out>/dead_letters/    ranges of records that could not be processed
-    <out>/queues/<token>/  the three exported queues
-    <out>/metrics/         one run-metrics record (JSON)
-
-and appends one batch to the ledger folder. The framing result is written
-once and read back, so the scan and framing of the logs run a single time
-even though rejects, dead letters and the audit all read it; the written
-table also cuts the lineage, so a lost executor never sends the job back to
-the raw logs.
+A run (or one micro-batch of a stream) named ``<batch>`` writes under its
+output folder::
+
+    <out>/work/<batch>-<token>/pieces/   first framing phase (bounded pieces per split)
+    <out>/work/<batch>-<token>/framed/   framing result, partitioned by outcome
+    <out>/rejects/<batch>/               framing rejects, without raw text
+    <out>/dead_letters/<batch>/          ranges of records that could not be processed
+    <out>/queues/<token>/                the three exported queues
+    <out>/metrics/<batch>/               one metrics record (JSON)
+
+and appends the ledger batch ``<batch>``. Rejects, dead letters, metrics and
+the ledger batch are published once per batch name, so a replayed batch
+writes nothing twice. The framing result is written once and read back, so
+the scan and framing of the logs run a single time even though rejects,
+dead letters and the audit all read it; the written table also cuts the
+lineage, so a lost executor never sends the job back to the raw logs.
 """
 
 from __future__ import annotations
@@ -76,35 +78,49 @@ def audit_winners(
     ledger_dir: str,
     batch_name: str,
     base: Sequence[str] = (),
+    id_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Sanitize winners whose id is not stored yet and append them as one ledger batch.
 
-    Returns the stored rows (read back from the published batch).
+    ``id_range`` (smallest and largest candidate id), when given, limits the
+    ledger read to that range, so Parquet statistics skip ledger files that
+    cannot hold a candidate. Returns the stored rows (read back from the
+    published batch).
     """
     existing = ledger_io.load_ledger(spark, ledger_dir, base)
+    if id_range is not None:
+        existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
     new = dedupe.new_events(winners, existing)
     audited = sz.audit_events(new)
     return ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base)
 
 
+def _id_range(records: DataFrame) -> tuple[int, int] | None:
+    row = records.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+
+
 def finish_run(
     spark: SparkSession,
     stored: DataFrame,
     out_dir: str,
     ledger_dir: str,
     base: Sequence[str],
+    batch_name: str,
     skipped: int,
     dead_path: str | None,
     rejects_path: str | None,
     started: float,
     previous: int,
+    metrics_row=None,
 ) -> AuditResult:
-    """Export the whole ledger, then write the run's metrics record."""
+    """Export the whole ledger, then publish the run's metrics record."""
     export_path, _counts = queues.export_queues(
         spark, ledger_io.load_ledger(spark, ledger_dir, base), f"{out_dir}/queues"
     )
-    metrics = _metrics_row(spark, stored, skipped, started, previous, dead_path)
-    write_metrics(metrics, f"{out_dir}/metrics")
+    build = metrics_row or _metrics_row
+    metrics = build(spark, stored, skipped, started, previous, dead_path)
+    write_metrics(metrics, f"{out_dir}/metrics/{batch_name}")
     return AuditResult(sz.with_queue(stored), metrics, export_path, rejects_path, dead_path)
 
 
@@ -116,23 +132,29 @@ def audit_lines(
     base: Sequence[str] = (),
     previous: int = -1,
     batch_name: str | None = None,
+    metrics_row=None,
 ) -> AuditResult:
     """Batch audit of log lines (``source, block, seq, line``) into the ledger."""
     started = time.monotonic()
     out_dir = out_dir.rstrip("/")
-    framed_path = f"{out_dir}/framed"
-    outcomes = framing.frame_outcomes(lines, f"{out_dir}/framing_pieces")
-    outcomes.write.partitionBy("outcome").parquet(framed_path)
-    framed = spark.read.parquet(framed_path)
+    batch_name = batch_name or fs.new_token()
+    work = f"{out_dir}/work/{batch_name}-{fs.new_token()}"
+    outcomes = framing.frame_outcomes(lines, f"{work}/pieces")
+    outcomes.write.partitionBy("outcome").parquet(f"{work}/framed")
+    framed = spark.read.parquet(f"{work}/framed")
 
-    rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects")
+    rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects/{batch_name}")
     records = framing.records_of(framed)
     dead = reports.dead_letter_ranges(records.where(F.col("event_id").isNull()))
-    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters")
-
-    winners = dedupe.first_per_id(records.where(F.col("event_id").isNotNull()))
-    stored = audit_winners(spark, winners, ledger_dir, batch_name or fs.new_token(), base)
-    return finish_run(spark, stored, out_dir, ledger_dir, base, skipped, dead_path, rejects_path, started, previous)
+    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
+
+    with_id = records.where(F.col("event_id").isNotNull())
+    winners = dedupe.first_per_id(with_id)
+    stored = audit_winners(spark, winners, ledger_dir, batch_name, base, _id_range(with_id))
+    return finish_run(
+        spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
+        metrics_row,
+    )
 
 
 def audit_records(
@@ -143,6 +165,7 @@ def audit_records(
     base: Sequence[str] = (),
     previous: int = -1,
     batch_name: str | None = None,
+    metrics_row=None,
 ) -> AuditResult:
     """Batch audit of pre-framed records (the ``log_records`` layout) into the ledger.
 
@@ -152,14 +175,19 @@ def audit_records(
     """
     started = time.monotonic()
     out_dir = out_dir.rstrip("/")
+    batch_name = batch_name or fs.new_token()
     validated = framing.validate_records(records)
     quarantine = validated.where(
         F.col("reject_reason").isNotNull() & F.col("raw_text").isNotNull() & F.col("event_id").isNotNull()
     ).select("source", "block", "seq", "event_id", "reject_reason").distinct()
-    rejects_path = write_rejects(quarantine, f"{out_dir}/rejects")
+    rejects_path = write_rejects(quarantine, f"{out_dir}/rejects/{batch_name}")
     dead = reports.dead_letter_ranges(records.select("source", "block", "seq", "event_id", "raw_text").distinct())
-    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters")
-
-    winners = dedupe.first_per_id(dedupe.processable(records))
-    stored = audit_winners(spark, winners, ledger_dir, batch_name or fs.new_token(), base)
-    return finish_run(spark, stored, out_dir, ledger_dir, base, skipped, dead_path, rejects_path, started, previous)
+    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
+
+    usable = dedupe.processable(records)
+    winners = dedupe.first_per_id(usable)
+    stored = audit_winners(spark, winners, ledger_dir, batch_name, base, _id_range(usable))
+    return finish_run(
+        spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
+        metrics_row,
+    )

@@ -97,7 +97,11 @@ def append_batch(
         existing = load_ledger(spark, ledger_dir, base)
         new_rows = unseen(events.select(*AUDIT_COLUMNS), existing)
         staging = f"{ledger_dir.rstrip('/')}/_staging/{batch_name}-{fs.new_token()}"
-        new_rows.write.mode("errorifexists").parquet(staging)
+        # Files hold disjoint, sorted id ranges, so later range-limited reads
+        # of the ledger skip most files by their statistics.
+        new_rows.repartitionByRange("event_id").sortWithinPartitions("event_id").write.mode(
+            "errorifexists"
+        ).parquet(staging)
         if not fs.rename(spark, staging, target) and not fs.exists(spark, target):
             raise RuntimeError(f"could not publish ledger batch {batch_name}")
     return spark.read.schema(schemas.AUDIT).parquet(target)

@@ -70,6 +70,15 @@ RUN_METRICS = _s(
     ("dead_letter_file", StringType()),
 )
 
+DEAD_LETTER_RANGES = _s(
+    ("source", StringType()),
+    ("error", StringType()),
+    ("event_id_first", LongType()),
+    ("event_id_last", LongType()),
+    ("event_count", LongType()),
+    ("ts_utc", StringType()),
+)
+
 REJECTS = _s(("source", StringType()), ("block", LongType()), ("seq", LongType()),
              ("event_id", LongType()), ("reject_reason", StringType()))
 
