@@ -71,6 +71,7 @@ def ledger_reason_counts(ledger: DataFrame) -> DataFrame:
     """Ledger rows per routing reason (a row listing a reason twice counts once)."""
     return (
         ledger.select(F.explode(F.array_distinct("routing_reasons")).alias("reason"))
+        .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n_events"))
     )

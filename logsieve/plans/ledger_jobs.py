@@ -131,3 +131,138 @@ def progress_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per audit run."""
     return reports.run_summary(tables.read_table(spark, folder, "batch_metrics"))
+
+
+# ------------------------------------------------------ reference SQL ------
+# Plain SQL statements of what some of the jobs above return, over the
+# tables registered as views under their names. Tests run them on an
+# embedded SQL engine and compare the rows with the Spark jobs.
+
+READ_LEDGER_SQL = """
+SELECT event_id, tracker, timestamp, payload_size, COALESCE(status, '') AS status, routing_reasons
+FROM audit_ledger
+"""
+
+ROUTE_QUEUES_SQL = """
+SELECT event_id, status,
+       CASE WHEN status = 'SANITIZED' THEN 'sanitized'
+            WHEN status = 'SANITIZED_2' THEN 'sanitized_corrected'
+            ELSE 'review_queue' END AS queue
+FROM audit_ledger
+"""
+
+STATUS_COUNTS_SQL = """
+WITH counted AS (
+  SELECT CASE WHEN status IN ('SANITIZED', 'SANITIZED_2') THEN status ELSE 'REVIEW' END AS status
+  FROM audit_ledger
+), names(status) AS (VALUES ('SANITIZED'), ('SANITIZED_2'), ('REVIEW'))
+SELECT n.status, (SELECT count(*) FROM counted c WHERE c.status = n.status) AS event_count FROM names n
+UNION ALL
+SELECT 'TOTAL', count(*) FROM audit_ledger
+"""
+
+LEDGER_ANOMALIES_SQL = """
+SELECT event_id, status, anomaly FROM (
+  SELECT event_id, status,
+    CASE
+      WHEN tracker IS NULL AND timestamp IS NULL AND payload_size IS NULL AND status IS NULL
+           AND routing_reasons IS NULL THEN 'id_only'
+      WHEN status IS NULL OR status NOT IN ('SANITIZED', 'SANITIZED_2', 'REVIEW') THEN 'unknown_status'
+      WHEN status = 'SANITIZED' AND coalesce(len(routing_reasons), 0) > 0 THEN 'reasons_mismatch'
+      WHEN status = 'SANITIZED_2'
+           AND coalesce(routing_reasons <> ['Year auto-corrected (2-digit)'], true) THEN 'reasons_mismatch'
+      WHEN status = 'REVIEW' AND coalesce(len(routing_reasons), 0) = 0 THEN 'reasons_mismatch'
+    END AS anomaly
+  FROM audit_ledger
+) WHERE anomaly IS NOT NULL
+"""
+
+LEDGER_REASON_COUNTS_SQL = """
+SELECT reason, count(DISTINCT event_id) AS n_events
+FROM (SELECT event_id, unnest(routing_reasons) AS reason FROM audit_ledger)
+WHERE reason IS NOT NULL
+GROUP BY reason
+"""
+
+DAILY_AUDIT_COUNTS_SQL = """
+SELECT CASE WHEN regexp_full_match(timestamp, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(timestamp, '%d/%m/%Y') AS DATE) END AS audit_date,
+       status, count(*) AS event_count
+FROM audit_ledger
+GROUP BY ALL
+"""
+
+PAYLOAD_SIZE_BY_TRACKER_SQL = """
+WITH sized AS (
+  SELECT tracker, CAST(replace(payload_size, ',', '') AS BIGINT) AS size
+  FROM audit_ledger
+  WHERE regexp_full_match(replace(payload_size, ',', ''), '[0-9]{1,18}')
+)
+SELECT tracker, count(*) AS n_events, sum(size) AS total_bytes, avg(size) AS avg_bytes, max(size) AS max_bytes
+FROM sized
+GROUP BY tracker
+"""
+
+DEAD_LETTER_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dead_letters),
+t AS (
+  SELECT error, event_count,
+         try_cast(regexp_replace(ts_utc, '(Z|[+]00:?00)$', '') AS TIMESTAMP) AS ts
+  FROM d
+)
+SELECT error, count(*) AS n_groups, sum(event_count) AS n_events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM t
+GROUP BY error
+"""
+
+DEAD_LETTER_RECOVERY_SQL = """
+WITH d AS (SELECT DISTINCT event_id_first, event_id_last, event_count, error, ts_utc FROM dead_letters)
+SELECT d.event_id_first, d.event_id_last, d.event_count, d.error, d.ts_utc,
+       (SELECT count(*) FROM audit_ledger a
+        WHERE a.event_id BETWEEN least(d.event_id_first, d.event_id_last)
+                             AND greatest(d.event_id_first, d.event_id_last)) AS n_ledger_ids
+FROM d
+"""
+
+_KEPT_BATCHES_SQL = """
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY run_id, batch_id
+      ORDER BY written_at DESC, events_audited DESC, skipped_events DESC) AS rn
+    FROM batch_metrics
+  ) WHERE rn = 1
+)"""
+
+PROGRESS_REPORT_SQL = (
+    "WITH"
+    + _KEPT_BATCHES_SQL
+    + """
+SELECT run_id, batch_id,
+       sum(events_audited) OVER w AS cum_events,
+       sum(skipped_events) OVER w AS cum_skipped,
+       max(last_audited_event_id) OVER w AS mark,
+       sum(coalesce(sanitized_count, 0)) OVER w AS cum_sanitized,
+       sum(coalesce(sanitized_2_count, 0)) OVER w AS cum_sanitized_2,
+       sum(coalesce(review_count, 0)) OVER w AS cum_review
+FROM kept
+WINDOW w AS (PARTITION BY run_id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+)
+
+RUN_SUMMARY_SQL = (
+    "WITH"
+    + _KEPT_BATCHES_SQL
+    + """,
+runs AS (
+  SELECT run_id, count(*) AS n_batches, sum(events_audited) AS events, sum(skipped_events) AS skipped,
+         max(last_audited_event_id) AS mark, min(written_at) AS started, max(written_at) AS finished,
+         (epoch_us(max(written_at)) - epoch_us(min(written_at))) / 1000000.0 AS seconds
+  FROM kept
+  GROUP BY run_id
+)
+SELECT run_id, n_batches, events, skipped, mark, started, finished, seconds,
+       CASE WHEN seconds = 0 THEN NULL ELSE events / seconds END AS rate
+FROM runs
+"""
+)

@@ -236,3 +236,64 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def count_by_tracker_and_status(records: DataFrame) -> DataFrame:
     """Audit records (event_id, raw_text) and count them per tracker and status."""
     return reports.tracker_status_counts(sz.sanitize(records))
+
+
+# ------------------------------------------------------ reference SQL ------
+# Plain SQL statements of what some of the record jobs above return, over the
+# tables registered as views under their names. Tests run them on an
+# embedded SQL engine and compare the rows with the Spark jobs.
+
+_WINNERS_SQL = """
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY source, block, seq) AS rn
+    FROM log_records
+    WHERE event_id IS NOT NULL AND raw_text IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+FIRST_PER_ID_SQL = "WITH" + _WINNERS_SQL + """
+SELECT event_id, source, block, seq, raw_text FROM winners
+"""
+
+NEW_EVENTS_SQL = "WITH" + _WINNERS_SQL + """
+SELECT w.event_id, w.source, w.block, w.seq FROM winners w
+WHERE NOT EXISTS (SELECT 1 FROM audit_ledger a WHERE a.event_id = w.event_id)
+"""
+
+INGEST_STATS_SQL = "WITH" + _WINNERS_SQL + """,
+usable AS (
+  SELECT DISTINCT event_id, source, block, seq FROM log_records
+  WHERE event_id IS NOT NULL AND raw_text IS NOT NULL
+),
+fresh AS (
+  SELECT w.source, w.block, w.seq FROM winners w
+  WHERE NOT EXISTS (SELECT 1 FROM audit_ledger a WHERE a.event_id = w.event_id)
+)
+SELECT u.source, count(*) AS n_records, count(f.seq) AS n_new, count(*) - count(f.seq) AS n_duplicate
+FROM usable u LEFT JOIN fresh f ON u.source = f.source AND u.block = f.block AND u.seq = f.seq
+GROUP BY u.source
+"""
+
+DUPLICATE_RECORD_IDS_SQL = """
+WITH r AS (SELECT DISTINCT event_id, source, block, seq FROM log_records WHERE event_id IS NOT NULL)
+SELECT event_id, count(*) AS n_records, count(DISTINCT source) AS n_sources
+FROM r
+GROUP BY event_id
+HAVING count(*) >= 2
+"""
+
+MARK_RESUME_LOSS_SQL = """
+WITH r AS (
+  SELECT DISTINCT source, block, seq, event_id, received_at FROM log_records WHERE event_id IS NOT NULL
+),
+per_time AS (SELECT received_at, max(event_id) AS top FROM r GROUP BY received_at),
+earlier AS (
+  SELECT received_at,
+         max(top) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier_id
+  FROM per_time
+)
+SELECT r.source, r.block, r.seq, r.event_id, r.received_at, e.max_earlier_id
+FROM r JOIN earlier e ON r.received_at = e.received_at
+WHERE e.max_earlier_id > r.event_id
+"""
