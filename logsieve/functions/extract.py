@@ -26,15 +26,29 @@ def classify_tracker(folded: Column | str) -> Column:
     return expr.otherwise(F.lit(P.UNKNOWN_TRACKER))
 
 
-def date_fields(folded: Column | str) -> dict[str, Column]:
+def date_match(folded: Column | str) -> Column:
+    """The first day-month-year match of the folded text, or null."""
+    return F.regexp_substr(_col(folded), F.lit(P.DATE))
+
+
+def date_parts(match: Column | str) -> Column:
+    """Day, month and year of a date match, as an array of three strings."""
+    return F.split(_col(match), P.DATE_SEPARATORS)
+
+
+def date_fields(
+    folded: Column | str, match: Column | str | None = None, parts: Column | str | None = None
+) -> dict[str, Column]:
     """Validate the first day-month-year match of the folded text.
 
     Returns ``timestamp`` (DD/MM/YYYY, two-digit years read as 20YY, parts
     zero-padded), ``date_level`` and ``date_reason`` (null when clean). The day
-    is never checked and month 00 passes.
+    is never checked and month 00 passes. ``match`` and ``parts`` may name
+    columns already holding ``date_match`` and ``date_parts``, so that a
+    projection computes the search once instead of once per use.
     """
-    match = F.regexp_substr(_col(folded), F.lit(P.DATE))
-    parts = F.split(match, P.DATE_SEPARATORS)
+    match = date_match(folded) if match is None else _col(match)
+    parts = date_parts(match) if parts is None else _col(parts)
     day, month, year = parts.getItem(0), parts.getItem(1), parts.getItem(2)
     missing = match.isNull()
     placeholder = match.contains("?")
@@ -73,15 +87,23 @@ def has_email_token(pre_fold: Column | str) -> Column:
     return _col(pre_fold).contains(P.EMAIL_TOKEN)
 
 
-def size_fields(raw: Column | str, pre_fold: Column | str, folded: Column | str) -> dict[str, Column]:
+def size_digits(folded: Column | str) -> Column:
+    """Digits (with commas) of the first size field of the folded text; '' when none."""
+    return F.regexp_extract(_col(folded), P.SIZE, 1)
+
+
+def size_fields(
+    raw: Column | str, pre_fold: Column | str, folded: Column | str, digits: Column | str | None = None
+) -> dict[str, Column]:
     """Payload size and its level and reason; first rule that applies wins.
 
     Masked size in the raw text, then the email token, then no size match in
     the folded text, then more digits than an integer parse accepts.
+    ``digits`` may name a column already holding ``size_digits``.
     """
     masked = masked_size(raw)
     pii = has_email_token(pre_fold)
-    digits = F.regexp_extract(_col(folded), P.SIZE, 1)
+    digits = size_digits(folded) if digits is None else _col(digits)
     missing = digits == ""
     too_long = F.length(F.regexp_replace(digits, ",", "")) > P.MAX_SIZE_DIGITS
     payload_size = F.when(~masked & ~pii & ~missing & ~too_long, digits)

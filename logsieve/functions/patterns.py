@@ -54,6 +54,8 @@ HOMOGLYPHS_TO = "0011528--0"
 # Line breaks that split a record into lines: CR LF, LF, CR, VT, FF, the
 # information separators 1C-1E, NEL, LINE SEPARATOR and PARAGRAPH SEPARATOR.
 LINE_BREAKS = r"\r\n|[\n\r\u000B\u000C\u001C\u001D\u001E\u0085\u2028\u2029]"
+# The same breaks except LF: text without any of them is already split at LF only.
+OTHER_LINE_BREAKS = r"[\r\u000B\u000C\u001C\u001D\u001E\u0085\u2028\u2029]"
 
 # Limits.
 MAX_EVENT_BYTES = 65_536

@@ -30,7 +30,11 @@ def strip_markers(c: Column | str) -> Column:
     A final line break adds no empty line and the body has no trailing LF;
     a record with no other lines gives ''.
     """
-    unified = F.regexp_replace(_col(c), F.lit(P.LINE_BREAKS), F.lit("\n"))
+    c = _col(c)
+    # Rewriting breaks copies the text; most records only use LF, so skip it there.
+    unified = F.when(~c.rlike(P.OTHER_LINE_BREAKS), c).otherwise(
+        F.regexp_replace(c, F.lit(P.LINE_BREAKS), F.lit("\n"))
+    )
     no_markers = F.regexp_replace(
         unified, F.lit(r"(?md)^--- (?:START|END) EVENT.*(?:\n|\z)"), F.lit("")
     )
@@ -38,13 +42,18 @@ def strip_markers(c: Column | str) -> Column:
 
 
 def redact_emails(c: Column | str) -> Column:
-    """Replace every email address with the email token."""
-    return F.regexp_replace(_col(c), F.lit(P.EMAIL), F.lit(P.EMAIL_TOKEN))
+    """Replace every email address with the email token.
+
+    Text without an '@' cannot hold an address and skips the search.
+    """
+    c = _col(c)
+    return F.when(~c.contains("@"), c).otherwise(F.regexp_replace(c, F.lit(P.EMAIL), F.lit(P.EMAIL_TOKEN)))
 
 
 def count_emails(c: Column | str) -> Column:
     """Number of email addresses found by a left-to-right search."""
-    return F.regexp_count(_col(c), F.lit(P.EMAIL))
+    c = _col(c)
+    return F.when(~c.contains("@"), F.lit(0)).otherwise(F.regexp_count(c, F.lit(P.EMAIL)))
 
 
 def redact_tracker_urls(c: Column | str) -> Column:

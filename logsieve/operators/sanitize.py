@@ -87,8 +87,13 @@ def sanitize(
         .withColumn(pre, text.pre_fold(text.strip_markers(raw)))
         .withColumn(fold, text.normalize(pre))
     )
-    dates = extract.date_fields(fold)
-    sizes = extract.size_fields(raw, pre, fold)
+    # The date search, its split and the size search feed several outputs
+    # each; as columns of their own they run once per record.
+    staged = staged.withColumns(
+        {_T + "dm": extract.date_match(fold), _T + "sd": extract.size_digits(fold)}
+    ).withColumn(_T + "dp", extract.date_parts(_T + "dm"))
+    dates = extract.date_fields(fold, match=_T + "dm", parts=_T + "dp")
+    sizes = extract.size_fields(raw, pre, fold, digits=_T + "sd")
     staged = staged.withColumns(
         {
             _T + "tracker": extract.classify_tracker(fold),
