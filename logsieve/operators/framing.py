@@ -261,11 +261,7 @@ def assemble(pieces: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
         F.lit(P.REJECT_BAD_HEADER).alias("outcome"),
         F.lit(None).cast("string").alias("raw_text"),
     )
-    return (
-        _framed(done, reject_bad_inside)
-        .unionByName(_framed(crossing, reject_bad_inside))
-        .unionByName(bad)
-    )
+    return _framed(done.unionByName(crossing), reject_bad_inside).unionByName(bad)
 
 
 def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:

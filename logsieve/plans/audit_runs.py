@@ -90,9 +90,16 @@ def audit_winners(
     existing = ledger_io.load_ledger(spark, ledger_dir, base)
     if id_range is not None:
         existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
-    new = dedupe.new_events(winners, existing)
-    audited = sz.audit_events(new)
-    return ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base)
+    published = ledger_io.read_batch(spark, ledger_dir, batch_name)
+    if published is not None:
+        # A replayed batch: return what was published, write nothing.
+        return published
+    # Lay the unseen winners out by id range before auditing them: the range
+    # partitioner samples its input, and sampling the anti-join is cheap while
+    # sampling the audit would run every pattern twice.
+    new = ledger_io.lay_out(dedupe.new_events(winners, existing))
+    audited = sz.audit_events(new).sortWithinPartitions("event_id")
+    return ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base, prepared=True)
 
 
 def _id_range(records: DataFrame) -> tuple[int, int] | None:

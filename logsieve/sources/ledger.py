@@ -81,6 +81,7 @@ def append_batch(
     ledger_dir: str,
     batch_name: str,
     base: Sequence[str] = (),
+    prepared: bool = False,
 ) -> DataFrame:
     """Insert-if-absent append of one batch; returns exactly the rows it stored.
 
@@ -91,17 +92,36 @@ def append_batch(
     published rows are returned, so replays never store a second copy.
     The result is read back from the published folder, so later appends to
     the ledger do not change it.
+
+    With ``prepared``, the caller has already limited ``events`` to unseen
+    ids and laid them out by id range (see ``lay_out``), and they are written
+    as they are.
     """
     target = batch_path(ledger_dir, batch_name)
     if not fs.exists(spark, target):
-        existing = load_ledger(spark, ledger_dir, base)
-        new_rows = unseen(events.select(*AUDIT_COLUMNS), existing)
+        rows = events.select(*AUDIT_COLUMNS)
+        if not prepared:
+            rows = lay_out(unseen(rows, load_ledger(spark, ledger_dir, base))).sortWithinPartitions("event_id")
         staging = f"{ledger_dir.rstrip('/')}/_staging/{batch_name}-{fs.new_token()}"
-        # Files hold disjoint, sorted id ranges, so later range-limited reads
-        # of the ledger skip most files by their statistics.
-        new_rows.repartitionByRange("event_id").sortWithinPartitions("event_id").write.mode(
-            "errorifexists"
-        ).parquet(staging)
+        rows.write.mode("errorifexists").parquet(staging)
         if not fs.rename(spark, staging, target) and not fs.exists(spark, target):
             raise RuntimeError(f"could not publish ledger batch {batch_name}")
     return spark.read.schema(schemas.AUDIT).parquet(target)
+
+
+def read_batch(spark: SparkSession, ledger_dir: str, batch_name: str) -> DataFrame | None:
+    """Rows of a published batch, or None when no batch of that name is published."""
+    target = batch_path(ledger_dir, batch_name)
+    if not fs.exists(spark, target):
+        return None
+    return spark.read.schema(schemas.AUDIT).parquet(target)
+
+
+def lay_out(rows: DataFrame) -> DataFrame:
+    """Range-partition rows by event_id for a ledger batch.
+
+    Files then hold disjoint id ranges (sorted when followed by
+    ``sortWithinPartitions("event_id")``), so later range-limited reads of the
+    ledger skip most files by their statistics.
+    """
+    return rows.repartitionByRange("event_id")

@@ -48,12 +48,13 @@ def export_queues(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging/{token}"
     final = f"{out_dir}/{token}"
-    rows = export_rows(ledger)
+    # Range-partition the stored rows first, so the partitioner's sampling
+    # pass reads the ledger and not the rendered JSON lines.
+    rows = export_rows(ledger.repartitionByRange("event_id"))
     obs = Observation("queue_counts")
     rows = rows.observe(obs, *[F.count_if(F.col("queue") == q).alias(q) for q in P.QUEUES])
     (
-        rows.repartitionByRange("event_id")
-        .sortWithinPartitions("queue", "event_id")
+        rows.sortWithinPartitions("queue", "event_id")
         .select("queue", "line")
         .write.partitionBy("queue")
         .text(staging)
