@@ -297,3 +297,22 @@ SELECT r.source, r.block, r.seq, r.event_id, r.received_at, e.max_earlier_id
 FROM r JOIN earlier e ON r.received_at = e.received_at
 WHERE e.max_earlier_id > r.event_id
 """
+
+HIGH_WATER_MARK_SQL = "WITH" + _WINNERS_SQL + """,
+fresh AS (
+  SELECT w.event_id FROM winners w
+  WHERE NOT EXISTS (SELECT 1 FROM audit_ledger a WHERE a.event_id = w.event_id)
+)
+SELECT greatest(0, -1, coalesce(max(event_id), 0)) AS mark, count(*) AS new_count FROM fresh
+"""
+
+ENCODING_DAMAGE_BY_SOURCE_SQL = """
+SELECT source,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS n_crlf,
+       count(*) FILTER (WHERE contains(line, chr(65533))) AS n_replacement,
+       count(*) FILTER (WHERE strlen(line) <> length(line)) AS n_non_ascii,
+       max(strlen(line)) AS max_line_bytes
+FROM log_lines
+GROUP BY source
+"""

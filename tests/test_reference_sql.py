@@ -31,6 +31,8 @@ CASES = {
     "ingest_stats": (log_jobs.ingest_stats, log_jobs.INGEST_STATS_SQL),
     "duplicate_record_ids": (log_jobs.duplicate_record_ids, log_jobs.DUPLICATE_RECORD_IDS_SQL),
     "mark_resume_loss": (log_jobs.mark_resume_loss, log_jobs.MARK_RESUME_LOSS_SQL),
+    "high_water_mark": (log_jobs.high_water_mark, log_jobs.HIGH_WATER_MARK_SQL),
+    "encoding_damage_by_source": (log_jobs.encoding_damage_by_source, log_jobs.ENCODING_DAMAGE_BY_SOURCE_SQL),
 }
 
 TABLES = ["log_lines", "log_records", "audit_ledger", "queue_exports", "dead_letters", "batch_metrics"]
