@@ -78,3 +78,33 @@ def test_batch_audit_matches_sequential_run(spark, data_root, scratch, folder_na
     again = audit_runs.audit_lines(spark, lines, ledger, os.path.join(scratch, "out2"), base)
     assert again.stored.count() == 0
     assert ledger_io.load_ledger(spark, ledger, base).count() == n_base + len(want)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_record_audit_matches_sequential_run(spark, data_root, scratch, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    stored = {r["event_id"] for r in pq.read_table(os.path.join(folder, "audit_ledger.parquet")).to_pylist()}
+    winners = {}
+    for r in pq.read_table(os.path.join(folder, "log_records.parquet")).to_pylist():
+        if r["event_id"] is None or r["raw_text"] is None:
+            continue
+        key = (r["source"].encode("utf-8"), r["block"], r["seq"])
+        if r["event_id"] not in winners or key < winners[r["event_id"]][0]:
+            winners[r["event_id"]] = (key, r["raw_text"])
+    want = {}
+    for eid, (_key, text) in winners.items():
+        if eid not in stored:
+            tracker, ts, size, status, reasons = audit(text)
+            want[eid] = (tracker, ts, size, status, reasons, QUEUE.get(status, "review_queue"))
+
+    base = [tables.table_path(folder, "audit_ledger")]
+    records = tables.read_table(spark, folder, "log_records")
+    ledger = os.path.join(scratch, "ledger")
+    result = audit_runs.audit_records(spark, records, ledger, os.path.join(scratch, "out"), base)
+    got = {
+        r.event_id: (r.tracker, r.timestamp, r.payload_size, r.status, list(r.routing_reasons), r.queue)
+        for r in result.stored.collect()
+    }
+    assert got == want
+    again = audit_runs.audit_records(spark, records, ledger, os.path.join(scratch, "out2"), base)
+    assert again.stored.count() == 0
