@@ -258,10 +258,13 @@ def count_points_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "eve
     p_rows = pts.select(bucket(F.col("x")).alias("b"), "x", F.lit(0).alias("is_bound"),
                         F.lit(None).cast("long").alias("_rid"), F.lit(0).alias("sign"))
     b_rows = bounds.select(bucket(F.col("x")).alias("b"), "x", F.lit(1).alias("is_bound"), "_rid", "sign")
-    prior = _prefix_before(p_rows.groupBy("b").agg(F.count(F.lit(1)).alias("n")), "n")
+    rows = p_rows.unionByName(b_rows)
+    # Totals of every bucket that holds a point or a boundary, so a boundary in
+    # a bucket without points still sees all points of earlier buckets.
+    prior = _prefix_before(rows.groupBy("b").agg(F.sum(1 - F.col("is_bound")).alias("n")), "n")
     # Points sort before boundaries at the same key, so a boundary x sees every point <= x.
     w = Window.partitionBy("b").orderBy("x", "is_bound").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = p_rows.unionByName(b_rows).withColumn("run", F.sum(1 - F.col("is_bound")).over(w)).where("is_bound = 1")
+    counted = rows.withColumn("run", F.sum(1 - F.col("is_bound")).over(w)).where("is_bound = 1")
     counted = counted.join(prior, "b", "left").select(
         "_rid", (F.col("sign") * (F.coalesce("before", F.lit(0)) + F.col("run"))).alias("part")
     )
@@ -288,10 +291,13 @@ def points_covered(points: DataFrame, ranges: DataFrame, key: str = "event_id")
     )
     d_rows = deltas.select(bucket(F.col("x")).alias("b"), "x", F.lit(0).alias("is_key"), "d")
     k_rows = keys.select(bucket(F.col("x")).alias("b"), "x", F.lit(1).alias("is_key"), F.lit(0).alias("d"))
-    prior = _prefix_before(d_rows.groupBy("b").agg(F.sum("d").alias("bd")), "bd")
+    rows = k_rows.unionByName(d_rows)
+    # Delta totals of every bucket that holds a key or a delta, so a key in a
+    # bucket without deltas still sees all deltas of earlier buckets.
+    prior = _prefix_before(rows.groupBy("b").agg(F.sum("d").alias("bd")), "bd")
     # Deltas sort before keys at the same position.
     w = Window.partitionBy("b").orderBy("x", "is_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = k_rows.unionByName(d_rows).withColumn("run", F.sum("d").over(w)).where("is_key = 1")
+    run = rows.withColumn("run", F.sum("d").over(w)).where("is_key = 1")
     covered = run.join(prior, "b", "left").where(F.coalesce("before", F.lit(0)) + F.col("run") > 0)
     return points.join(covered.select(F.col("x").alias(key)), key, "left_semi")
 
