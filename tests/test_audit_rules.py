@@ -105,3 +105,47 @@ def test_sanitize_records_matches_rules(spark, data_root, folder_name):
     assert len(got) == len(want)
     diffs = [k for k in want if got.get(k) != want[k]]
     assert not diffs, [(k, got.get(k), want[k]) for k in diffs[:5]]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_each_step_matches_rules(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    steps = {}
+    for r in pq.read_table(os.path.join(folder, "log_records.parquet")).to_pylist():
+        raw = r["raw_text"]
+        if raw is None:
+            continue
+        pre = pre_fold(body(raw))
+        fold = folded(pre)
+        steps[(r["source"], r["block"], r["seq"])] = {
+            "fold_homoglyphs": (pre, fold),
+            "classify_trackers": (tracker(fold),),
+            "validate_dates": date(fold),
+            "extract_sizes": size(raw, pre, fold),
+            "flag_masked_sizes": (bool(MASKED.search(raw)),),
+            "flag_pii": ("[REDACTED-EMAIL]" in pre,),
+            "guard_oversize": (len(raw.encode("utf-8")), len(raw.encode("utf-8")) > 65536),
+        }
+    for name in steps[next(iter(steps))]:
+        df = getattr(record_checks, name)(spark, folder)
+        values = [c for c in df.columns if c not in ("source", "block", "seq", "event_id")]
+        got = {(r.source, r.block, r.seq): tuple(r[c] for c in values) for r in df.collect()}
+        assert got == {k: v[name] for k, v in steps.items()}, name
+
+
+def test_pii_counts_documents(spark, data_root):
+    from collections import defaultdict
+
+    from logsieve.plans import text_jobs
+
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", re.I)
+    folder = os.path.join(data_root, "sf0.01")
+    want = defaultdict(lambda: [0, 0, 0])
+    for d in pq.read_table(os.path.join(folder, "documents.parquet"), columns=["lang", "text"]).to_pylist():
+        n = len(email.findall(d["text"])) if d["text"] is not None else 0
+        row = want[d["lang"]]
+        row[0] += 1
+        row[1] += n > 0
+        row[2] += n
+    got = {r.lang: [r.n_docs, r.n_docs_with_email, r.n_emails] for r in text_jobs.pii_counts_documents(spark, folder).collect()}
+    assert got == dict(want)
