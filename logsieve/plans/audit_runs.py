@@ -24,7 +24,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import patterns as P
@@ -42,6 +42,16 @@ class AuditResult:
     dead_letter_path: str | None
 
 
+def stored_stats(stored: DataFrame) -> list[F.Column]:
+    """Largest id, row count and rows per status of stored rows, as aggregate columns."""
+    st = F.col("status")
+    return [
+        F.max("event_id").alias("mx"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(st == s).alias(s) for s in P.STATUSES],
+    ]
+
+
 def _metrics_row(
     spark: SparkSession,
     stored: DataFrame,
@@ -49,13 +59,9 @@ def _metrics_row(
     started: float,
     previous: int,
     dead_letter_file: str | None,
+    stats: dict | None = None,
 ) -> DataFrame:
-    st = F.col("status")
-    row = stored.agg(
-        F.max("event_id").alias("mx"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(st == s).alias(s) for s in P.STATUSES],
-    ).first()
+    row = stats if stats is not None else stored.agg(*stored_stats(stored)).first().asDict()
     elapsed = max(time.monotonic() - started, 1e-6)
     total = int(row["n"])
     mark = max(0, previous, int(row["mx"]) if row["mx"] is not None else 0)
@@ -87,24 +93,38 @@ def audit_winners(
     cannot hold a candidate. Returns the stored rows (read back from the
     published batch).
     """
-    existing = ledger_io.load_ledger(spark, ledger_dir, base)
-    if id_range is not None:
-        existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
+    return _store(spark, winners, ledger_dir, batch_name, base, id_range)[0]
+
+
+def _store(
+    spark: SparkSession,
+    winners: DataFrame,
+    ledger_dir: str,
+    batch_name: str,
+    base: Sequence[str],
+    id_range: tuple[int, int] | None,
+) -> tuple[DataFrame, dict | None]:
+    """``audit_winners``, plus the stored rows' statistics gathered while writing them.
+
+    The statistics (see ``stored_stats``) are None for a replayed batch,
+    which writes nothing.
+    """
     published = ledger_io.read_batch(spark, ledger_dir, batch_name)
     if published is not None:
         # A replayed batch: return what was published, write nothing.
-        return published
+        return published, None
+    existing = ledger_io.load_ledger(spark, ledger_dir, base)
+    if id_range is not None:
+        existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
     # Lay the unseen winners out by id range before auditing them: the range
     # partitioner samples its input, and sampling the anti-join is cheap while
     # sampling the audit would run every pattern twice.
     new = ledger_io.lay_out(dedupe.new_events(winners, existing))
     audited = sz.audit_events(new).sortWithinPartitions("event_id")
-    return ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base, prepared=True)
-
-
-def _id_range(records: DataFrame) -> tuple[int, int] | None:
-    row = records.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+    obs = Observation("stored")
+    audited = audited.observe(obs, *stored_stats(audited))
+    stored = ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base, prepared=True)
+    return stored, obs.get
 
 
 def finish_run(
@@ -120,13 +140,14 @@ def finish_run(
     started: float,
     previous: int,
     metrics_row=None,
+    stats: dict | None = None,
 ) -> AuditResult:
     """Export the whole ledger, then publish the run's metrics record."""
     export_path, _counts = queues.export_queues(
         spark, ledger_io.load_ledger(spark, ledger_dir, base), f"{out_dir}/queues"
     )
     build = metrics_row or _metrics_row
-    metrics = build(spark, stored, skipped, started, previous, dead_path)
+    metrics = build(spark, stored, skipped, started, previous, dead_path, stats)
     write_metrics(metrics, f"{out_dir}/metrics/{batch_name}")
     return AuditResult(sz.with_queue(stored), metrics, export_path, rejects_path, dead_path)
 
@@ -147,20 +168,34 @@ def audit_lines(
     batch_name = batch_name or fs.new_token()
     work = f"{out_dir}/work/{batch_name}-{fs.new_token()}"
     outcomes = framing.frame_outcomes(lines, f"{work}/pieces")
-    outcomes.write.partitionBy("outcome").parquet(f"{work}/framed")
+    # Records without an id and the id range of the others are counted while
+    # the framing result is written, instead of in passes of their own.
+    framed_obs = Observation("framed")
+    is_record = F.col("outcome") == framing.RECORD
+    record_id = F.when(is_record, F.col("event_id"))
+    outcomes.observe(
+        framed_obs,
+        F.count_if(is_record & F.col("event_id").isNull()).alias("no_id"),
+        F.min(record_id).alias("lo"),
+        F.max(record_id).alias("hi"),
+    ).write.partitionBy("outcome").parquet(f"{work}/framed")
+    counts = framed_obs.get
     framed = spark.read.parquet(f"{work}/framed")
 
     rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects/{batch_name}")
     records = framing.records_of(framed)
-    dead = reports.dead_letter_ranges(records.where(F.col("event_id").isNull()))
-    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
+    skipped, dead_path = 0, None
+    if counts["no_id"]:
+        dead = reports.dead_letter_ranges(records.where(F.col("event_id").isNull()))
+        skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}", counts["no_id"])
 
     with_id = records.where(F.col("event_id").isNotNull())
     winners = dedupe.first_per_id(with_id)
-    stored = audit_winners(spark, winners, ledger_dir, batch_name, base, _id_range(with_id))
+    id_range = None if counts["lo"] is None else (int(counts["lo"]), int(counts["hi"]))
+    stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(
         spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
-        metrics_row,
+        metrics_row, stats,
     )
 
 
@@ -183,18 +218,28 @@ def audit_records(
     started = time.monotonic()
     out_dir = out_dir.rstrip("/")
     batch_name = batch_name or fs.new_token()
+    # One pass counts unprocessable rows and finds the id range of the others.
+    usable_id = F.when(F.col("event_id").isNotNull() & F.col("raw_text").isNotNull(), F.col("event_id"))
+    counts = records.agg(
+        F.count_if(F.col("event_id").isNull() | F.col("raw_text").isNull()).alias("unusable"),
+        F.min(usable_id).alias("lo"),
+        F.max(usable_id).alias("hi"),
+    ).first()
     validated = framing.validate_records(records)
     quarantine = validated.where(
         F.col("reject_reason").isNotNull() & F.col("raw_text").isNotNull() & F.col("event_id").isNotNull()
     ).select("source", "block", "seq", "event_id", "reject_reason").distinct()
     rejects_path = write_rejects(quarantine, f"{out_dir}/rejects/{batch_name}")
-    dead = reports.dead_letter_ranges(records.select("source", "block", "seq", "event_id", "raw_text").distinct())
-    skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
-
-    usable = dedupe.processable(records)
-    winners = dedupe.first_per_id(usable)
-    stored = audit_winners(spark, winners, ledger_dir, batch_name, base, _id_range(usable))
+    skipped, dead_path = 0, None
+    if counts["unusable"]:
+        # Repeated rows count once, so the total is taken from the ranges.
+        dead = reports.dead_letter_ranges(records.select("source", "block", "seq", "event_id", "raw_text").distinct())
+        skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
+
+    winners = dedupe.first_per_id(dedupe.processable(records))
+    id_range = None if counts["lo"] is None else (int(counts["lo"]), int(counts["hi"]))
+    stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(
         spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
-        metrics_row,
+        metrics_row, stats,
     )

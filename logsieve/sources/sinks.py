@@ -33,14 +33,16 @@ def write_rejects(rejects: DataFrame, path: str) -> str:
     return path
 
 
-def write_dead_letters(ranges: DataFrame, path: str) -> tuple[int, str | None]:
+def write_dead_letters(ranges: DataFrame, path: str, total: int | None = None) -> tuple[int, str | None]:
     """Publish dead-letter ranges as JSON; nothing is written when there are none.
 
     Returns (events dead-lettered, path or None). The ranges are few (one
-    per failed group); only their total is brought to the driver.
+    per failed group); only their total is brought to the driver, unless the
+    caller already knows it (``total``).
     """
     rows = ranges.withColumn("event_count", F.col("event_count").cast("bigint"))
-    total = rows.agg(F.sum("event_count").alias("n")).first()["n"]
+    if total is None:
+        total = rows.agg(F.sum("event_count").alias("n")).first()["n"]
     if not total:
         return 0, None
     publish_once(rows, path, "json")

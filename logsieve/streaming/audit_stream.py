@@ -47,13 +47,8 @@ def batch_name(checkpoint: str, batch_id: int) -> str:
 def _batch_metrics_row(run_id: str, batch_id: int):
     """Builder of one batch_metrics row for a committed micro-batch."""
 
-    def build(spark, stored, skipped, started, previous, dead_path):
-        st = F.col("status")
-        row = stored.agg(
-            F.max("event_id").alias("mx"),
-            F.count(F.lit(1)).alias("n"),
-            *[F.count_if(st == s).alias(s) for s in P.STATUSES],
-        ).first()
+    def build(spark, stored, skipped, started, previous, dead_path, stats=None):
+        row = stats if stats is not None else stored.agg(*audit_runs.stored_stats(stored)).first().asDict()
         elapsed = max(time.monotonic() - started, 1e-6)
         total = int(row["n"])
         import datetime as _dt
