@@ -273,7 +273,12 @@ def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
     """
     spark = lines.sparkSession
     work_dir = work_dir or fs.new_run_dir(spark, "framing")
-    _split_pieces(classify_lines(lines)).write.parquet(work_dir)
+    # Shuffle the raw lines by split before classifying them: phase one needs
+    # this partitioning anyway, so no exchange is added, and the per-line
+    # parsing runs on the shuffled partitions even when the input arrives in
+    # a few large unsplittable files.
+    by_split = lines.repartition("source", "block")
+    _split_pieces(classify_lines(by_split)).write.parquet(work_dir)
     return spark.read.parquet(work_dir)
 
 
