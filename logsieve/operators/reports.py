@@ -433,6 +433,71 @@ def mark_resume_loss(records: DataFrame) -> DataFrame:
     )
 
 
+def id_range(col: str, width: int) -> F.Column:
+    """Index of the range of ``width`` consecutive ids holding ``col``: floor division in exact long math."""
+    return F.expr(f"`{col}` div {int(width)}L - if(`{col}` % {int(width)}L < 0, 1L, 0L)")
+
+
+def late_arrival_report(records: DataFrame, id_width: int = 10_000, late_days: float = 1.0) -> DataFrame:
+    """Per spool file: how long after the files holding neighbouring ids it arrived.
+
+    Ids are cut into ranges of ``id_width`` consecutive ids. In each range, a
+    file's peer arrival is the exact median arrival of the other files with ids
+    in that range, and its lag is its own arrival minus that median (positive
+    when it came later). Per file: records placed (rows with an id and an
+    arrival time, each delivered position once), ranges it has ids in, ranges
+    shared with other files, ``days_late`` (record-weighted mean lag over
+    shared ranges, in days),
+    ``max_days_late``, and ``late_records`` (records in ranges where it lagged
+    by ``late_days`` or more).
+
+    Records are reduced to one row per (range, file) before any shuffle, so a
+    hot id or file costs one row per range. The median of the others comes
+    from ranks in one window per range: only the rows around the middle are
+    read, so nothing is collected per group.
+    """
+    placed = (
+        records.where(F.col("event_id").isNotNull() & F.col("received_at").isNotNull())
+        .select("source", "block", "seq", "event_id", "received_at")
+        .distinct()
+    )
+    per_file = placed.groupBy(id_range("event_id", id_width).alias("id_range"), "source").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("received_at").alias("arrived"),
+    ).withColumn("t", F.unix_micros("arrived"))
+    order = Window.partitionBy("id_range").orderBy("t", "source")
+    whole = Window.partitionBy("id_range")
+    ranked = per_file.withColumns(
+        {"r": F.row_number().over(order) - 1, "m": F.count(F.lit(1)).over(whole)}
+    ).withColumn("q", F.expr("m div 2"))
+    r, m, q = F.col("r"), F.col("m"), F.col("q")
+
+    def at(offset: int) -> F.Column:
+        return F.max(F.when(r == q + offset, F.col("t"))).over(whole)
+
+    below, mid, above = at(-1), at(0), at(1)
+    # Sorted arrivals a[0..m-1], q = m div 2, without the file's own a[r]: the
+    # m-1 others have their lower middle value at a[q-1] when r is above it,
+    # else at a[q]; for an odd m the median is the mean of that value and the
+    # upper middle one, a[q] when r is above it, else a[q+1].
+    low = F.when(q - 1 < r, below).otherwise(mid)
+    high = F.when(q < r, mid).otherwise(above)
+    peer = F.when(m < 2, F.lit(None)).when(m % 2 == 0, low).otherwise((low + high) / 2)
+    lagged = ranked.withColumn("lag", (F.col("t") - peer) / F.lit(86_400_000_000.0))
+    shared = F.col("lag").isNotNull()
+    return lagged.groupBy("source").agg(
+        F.min("arrived").alias("received_at"),
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("id_ranges"),
+        F.count_if(shared).alias("shared_ranges"),
+        F.round(F.sum(F.col("n") * F.col("lag")) / F.sum(F.when(shared, F.col("n"))), 3).alias("days_late"),
+        F.round(F.max("lag"), 3).alias("max_days_late"),
+        F.coalesce(F.sum(F.when(F.col("lag") >= late_days, F.col("n"))), F.lit(0)).cast("bigint").alias(
+            "late_records"
+        ),
+    )
+
+
 def source_quality_report(audited: DataFrame) -> DataFrame:
     """Outcome mix per source: clean, corrected, review, PII and oversize rows."""
     st = F.col("status")

@@ -165,6 +165,11 @@ def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.source_quality_report(sanitize_records(spark, folder))
 
 
+def late_arrival_report(spark: SparkSession, folder: str, id_width: int = 10_000) -> DataFrame:
+    """Spool files that arrived later than the files holding neighbouring ids."""
+    return reports.late_arrival_report(_records(spark, folder), id_width)
+
+
 def dead_letter_ranges(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return dead-letter ranges of unprocessable records per file."""
     rec = _records(spark, folder).select("source", "block", "seq", "event_id", "raw_text").distinct()
