@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators import reports
-from logsieve.sources import fs, ledger as ledger_io, queues, tables
+from logsieve.sources import fs, ledger as ledger_io, queues, schemas, tables
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +70,24 @@ def export_queues(spark: SparkSession, folder: str, out_dir: str | None = None)
     return read_export(spark, path)
 
 
+def compact_ledger(
+    spark: SparkSession, folder: str, out_dir: str | None = None, rows_per_file: int = 2_000_000
+) -> DataFrame:
+    """Rewrite the folder's ledger into range-partitioned, id-sorted files.
+
+    Result: the rows of the published compacted copy, the same rows (copies
+    included) as the stored ledger, plus ``file`` naming the file each row
+    now lives in, so a reader can see how the ids were laid out.
+    """
+    out_dir = out_dir or fs.new_run_dir(spark, "compact")
+    path = ledger_io.compact(
+        spark, out_dir, base=[tables.table_path(folder, "audit_ledger")], rows_per_file=rows_per_file
+    )
+    return spark.read.schema(schemas.AUDIT).parquet(path).withColumn(
+        "file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    )
+
+
 def read_export(spark: SparkSession, export_path: str) -> DataFrame:
     """Lines of a published export with their queue (folder name) and event_id."""
     lines = spark.read.text(export_path + "/*/").select(

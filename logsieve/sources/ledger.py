@@ -125,3 +125,48 @@ def lay_out(rows: DataFrame) -> DataFrame:
     ledger skip most files by their statistics.
     """
     return rows.repartitionByRange("event_id")
+
+
+COMPACT_MARKER = "_COMPACT_COMPLETE"
+
+
+def compact(
+    spark: SparkSession,
+    out_dir: str,
+    ledger_dir: str | None = None,
+    base: Sequence[str] = (),
+    rows_per_file: int = 2_000_000,
+) -> str:
+    """Rewrite every stored row into fewer range-partitioned, id-sorted files.
+
+    Months of appends leave one small batch per run or micro-batch. This
+    reads the published batches and base tables together and writes them
+    once more as about ``rows_per_file`` rows per file, each file a range of
+    event ids sorted by id, so range-limited reads skip files by their
+    statistics. Every stored row is kept exactly once: the result holds the
+    same rows, copies included, as the ledger it was read from.
+
+    Ranges are cut on the id and then on the row's other scalar columns, so
+    an id stored many times (a damaged base table) is split over several
+    files instead of landing in one task. The files are written to a staging
+    folder and published by one rename, with a marker written last; the
+    returned path is the published folder. The source batches are left as
+    they are: switching readers to the compacted copy is the caller's step.
+    """
+    rows = load_ledger(spark, ledger_dir, base).select(*AUDIT_COLUMNS)
+    total = rows.count()
+    files = max(1, -(-total // max(1, rows_per_file)))
+    token = fs.new_token()
+    out_dir = out_dir.rstrip("/")
+    staging = f"{out_dir}/_staging/{token}"
+    final = f"{out_dir}/{token}"
+    (
+        rows.repartitionByRange(files, "event_id", "tracker", "timestamp", "payload_size", "status")
+        .sortWithinPartitions("event_id", "tracker", "timestamp", "payload_size", "status")
+        .write.mode("errorifexists")
+        .parquet(staging)
+    )
+    if not fs.rename(spark, staging, final):
+        raise RuntimeError(f"could not publish compacted ledger {token}")
+    fs.write_text_file(spark, f"{final}/{COMPACT_MARKER}", f"{total}\n")
+    return final
