@@ -124,6 +124,51 @@ def duplicate_export_ids(parsed: DataFrame) -> DataFrame:
     )
 
 
+def export_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids whose queue lines differ between two exports (queue, event_id, line).
+
+    Each side is first counted per distinct (event_id, queue, line), so the
+    join below is one-to-one on its keys however often an id repeats, and
+    the per-id roll-up is a partial aggregate. Null ids (unreadable lines)
+    are matched with each other like any other id.
+
+    One row per differing id: ``change`` is 'added' (no line before),
+    'dropped' (no line after), 'moved' (its lines sit in other queues) or
+    'changed' (same queues, other line text or copy count); the queues on
+    each side (sorted, distinct) and the line counts on each side.
+    """
+    keys = ["event_id", "queue", "line"]
+    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_before"))
+    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_after"))
+    cond = [b[k].eqNullSafe(a[k]) for k in keys]
+    both = b.join(a, cond, "full_outer").select(
+        *[F.coalesce(b[k], a[k]).alias(k) for k in keys],
+        F.coalesce("n_before", F.lit(0)).alias("n_before"),
+        F.coalesce("n_after", F.lit(0)).alias("n_after"),
+    )
+    per_id = both.groupBy("event_id").agg(
+        F.sum("n_before").alias("lines_before"),
+        F.sum("n_after").alias("lines_after"),
+        F.sum(F.abs(F.col("n_before") - F.col("n_after"))).alias("lines_differing"),
+        F.array_sort(F.collect_set(F.when(F.col("n_before") > 0, F.col("queue")))).alias("queues_before"),
+        F.array_sort(F.collect_set(F.when(F.col("n_after") > 0, F.col("queue")))).alias("queues_after"),
+    )
+    change = (
+        F.when(F.col("lines_before") == 0, F.lit("added"))
+        .when(F.col("lines_after") == 0, F.lit("dropped"))
+        .when(F.col("queues_before") != F.col("queues_after"), F.lit("moved"))
+        .otherwise(F.lit("changed"))
+    )
+    return per_id.where(F.col("lines_differing") > 0).select(
+        "event_id",
+        change.alias("change"),
+        "queues_before",
+        "queues_after",
+        "lines_before",
+        "lines_after",
+    )
+
+
 def reconcile(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
     """Ids present on exactly one side: 'ledger_only' or 'export_only'."""
     left = ledger.select("event_id").distinct().withColumn("in_ledger", F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators import reports
+from logsieve.plans import log_jobs
 from logsieve.sources import fs, ledger as ledger_io, queues, schemas, tables
 
 
@@ -88,6 +89,20 @@ def compact_ledger(
     )
 
 
+def export_diff(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What this run's append changes in the exported queues.
+
+    Exports the folder's stored ledger, appends the folder's new records as
+    a batch audit does, exports again and compares the two exports line by
+    line per queue (see ``reports.export_diff``). The same comparison serves
+    any two exports, such as those taken before and after a restart.
+    """
+    run_dir = out_dir or fs.new_run_dir(spark, "export-diff")
+    before, _ = queues.export_queues(spark, _ledger(spark, folder), f"{run_dir}/before")
+    after, _ = queues.export_queues(spark, log_jobs.append_ledger(spark, folder), f"{run_dir}/after")
+    return reports.export_diff(read_export(spark, before), read_export(spark, after))
+
+
 def read_export(spark: SparkSession, export_path: str) -> DataFrame:
     """Lines of a published export with their queue (folder name) and event_id."""
     lines = spark.read.text(export_path + "/*/").select(
