@@ -81,25 +81,34 @@ def new_token() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for jobs' intermediate tables: the session's checkpoint dir.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Give the session a checkpoint folder if it has none, and return it.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only where none is set (a
-    local session, as in tests) does this create a local temporary one and
-    register it with the session.
+    A cluster names a shared folder in ``spark.checkpoint.dir``. Only a local
+    master may do without: it gets a temporary folder of its own, which no
+    other machine has to see.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        # The context appends a random sub-folder; its parent is the shared root.
-        return current.rstrip("/").rsplit("/", 1)[0]
-    import tempfile
+        return current
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        import tempfile
+
+        shared = tempfile.mkdtemp(prefix="sieve-work-")
+    spark.sparkContext.setCheckpointDir(shared)
+    return spark.sparkContext.getCheckpointDir() or shared
 
-    local = tempfile.mkdtemp(prefix="sieve-work-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for jobs' intermediate tables: the session's checkpoint dir."""
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir:
+        return conf_dir.rstrip("/")
+    # The context appends a random sub-folder; its parent is the shared root.
+    return ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
 
 
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
