@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ _SIZES = 48
 _SMALL_SHARE = 16
 _BUCKETS = 256
 
+_PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -60,6 +61,8 @@ class Plan:
     def _groups(self, small: int, sizes: int) -> list[tuple[int, int]]:
         """Large lengths in groups of about equal numbers: (longest length, number), longest first."""
         large = [(n, int(self.left[n])) for n in range(self.capacity, small, -1) if self.left[n]]
+        if not sizes:
+            return []
         share = max(1, -(-sum(c for _, c in large) // sizes))
         out: list[list[int]] = []
         for length, count in large:
@@ -126,6 +129,15 @@ class Plan:
         return slot[:, 3] + rank - slot[:, 1], slot[:, 4]
 
 
+def best_plan(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> Plan:
+    """The plan with fewer sequences: grouped sizes and then best fit, or best fit for all lengths.
+
+    Rounding up pays where a few sizes combine well; many small pieces favour
+    best fit alone.
+    """
+    return min((Plan(counts, capacity, sizes) for sizes in (_SIZES, 0)), key=lambda p: p.sequences)
+
+
 def configurations(sizes: list[int], counts: list[int], capacity: int) -> Iterator[tuple[list[int], int]]:
     """Few-size packing: combinations of sizes and how often to use each, by column generation.
 
@@ -180,21 +192,21 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     """One row per piece of a document's ids and end id; of a cut document, the first piece may be shorter."""
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SubwordEncoder(content.value)
-        for frame in frames:
+        for batch in batches:
             rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(encoder.encode(text), np.uint32(END_ID)).astype("<u4")
+            for at, text in enumerate(batch.column("text")):
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(END_ID)).astype("<u4")
                 head = len(ids) % capacity or capacity
-                ends = range(min(head, len(ids)), len(ids) + 1, capacity)
-                for piece, end in enumerate(ends):
-                    start = max(0, end - capacity) if piece else 0
-                    rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                for piece, end in enumerate(range(head, len(ids) + 1, capacity)):
+                    start = max(0, end - capacity)
+                    rows.append((at, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+            at, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+            columns = [batch.column("doc_id").take(pa.array(at)), pa.array(piece.astype(np.int32)), start, length, crc]
+            yield pa.record_batch([pa.array(c) for c in columns], names=_PIECE)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -211,16 +223,16 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in counts.groupBy("length").agg(F.sum("count")).collect():  # a row per length at most
         histogram[length] = count
-    plan = docs.sparkSession.sparkContext.broadcast(Plan(histogram, capacity))
+    plan = docs.sparkSession.sparkContext.broadcast(best_plan(histogram, capacity))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = pieces.withColumn("rank", F.row_number().over(within) - 1).join(first, ["length", "bucket"])
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sequence, offset = plan.value.place(frame["length"].to_numpy(), frame["rank"].to_numpy())
-            yield frame.drop(columns="rank").assign(sequence_id=sequence, offset=offset).astype({"doc_id": "Int64"})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sequence, offset = plan.value.place(np.asarray(batch.column("length")), np.asarray(batch.column("rank")))
+            columns = [*batch.columns[:-1], pa.array(sequence), pa.array(offset)]
+            yield pa.record_batch(columns, names=[*_PIECE, "sequence_id", "offset"])
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.select(*columns, (F.col("first") + F.col("rank")).alias("rank")).mapInPandas(place, _PLACED)
+    return ranked.select(*_PIECE, (F.col("first") + F.col("rank")).alias("rank")).mapInArrow(place, _PLACED)
