@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsieve.llm import packing
+from logsieve.llm import packing, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without byte strings of 400 bytes that repeat anywhere."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
