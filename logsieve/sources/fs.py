@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -114,3 +114,30 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the work root for one run's outputs."""
     return f"{work_root(spark)}/{prefix}-{new_token()}"
+
+
+class RunTables:
+    """Intermediate Parquet tables of one run, in a folder of its own under the work root.
+
+    Use it as a context: on leaving, it removes the folder that it made, so no
+    table of the run may be read afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, prefix)
+        self.count = 0
+
+    def __enter__(self) -> RunTables:
+        mkdirs(self.spark, self.folder)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _fs(self.spark, self.folder).delete(_jvm_path(self.spark, self.folder), True)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and go on from the written table."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
