@@ -16,6 +16,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 _CACHE_ENTRIES = 400_000
 _EDGE_FANOUT = 16
+_BROADCAST_KEYS = 1_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -149,3 +150,12 @@ def components(edges: DataFrame) -> DataFrame:
     if assigned is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return assigned
+
+
+def keep_by_key(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Semi or anti join by the one column of ``keys``, without a shuffle of ``df`` while the keys are few.
+
+    Up to a million distinct keys are broadcast; beyond that, both sides are shuffled.
+    """
+    few = keys.limit(_BROADCAST_KEYS + 1).count() <= _BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, keys.columns[0], how)

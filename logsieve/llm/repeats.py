@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import checkpointed, mix, text_key
+from logsieve.llm.common import checkpointed, keep_by_key, mix, text_key
+from logsieve.sources.fs import RunTables
 
 WINDOW_BYTES = 400
 _ANCHOR_BYTES = 64
@@ -124,32 +125,32 @@ def _repeated(nodes: DataFrame, string: str) -> DataFrame:
     """Hashes found at two places or more; copies of one text count as one place."""
     place = F.xxhash64("text_key", "anchor")
     ends = nodes.where(F.col(string) != 0).groupBy(string).agg(F.min(place).alias("a"), F.max(place).alias("b"))
-    return checkpointed(ends.where("a != b").select(string))
+    return ends.where("a != b").select(string)
 
 
-def repeated_ranges(texts: DataFrame, window: int = WINDOW_BYTES, size: int = _ANCHOR_BYTES) -> DataFrame:
-    """Where repeated windows start: (text_key, first, last) for distinct texts given as (text_key, text)."""
+def repeated_ranges(texts: DataFrame, tables: RunTables, window: int = WINDOW_BYTES, size: int = _ANCHOR_BYTES) -> DataFrame:
+    """Where repeated windows start: (text_key, first, last) for texts given as (text_key, text)."""
     widths = (window - size + 1, *(w for w in _WIDTHS if w < window - size + 1))
+    place = ["text_key", "anchor", "low", "high"]
     found = None
     asked = texts
     for width in widths:
-        nodes = checkpointed(_nodes(asked, width, window, size))
-        nodes = checkpointed(nodes.join(_repeated(nodes, "shared"), "shared", "left_semi"))
-        whole = _repeated(nodes, "whole")
+        nodes = tables.write(_nodes(asked, width, window, size))
+        nodes = tables.write(nodes.join(tables.write(_repeated(nodes, "shared")), "shared", "left_semi"))
+        whole = tables.write(_repeated(nodes, "whole"))
         settled = nodes.join(whole, "whole", "left_semi")
         ranges = settled.select(
             "text_key", (F.col("anchor") - F.col("high") + 1).alias("first"), (F.col("anchor") - F.col("low")).alias("last")
         )
         found = ranges if found is None else found.union(ranges)
         if width > 1:
-            place = ["text_key", "anchor", "low", "high"]
-            rest = checkpointed(nodes.join(whole, "whole", "left_anti").select(*place, "shared").distinct())
+            rest = tables.write(nodes.join(whole, "whole", "left_anti").select(*place, "shared").distinct())
             # A settled range can still hold the second copy of an open window: one of each kind stays in play.
             kinds = settled.groupBy("whole").agg(F.min(F.struct(*place, "shared")).alias("n")).select("n.*")
             kinds = kinds.join(rest.select("shared").distinct(), "shared", "left_semi")
             rest = rest.select(place).union(kinds.select(place))
-            rest = rest.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("nodes"))
-            asked = texts.join(checkpointed(rest), "text_key").select("text_key", "text", "nodes")
+            rest = tables.write(rest.groupBy("text_key").agg(F.collect_list(F.struct(*place[1:])).alias("nodes")))
+            asked = keep_by_key(texts, rest.select("text_key")).join(rest, "text_key").select("text_key", "text", "nodes")
     return found.distinct()
 
 
@@ -165,8 +166,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     size = F.octet_length("text")
     copies = texts.where(size >= window).groupBy("text_key").agg(F.count("*").alias("n"), F.max(size).alias("bytes")).where("n > 1")
     whole = copies.select("text_key", F.lit(0).alias("first"), (F.col("bytes") - window).alias("last"))
-    ranges = repeated_ranges(texts.where(size >= window).select("text_key", "text"), window).union(whole)
-    spans = checkpointed(ranges.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    with RunTables(docs.sparkSession, "repeats") as tables:
+        ranges = repeated_ranges(texts.where(size >= window).select("text_key", "text"), tables, window).union(whole)
+        spans = checkpointed(ranges.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,15 +176,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                if spans.is_valid:
-                    np.add.at(edges, np.asarray(spans.values.field("first")), 1)
-                    np.add.at(edges, np.asarray(spans.values.field("last")) + window, -1)
+                np.add.at(edges, np.asarray(spans.values.field("first")), 1)
+                np.add.at(edges, np.asarray(spans.values.field("last")) + window, -1)
                 gone = np.cumsum(edges)[:-1] > 0
                 starts = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 rows.append((len(data), int(gone.sum()), starts, data[~gone].tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)]
             yield pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    keys = spans.select("text_key")
+    clean = keep_by_key(texts, keys, "left_anti").select(
+        "doc_id", F.coalesce(size, F.lit(0)).cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"),
+        F.encode(F.coalesce("text", F.lit("")), "UTF-8"),
     )
+    touched = keep_by_key(texts, keys).join(spans, "text_key").select("doc_id", "text", "spans")
+    return touched.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").union(clean)
