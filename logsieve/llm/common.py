@@ -120,36 +120,38 @@ def group_edges(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected edges (a, b): (node, component), the smallest node of each.
 
-    Every round sends each node to its smallest neighbour and contracts the
-    graph, so the edges shrink quickly. Edges, nodes and links stay in Spark;
-    only the number of remaining edges reaches the driver.
+    Every round joins each node to the first of its neighbours in an order
+    drawn anew, and contracts the graph. That shrinks chains and stars alike by
+    a constant share. Edges, nodes and links stay in Spark; only whether edges
+    remain reaches the driver.
     """
     a, b = edges.columns[:2]
-    edges = checkpointed(
-        edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
-    )
-    assigned = None
+    edges = _between_groups(edges.select(F.col(a).alias("a"), F.col(b).alias("b")))
+    assigned, turn = None, 0
     while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        up = checkpointed(
-            ends.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("low")).select("node", F.least("node", "low").alias("up"))
+        turn += 1
+        rank = F.struct(F.xxhash64("b", F.lit(turn)), "b")
+        ends = edges.union(edges.select("b", "a"))
+        up = ends.groupBy("a").agg(F.min(rank).alias("best")).select(
+            F.col("a").alias("node"), F.least("best", F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b")))["b"].alias("up")
         )
+        up = checkpointed(up)
         if assigned is None:
-            assigned = up.select("node", F.col("up").alias("component"))
+            assigned = up.select("node", F.col("up").alias("root"))
         else:
-            step = up.withColumnsRenamed({"node": "component", "up": "next"})
-            assigned = checkpointed(
-                assigned.join(step, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
-            )
+            step = up.select(F.col("node").alias("root"), F.col("up").alias("next"))
+            assigned = checkpointed(assigned.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")))
         for end in ("a", "b"):
-            step = up.withColumnsRenamed({"node": end, "up": "next"})
-            edges = edges.join(step, end).drop(end).withColumnRenamed("next", end)
-        edges = checkpointed(
-            edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-        )
+            edges = edges.join(up.select(F.col("node").alias(end), F.col("up").alias("next")), end).drop(end).withColumnRenamed("next", end)
+        edges = _between_groups(edges)
     if assigned is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return assigned
+    least = checkpointed(assigned.groupBy("root").agg(F.min("node").alias("component")))
+    return assigned.join(least, "root").select("node", "component")
+
+
+def _between_groups(edges: DataFrame) -> DataFrame:
+    return checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
 
 
 def keep_by_key(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
