@@ -96,14 +96,17 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
 def local_groups(linked: np.ndarray) -> np.ndarray:
     """Smallest index reachable from each row of a symmetric boolean link matrix."""
     n = len(linked)
-    label = np.arange(n)
-    reach = linked | np.eye(n, dtype=bool)
-    while True:
-        low = np.where(reach, label[None, :], n).min(axis=1)
+    whole, some = np.arange(n), np.flatnonzero(linked.any(axis=1))
+    label = np.arange(len(some), dtype=np.int32)
+    reach = linked[np.ix_(some, some)] | np.eye(len(some), dtype=bool)
+    while len(some):
+        low = np.where(reach, label[None, :], np.int32(n)).min(axis=1)
         low = low[low]
         if (low == label).all():
-            return label
+            break
         label = low
+    whole[some] = some[label]
+    return whole
 
 
 def group_edges(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import packing, repeats
+from logsieve.llm import near_copies, packing, repeats, vector_links
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +21,13 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without byte strings of 400 bytes that repeat anywhere."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class, links and group of every document."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return vector_links.link_vectors(_table(spark, folder, "embeddings"))
