@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import near_copies, packing, repeats, vector_links
+from logsieve.llm import languages, near_copies, packing, repeats, vector_links, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,18 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return vector_links.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    found = wrappers.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    field = languages.fit_languages(docs.where(~held_out))
+    found = languages.identify_languages(docs.select("doc_id", "text"), field)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
