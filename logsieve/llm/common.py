@@ -128,33 +128,28 @@ def components(edges: DataFrame) -> DataFrame:
     a constant share. Edges, nodes and links stay in Spark; only whether edges
     remain reaches the driver.
     """
-    a, b = edges.columns[:2]
-    edges = _between_groups(edges.select(F.col(a).alias("a"), F.col(b).alias("b")))
-    assigned, turn = None, 0
-    while not edges.isEmpty():
-        turn += 1
-        rank = F.struct(F.xxhash64("b", F.lit(turn)), "b")
-        ends = edges.union(edges.select("b", "a"))
-        up = ends.groupBy("a").agg(F.min(rank).alias("best")).select(
-            F.col("a").alias("node"), F.least("best", F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b")))["b"].alias("up")
-        )
-        up = checkpointed(up)
-        if assigned is None:
-            assigned = up.select("node", F.col("up").alias("root"))
-        else:
-            step = up.select(F.col("node").alias("root"), F.col("up").alias("next"))
-            assigned = checkpointed(assigned.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")))
-        for end in ("a", "b"):
-            edges = edges.join(up.select(F.col("node").alias(end), F.col("up").alias("next")), end).drop(end).withColumnRenamed("next", end)
-        edges = _between_groups(edges)
-    if assigned is None:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    least = checkpointed(assigned.groupBy("root").agg(F.min("node").alias("component")))
-    return assigned.join(least, "root").select("node", "component")
+    with fs.RunTables(edges.sparkSession, "components") as tables:
+        a, b = edges.columns[:2]
+        edges = tables.write(_between_groups(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))))
+        found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
+        turn = 0
+        while not edges.isEmpty():
+            turn += 1
+            rank = F.struct(F.xxhash64("b", F.lit(turn)), "b")
+            own = F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b"))
+            up = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(rank).alias("best"))
+            up = tables.write(up.select(F.col("a").alias("node"), F.least("best", own)["b"].alias("up")))
+            for end in ("a", "b"):
+                edges = edges.join(up.withColumnsRenamed({"node": end, "up": "next"}), end).drop(end).withColumnRenamed("next", end)
+            edges = tables.write(_between_groups(edges))
+            found = found.join(up.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("up", "root").alias("root"))
+        found = tables.write(found)
+        least = tables.write(found.groupBy("root").agg(F.min("node").alias("component")))
+        return checkpointed(found.join(least, "root").select("node", "component"))
 
 
 def _between_groups(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
 def keep_by_key(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:

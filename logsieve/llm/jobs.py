@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import languages, near_copies, packing, repeats, vector_links, wrappers
+from logsieve.llm import (
+    benchmark_leaks,
+    languages,
+    line_copies,
+    near_copies,
+    packing,
+    personal_data,
+    repeats,
+    vector_links,
+    wrappers,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +56,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     field = languages.fit_languages(docs.where(~held_out))
     found = languages.identify_languages(docs.select("doc_id", "text"), field)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with the scores that prove it."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_line_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document without lines that repeat, and which lines were removed."""
+    found = line_copies.remove_line_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "text", "removed_lines")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document, and counts of each fixed kind."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    text = personal_data.as_text
+    return found.select(
+        "doc_id", *map(count, personal_data.PATTERNS), F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(F.col("spans")).alias("spans")
+    )

@@ -203,3 +203,18 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         F.when(F.col("worded"), F.col("head.first_id")).otherwise(F.col("doc_id")).alias("group_id"),
         (F.col("worded").isNull() | ((F.col("head.text_key") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("head.first_id")))).alias("kept"),
     )
+
+
+def one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents without those that repeat an earlier one exactly or nearly; all columns stay.
+
+    Of each group the text of the smallest doc_id stays, once. Texts without a word always stay.
+    """
+    found = near_copies(docs, similarity).select(F.xxhash64("doc_id", "text_key").alias("row_key"), "n_links", "kept")
+    found = checkpointed(found.groupBy("row_key").agg(F.count("*").alias("n"), F.max("n_links").alias("links"), F.max("kept").alias("kept")))
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = docs.select(F.xxhash64(F.col("doc_id").cast("long"), text_key()).alias("row_key"), own)
+    left = keep_by_key(rows, found.where("not kept").select("row_key"), "left_anti")
+    again = found.where("kept and n > 1 and links > 0").select("row_key")
+    once = keep_by_key(left, again).dropDuplicates(["row_key"])
+    return keep_by_key(left, again, "left_anti").union(once).select("doc.*")

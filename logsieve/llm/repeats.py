@@ -23,20 +23,18 @@ from logsieve.sources.fs import RunTables
 
 WINDOW_BYTES = 400
 _ANCHOR_BYTES = 64
-_WIDTHS = (43, 1)
+_WIDTHS = (48, 6, 1)
 
 _NODES = "text_key long, anchor int, low int, high int, shared long, whole long"
 
 
-def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """Minimum or maximum of every ``width`` neighbours."""
-    rest = -len(x) % width
-    fill = x[-1:] if len(x) else x
-    blocks = np.concatenate([x, np.repeat(fill, rest)]).reshape(-1, width)
-    ahead = pick.accumulate(blocks, axis=1).ravel()
-    back = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` neighbours."""
+    blocks = np.concatenate([x, np.repeat(x[-1:], -len(x) % width)]).reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     n = len(x) - width + 1
-    return pick(back[:n], ahead[width - 1 : width - 1 + n])
+    return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
 class ByteHashes:
@@ -64,33 +62,45 @@ class ByteHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
-    def anchors(self, window: int, size: int) -> np.ndarray:
-        """Starts of the ``size``-byte strings that are smallest in some window."""
+    def anchors(self, window: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start of every window's smallest ``size``-byte string, and the distances from it to its windows' starts."""
         if self.n < window:
-            return np.empty(0, np.int64)
+            return (np.empty(0, np.int64),) * 3
         at = np.arange(self.n - size + 1)
-        value = (self.of(at, at + size) >> np.uint64(32)).astype(np.uint32)
-        span = window - size + 1
-        low = _sliding(value, span, np.minimum)
-        edge = np.zeros(span - 1, np.uint32)
-        return np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), span, np.maximum) == value)
+        value = self.of(at, at + size) & np.uint64(0xFFFFFFFF00000000) | at.astype(np.uint64)
+        chosen = (_sliding_minimum(value, window - size + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(chosen, prepend=-1))
+        last = np.append(first[1:], len(chosen)) - 1
+        anchor = chosen[first]
+        return anchor, anchor - last, anchor - first + 1
 
 
-def _split(hashes: ByteHashes, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, window: int) -> tuple[np.ndarray, ...]:
-    """Ranges of ``width`` distances from window start to anchor, with their two hashes; whole is 0 at a text's edge."""
-    parts = -(-(high - low) // width)
-    anchor, low, high = np.repeat(anchor, parts), np.repeat(low, parts), np.repeat(high, parts)
+def _split(hashes: ByteHashes, nodes: tuple[np.ndarray, ...], width: int, window: int, span: int) -> tuple[np.ndarray, ...]:
+    """Ranges of ``width`` distances between anchor and window start, with the hashes of what their windows share and span.
+
+    ``whole`` is 0 where the range reaches over a text's edge.
+    """
+    anchor, low, high = nodes
+    cell = low // width
+    parts = (high - 1) // width - cell + 1
     first = np.repeat(np.cumsum(parts) - parts, parts)
-    low = low + (np.arange(len(low)) - first) * width
-    high = np.minimum(low + width, high)
+    anchor, cell = np.repeat(anchor, parts), np.repeat(cell, parts) + np.arange(parts.sum()) - first
+    low, high = cell * width, np.minimum(cell * width + width, span)
     some = np.maximum(low, anchor + window - hashes.n) <= np.minimum(high - 1, anchor)
     anchor, low, high = anchor[some], low[some], high[some]
-    salt = mix(low.astype(np.uint64) * np.uint64(1024) + np.uint64(width))
-    shared = hashes.of(anchor - low, anchor - high + 1 + window) ^ salt
+    shared = hashes.of(anchor - low, anchor - high + 1 + window) ^ _salt(low, high)
+    return anchor, low, high, shared, _whole(hashes, anchor, low, high, window)
+
+
+def _salt(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return mix(low.astype(np.uint64) * np.uint64(1024) + high.astype(np.uint64))
+
+
+def _whole(hashes: ByteHashes, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, window: int) -> np.ndarray:
+    """Hashes of all that the windows of each range span."""
     start, end = anchor - high + 1, anchor - low + window
-    inside = (start >= 0) & (end <= hashes.n)
-    whole = np.where(inside, hashes.of(np.maximum(start, 0), np.minimum(end, hashes.n)) ^ salt | np.uint64(1), np.uint64(0))
-    return anchor, low, high, shared, whole
+    found = hashes.of(np.maximum(start, 0), np.minimum(end, hashes.n)) ^ _salt(low, high) | np.uint64(1)
+    return np.where((start >= 0) & (end <= hashes.n), found, np.uint64(0))
 
 
 def _nodes(texts: DataFrame, width: int, window: int, size: int) -> DataFrame:
@@ -104,12 +114,13 @@ def _nodes(texts: DataFrame, width: int, window: int, size: int) -> DataFrame:
                 hashes = ByteHashes((text.as_py() or "").encode())
                 if given:
                     nodes = batch.column("nodes")[row].values
-                    anchor, low, high = (np.asarray(nodes.field(k)).astype(np.int64) for k in ("anchor", "low", "high"))
+                    nodes = tuple(np.asarray(nodes.field(k)).astype(np.int64) for k in ("anchor", "low", "high"))
+                    parts = _split(hashes, nodes, width, window, window - size + 1)
                 else:
-                    anchor = hashes.anchors(window, size)
-                    low, high = np.zeros_like(anchor), np.full_like(anchor, window - size + 1)
-                if len(anchor):
-                    parts = _split(hashes, anchor, low, high, width, window)
+                    nodes = hashes.anchors(window, size)
+                    # Equal anchors meet whatever windows chose them.
+                    parts = *nodes, hashes.of(nodes[0], nodes[0] + size), _whole(hashes, *nodes, window)
+                if len(parts[0]):
                     found.append((np.full(len(parts[0]), row), *parts))
             if found:
                 row, anchor, low, high, shared, whole = map(np.concatenate, zip(*found, strict=True))
