@@ -71,11 +71,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def base_spans(text: Column) -> Column:
     """Spans of the fixed forms, by start and then kind: (start, rank, end, kind, value)."""
-    kinds = []
-    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        good = F.filter(_matches(text, pattern), lambda m, kind=kind: _holds(kind, m["value"]))
-        kinds.append(F.transform(good, lambda m, rank=rank, kind=kind: _span(m, rank, kind)))
-    return F.array_sort(F.concat(*kinds))
+
+    def spans(rank: int, kind: str) -> Column:
+        good = F.filter(_matches(text, PATTERNS[kind]), lambda m: _holds(kind, m["value"]))
+        return F.transform(good, lambda m: _span(m, rank, kind))
+
+    return F.array_sort(F.concat(*(spans(rank, kind) for rank, kind in enumerate(PATTERNS))))
 
 
 def _span(m: Column, rank: int, kind: str) -> Column:
