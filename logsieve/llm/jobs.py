@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.llm import (
+    attention_lm,
     benchmark_leaks,
     languages,
     line_copies,
@@ -80,3 +81,9 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.PATTERNS), F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(F.col("spans")).alias("spans")
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return attention_lm.score_texts(_table(spark, folder, "documents").withColumn("held_out", held_out))
