@@ -19,8 +19,10 @@ HEADER = r"(?U)^--- START EVENT\s+([0-9]+)\s+---"
 # long runs of address characters with no '@'.
 EMAIL = r"(?iU)(?:\G|(?<![a-z0-9._%+-]))[a-z0-9._%+-]++@[a-z0-9.-]+\.[a-z]{2,}"
 
-# Tracker collection URLs: http(s) links to a /collect? or /track? endpoint.
-TRACKER_URL = r"(?iU)https?://[^\s\"']+/(?:collect|track)\?[^\s\"']*"
+# Tracker collection URLs: http(s) links to a /collect? or /track? endpoint. A match
+# starts at the run of characters that holds the link, whose text before the link is
+# group 1; so each run is searched once, however many 'http://' it contains.
+TRACKER_URL = r"(?iU)(?<![^\s\"'])(?>([^\s\"']*?)https?://)[^\s\"']+/(?:collect|track)\?[^\s\"']*"
 
 # Tracker networks, tried in this order on the folded text; the first rule that
 # matches anywhere names the tracker.

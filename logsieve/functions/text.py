@@ -58,7 +58,7 @@ def count_emails(c: Column | str) -> Column:
 
 def redact_tracker_urls(c: Column | str) -> Column:
     """Replace every tracker collection URL (any letter case) with the URL token."""
-    return F.regexp_replace(_col(c), F.lit(P.TRACKER_URL), F.lit(P.TRACKER_URL_TOKEN))
+    return F.regexp_replace(_col(c), F.lit(P.TRACKER_URL), F.lit("$1" + P.TRACKER_URL_TOKEN))
 
 
 def count_tracker_urls(c: Column | str) -> Column:

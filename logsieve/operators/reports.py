@@ -9,6 +9,8 @@ whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,7 +225,7 @@ def dead_letter_ranges(records: DataFrame, ts_utc: F.Column | None = None) -> Da
         F.col("error").isNotNull()
     )
     pos = F.struct("block", "seq", "event_id")
-    stamp = ts_utc if ts_utc is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    stamp = ts_utc if ts_utc is not None else F.lit(dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     return (
         bad.groupBy("source", "error")
         .agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"), F.count(F.lit(1)).alias("event_count"))

@@ -138,7 +138,7 @@ def tracker_url_hosts(spark: SparkSession, folder: str) -> DataFrame:
     urls = rec.select(
         "source", "block", "seq", F.explode(F.regexp_extract_all("body", F.lit(P.TRACKER_URL), 0)).alias("url")
     )
-    host = F.regexp_extract("url", r"^[^:]*://([^/]*)", 1)
+    host = F.regexp_extract("url", r"(?i)https?://([^/]*)", 1)
     host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return (
         urls.withColumn("host", host)

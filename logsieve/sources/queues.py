@@ -115,7 +115,13 @@ def parse_queue_lines(queue_lines: DataFrame) -> DataFrame:
     or of another type gives null; routing_reasons must be an array of strings.
     Repeated lines are kept, one row each.
     """
-    v = F.try_parse_json(F.col("line"))
+    # The parser ignores what follows a value. Only a single whole value also parses as
+    # the one element of an array and as the one field of an object.
+    line = F.col("line")
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), line, F.lit("}"))
+    ).isNotNull()
+    v = F.when(whole, F.try_parse_json(line))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     eid_type = _type_of(v, "event_id")
     event_id = F.when(is_object & eid_type.isin(*_INTEGER_TYPES), F.variant_get(v, "$.event_id", "bigint"))
@@ -128,6 +134,7 @@ def parse_queue_lines(queue_lines: DataFrame) -> DataFrame:
         reasons_type.isin("ARRAY<STRING>", "ARRAY<VOID>"),
         F.variant_get(v, "$.routing_reasons", "array<string>"),
     )
+    reasons = F.when(~F.exists(reasons, lambda r: r.isNull()), reasons)
     parsed = queue_lines.select(
         "file",
         "line_no",
