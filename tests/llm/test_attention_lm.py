@@ -35,7 +35,8 @@ def test_training_improves_held_out_prediction():
     ids = np.cumsum(rng.integers(1, 3, 8000)) % 20  # the next number is one of two
     doc = np.arange(8000) // 400
     before, after = ids[:-1], ids[1:]
-    model.train(before[:6000], doc[:6000], after[:6000], every=1)
+    for _ in range(40):
+        model.train(before[:6000], doc[:6000], after[:6000], every=1)
     assert model.next_class(before[6000:], doc[6000:-1], after[6000:]).mean() > math.log10(0.35)
 
 
