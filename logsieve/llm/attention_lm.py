@@ -1,14 +1,16 @@
 """Score texts with a small causal self-attention model over subword ids.
 
-The next subword is predicted in two steps: its class by attention over the
-subwords before it, and the subword within its class by corpus counts. Word
-frequencies are mixed in. All tasks train copies of one model on
-the documents that they read, and the copies are averaged. Counts and training
-cover every training document.
+Each word is predicted in two steps: its class by attention over the subwords
+before it, and the word within its class by corpus counts. Words share a class
+if their first subwords do. A model without any training gives exactly the word
+frequencies of the corpus. All tasks train copies of one model on the documents
+that they read, and the copies are averaged. Counts and training cover every
+training document.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +23,13 @@ from logsieve.llm.common import checkpointed
 from logsieve.llm.subwords import SubwordEncoder, read_tokenizer
 from logsieve.sources.fs import RunTables
 
-_SIZE, _CLASSES, _SPAN = 16, 128, 32
-_WORD_SHARE = 0.9
+_SIZE, _CLASSES, _SPAN = 16, 256, 32
 _FREQUENT = 500_000
 _CACHE_ENTRIES = 200_000
 _TRAIN_EVERY = 4  # of the blocks of each document
 _CHUNK = 1 << 15
 _END = -1  # key of the end token among word keys
+_OTHER_SPACE = re.compile(r"[^\S ]")
 
 
 class _Keys(dict):
@@ -49,13 +51,16 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class AttentionModel:
-    """One attention layer over subword embeddings that predicts the class of the next subword."""
+    """One attention layer over subword embeddings that predicts the class of the next token."""
 
-    def __init__(self, vocabulary: int, seed: int = 1):
+    def __init__(self, vocabulary: int, share: np.ndarray | None = None, seed: int = 1):
         rng = np.random.default_rng(seed)
         small = {"e": (vocabulary, _SIZE), "q": (_SIZE, _SIZE), "k": (_SIZE, _SIZE), "v": (_SIZE, _SIZE), "p": (_SIZE, _SIZE), "o": (_SIZE, _CLASSES)}
         self.w = {name: rng.normal(0, 0.3, shape).astype(np.float32) for name, shape in small.items()}
         self.w |= {"r": np.zeros(2 * _SPAN, np.float32), "b": np.zeros(_CLASSES, np.float32)}
+        if share is not None:  # start from the classes' shares of the corpus
+            self.w["o"] *= 0
+            self.w["b"] += np.log(share)
         self.pace = {name: np.full(w.shape, 1e-2, np.float32) for name, w in self.w.items()}
 
     @staticmethod
@@ -90,9 +95,11 @@ class AttentionModel:
         out = self._forward(ids, ask, see, mask, back)[-1]
         return np.log10(np.take_along_axis(out, target[ask][..., None], 2)[..., 0][valid] + 1e-12)
 
-    def train(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, every: int = _TRAIN_EVERY, speed: float = 0.05) -> None:
-        """One adaptive gradient step per group of blocks."""
+    def train(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, every: int = _TRAIN_EVERY, speed: float = 0.2, asked: np.ndarray | None = None) -> None:
+        """One adaptive gradient step per group of blocks, learning from the positions ``asked`` (all if not given)."""
         ask, see, valid, mask, back = self.blocks(ids, doc, every)
+        if asked is not None:
+            valid = valid & asked[ask]
         for at in range(0, len(ask), 32):
             part = slice(at, at + 32)
             self._step(self.gradients(ids, target, ask[part], see[part], valid[part], mask[part], back), speed)
@@ -102,7 +109,7 @@ class AttentionModel:
         x, y, q, k, v, weight, h, out = self._forward(ids, ask, see, mask, back)
         out = out.copy()
         np.put_along_axis(out, target[ask][..., None], np.take_along_axis(out, target[ask][..., None], 2) - 1, 2)
-        out *= valid[..., None] / np.float32(valid.sum())
+        out *= valid[..., None] / np.float32(max(valid.sum(), 1))
         dh = out @ w["o"].T
         da = dh @ v.transpose(0, 2, 1)
         ds = weight * (da - (weight * da).sum(axis=2, keepdims=True))
@@ -128,29 +135,32 @@ class AttentionModel:
 
 
 class Scorer:
-    """What a task needs to turn texts into subwords, classes and word counts."""
+    """What a task needs to turn texts into subwords, word classes and word counts."""
 
-    def __init__(self, content: str, pieces: np.ndarray):
+    def __init__(self, content: str, weight: np.ndarray | None = None):
+        """``weight``: by first subword, the occurrences of its words in the corpus, each counted once more."""
         self.encoder = SubwordEncoder(content)
         self.end = self.encoder.size - 1
         ranks = self.encoder.full._mergeable_ranks
         self.starts = np.zeros(self.encoder.size, bool)
         self.starts[[i for token, i in ranks.items() if token[:1] == b" "] + [self.end]] = True
-        # Classes of about equal weight in the corpus, apart for subwords that begin a word.
-        count = pieces + 1.0
-        order = np.lexsort((-count, ~self.starts))
-        share = np.cumsum(count[order]) / count.sum()
-        self.group = np.empty(len(count), np.int64)
-        self.group[order] = np.minimum((share * _CLASSES).astype(np.int64), _CLASSES - 1)
-        self.within = np.log10(count / np.bincount(self.group, count, _CLASSES)[self.group])
+        if weight is not None:
+            # Classes of about equal weight, with subwords of like frequency.
+            order = np.argsort(-weight, kind="stable")
+            sums = np.cumsum(weight[order]) / max(weight.sum(), 1)
+            self.group = np.empty(len(weight), np.int64)
+            self.group[order] = np.minimum((sums * _CLASSES).astype(np.int64), _CLASSES - 1)
+            share = np.bincount(self.group, weight, _CLASSES) + 1
+            self.share = share / share.sum()
 
     def pieces(self, words: list[bytes]) -> np.ndarray:
         """Subword ids of words, each led by a space, and the end token."""
         text = b"".join(b" " + w for w in words).decode()
+        text = _OTHER_SPACE.sub("_", text)  # so that the first subword of each word, and no other, begins with a space
         return np.append(np.array(self.encoder.plain.encode_ordinary(text), np.int64), self.end)
 
-    def chunks(self, texts: list[str | None]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Groups of texts as words, subwords before and after each place, and the text and word each belongs to."""
+    def chunks(self, texts: list[str | None]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]]:
+        """Groups of texts as words, the subwords before and after each place, and the text of each place."""
         words, parts, size = [], [], 0
         for at, text in enumerate(texts):
             words.append(words_of(text))
@@ -160,7 +170,7 @@ class Scorer:
                 after = np.concatenate(parts)
                 doc = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
                 before = np.concatenate([[self.end], after[:-1]])
-                yield words, before, after, doc, np.cumsum(self.starts[after]) - 1
+                yield words, before, after, doc
                 words, parts, size = [], [], 0
 
 
@@ -170,8 +180,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", tokenizer: str | No
     Takes ``doc_id``, ``text`` and ``held_out``; other columns are ignored.
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen
     in training), train_tokens, base_score (add-one word frequencies) and score
-    (the model), both as log10 probabilities. Null texts count as empty, and
-    repeated rows are scored each. Words are counted by 64-bit hashes.
+    (the model), both as log10 probabilities. Both give an unseen word the
+    weight of one more occurrence. Null texts count as empty, and repeated rows
+    are scored each. Words are counted by 64-bit hashes.
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
@@ -179,50 +190,45 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", tokenizer: str | No
     train = rows.where("not held_out").select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, encoder = _Keys(), Scorer(content.value, np.zeros(SubwordEncoder(content.value).size))
+        keys, scorer = _Keys(), Scorer(content.value)
         for batch in batches:
-            found, pieces = [], np.zeros(encoder.encoder.size, np.int64)
-            for words, _, after, _, _ in encoder.chunks(batch.column("text").to_pylist()):
-                found += [keys.of([w for part in words for w in part]), np.full(len(words), _END)]
-                pieces += np.bincount(after, minlength=len(pieces))
-            key, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
-            some = np.flatnonzero(pieces)
-            columns = np.concatenate([key, some]), np.concatenate([n, pieces[some]]), np.arange(len(key) + len(some)) >= len(key)
-            yield pa.record_batch([pa.array(c) for c in columns], names=["key", "n", "piece"])
+            for words, _, after, _ in scorer.chunks(batch.column("text").to_pylist()):
+                key, at, n = np.unique(_keys_of(words, keys), return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(c) for c in (key, n, after[scorer.starts[after]][at])], names=["key", "n", "first"])
 
     with RunTables(spark, "lm") as tables:
-        counts = train.mapInArrow(count, "key long, n long, piece boolean").groupBy("piece", "key").agg(F.sum("n").alias("n"))
-        counts = tables.write(counts)
-        pieces = np.zeros(SubwordEncoder(content.value).size, np.int64)
-        for key, n in counts.where("piece").select("key", "n").collect():  # a row per subword at most
-            pieces[key] = n
-        vocabulary = counts.where("not piece").select("key", "n")
-        total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = vocabulary.orderBy(F.desc("n"), "key").limit(_FREQUENT).toArrow().sort_by("key")
+        counts = train.mapInArrow(count, "key long, n long, first long").groupBy("key")
+        counts = tables.write(counts.agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+        weight = np.zeros(SubwordEncoder(content.value).size)
+        total = kinds = 0
+        by_first = counts.groupBy("first").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+        for first, n, k in by_first.collect():  # a row per subword at most
+            weight[first] = n + k
+            total, kinds = total + n, kinds + k
+        frequent = counts.orderBy(F.desc("n"), "key").limit(_FREQUENT).select("key", "n").toArrow().sort_by("key")
         known = frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
-        shared = spark.sparkContext.broadcast((pieces, *known))
+        shared = spark.sparkContext.broadcast((weight, *known))
         weights = spark.sparkContext.broadcast(_average(train, content, shared))
         unit = np.log10(total + kinds + 1)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces, key_of, n_of = shared.value
-            keys, scorer, model = _Keys(), Scorer(content.value, pieces), AttentionModel(len(pieces))
+            weight, key_of, n_of = shared.value
+            keys, scorer, model = _Keys(), Scorer(content.value, weight), AttentionModel(len(weight))
             model.w = weights.value
             for batch in batches:
                 out: list[tuple] = []
-                for words, before, after, doc, word in scorer.chunks(batch.column("text").to_pylist()):
-                    key = np.concatenate([np.append(keys.of(part), _END) for part in words])
+                for words, before, after, doc in scorer.chunks(batch.column("text").to_pylist()):
+                    key = _keys_of(words, keys)
                     at = np.minimum(np.searchsorted(key_of, key), max(len(key_of) - 1, 0))
                     seen = key_of[at] == key if len(key_of) else np.zeros(len(key), bool)
                     n = np.where(seen, n_of[at] if len(n_of) else 0, 0)
-                    group = scorer.group[after]
-                    subword = np.bincount(word, model.next_class(before, doc, group) + scorer.within[after], len(key))
-                    mixed = np.log10(_WORD_SHARE * (n + 1) / 10.0**unit + (1 - _WORD_SHARE) * 10.0 ** np.maximum(subword, -290))
+                    group, starts = scorer.group[after], scorer.starts[after]
+                    gain = (model.next_class(before, doc, group) - np.log10(scorer.share)[group])[starts]
                     ends = np.cumsum([len(part) + 1 for part in words])
                     for lo, hi in zip([0, *ends[:-1]], ends, strict=True):
                         rare = key[lo:hi][~seen[lo:hi]]
-                        base = np.log10(n[lo:hi][seen[lo:hi]] + 1.0).sum() - (hi - lo) * unit
-                        out.append((hi - lo, int(seen[lo:hi].sum()), float(base), float(mixed[lo:hi].sum()), rare))
+                        base = np.log10(n[lo:hi] + 1.0).sum() - (hi - lo) * unit
+                        out.append((hi - lo, int(seen[lo:hi].sum()), float(base), float(base + gain[lo:hi].sum()), rare))
                 if out:
                     kinds_ = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
                     columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds_, strict=True)]
@@ -232,23 +238,29 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", tokenizer: str | No
         schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
         scored = tables.write(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
         # Words outside the broadcast table get their counts by a join.
-        rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
+        rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key")
         rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+        more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
         return checkpointed(scored.join(rare, "row", "left").select(
-            "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "score",
+            "doc_id", "held_out", "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("base_score") + gain).alias("base_score"), (F.col("score") + gain).alias("score"),
         ))
 
 
+def _keys_of(words: list[list[bytes]], keys: _Keys) -> np.ndarray:
+    """Keys of the words of several texts, each text closed by the end token."""
+    return np.concatenate([np.append(keys.of(part), _END) for part in words])
+
+
 def _average(train: DataFrame, content, shared) -> dict[str, np.ndarray]:
     """Train one copy of the model per task and average the copies by the text they saw."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value[0]
-        scorer, model, seen = Scorer(content.value, pieces), AttentionModel(len(pieces)), 0
+        scorer, seen = Scorer(content.value, shared.value[0]), 0
+        model = AttentionModel(len(scorer.group), scorer.share)
         for batch in batches:
-            for _, before, after, doc, _ in scorer.chunks(batch.column("text").to_pylist()):
-                model.train(before, doc, scorer.group[after])
+            for _, before, after, doc in scorer.chunks(batch.column("text").to_pylist()):
+                model.train(before, doc, scorer.group[after], asked=scorer.starts[after])
                 seen += len(after)
         if seen:
             flat = [(name, i, part.tobytes()) for name, w in model.w.items() for i, part in enumerate(np.array_split(w.ravel(), 16))]
@@ -262,7 +274,7 @@ def _average(train: DataFrame, content, shared) -> dict[str, np.ndarray]:
 
     copies = train.mapInArrow(fit, "name string, part int, seen double, value binary")
     found = copies.groupBy("name", "part").applyInArrow(mean, "name string, part int, value binary").collect()  # one model
-    w = AttentionModel(len(shared.value[0])).w
+    w = AttentionModel(len(shared.value[0])).w  # kept only where there is nothing to learn from
     for name in {r.name for r in found}:
         parts = sorted((r.part, r.value) for r in found if r.name == name)
         w[name] = np.frombuffer(b"".join(v for _, v in parts), np.float32).reshape(w[name].shape)

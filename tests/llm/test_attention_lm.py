@@ -17,7 +17,7 @@ def _tokens(text):
 def test_scores(spark, documents, monkeypatch):
     monkeypatch.setattr(attention_lm, "_FREQUENT", 200)
     rows = [(r.doc_id, r.text, r.doc_id % 5 == 0, "x") for r in documents.collect()]
-    rows += [(None, None, True, "x"), (7001, "", False, None), (7002, "NEW word <|endoftext|> \x1c b", True, "x"), rows[1], rows[1]]
+    rows += [(None, None, True, "x"), (7001, "", False, None), (7002, "NEW word <|endoftext|> \x1c b\u00a0 \u3000c", True, "x"), rows[1], rows[1]]
     counts = Counter(t for _, text, held, _ in rows if not held for t in _tokens(text))
     total, kinds = sum(counts.values()), len(counts)
     got = {r.doc_id: r for r in attention_lm.score_texts(spark.createDataFrame(rows, COLUMNS)).collect()}
@@ -27,6 +27,8 @@ def test_scores(spark, documents, monkeypatch):
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held, len(tokens), total)
         assert r.n_known == sum(counts[t] > 0 for t in tokens) and abs(r.base_score - want) < 1e-6 * max(1, -want)
         assert r.score <= 0
+    held = [r for r in got.values() if r.held_out]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_training_improves_held_out_prediction():
