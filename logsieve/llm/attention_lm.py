@@ -23,11 +23,11 @@ from logsieve.llm.common import checkpointed
 from logsieve.llm.subwords import SubwordEncoder, read_tokenizer
 from logsieve.sources.fs import RunTables
 
-_SIZE, _CLASSES, _SPAN = 16, 256, 32
+_SIZE, _CLASSES, _SPAN = 16, 128, 16
 _FREQUENT = 500_000
 _CACHE_ENTRIES = 200_000
-_TRAIN_EVERY = 4  # of the blocks of each document
-_CHUNK = 1 << 15
+_TRAIN_EVERY = 8  # of the blocks of each document
+_CHUNK = 1 << 12
 _END = -1  # key of the end token among word keys
 _OTHER_SPACE = re.compile(r"[^\S ]")
 
@@ -77,23 +77,24 @@ class AttentionModel:
         mask[:, np.arange(_SPAN), np.arange(_SPAN) + _SPAN] = True
         return ask, see, valid, mask, np.clip(back, 0, 2 * _SPAN - 1)
 
-    def _forward(self, ids: np.ndarray, ask: np.ndarray, see: np.ndarray, mask: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _attend(self, ids: np.ndarray, ask: np.ndarray, see: np.ndarray, mask: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.w
         x, y = w["e"][ids[ask]], w["e"][ids[see]]
         q, k, v = x @ w["q"], y @ w["k"], y @ w["v"]
         weight = np.where(mask, q @ k.transpose(0, 2, 1) / np.float32(_SIZE**0.5) + w["r"][back], np.float32(-1e9))
         weight = np.exp(weight - weight.max(axis=2, keepdims=True))
         weight /= weight.sum(axis=2, keepdims=True)
-        h = weight @ v + x @ w["p"]
-        out = h @ w["o"] + w["b"]
-        out = np.exp(out - out.max(axis=2, keepdims=True))
-        return x, y, q, k, v, weight, h, out / out.sum(axis=2, keepdims=True)
+        return x, y, q, k, v, weight, weight @ v + x @ w["p"]
 
-    def next_class(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """log10 probability of the class that follows each position; every position is scored once."""
+    def next_class(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, asked: np.ndarray | None = None) -> np.ndarray:
+        """log10 probability of the class that follows each position ``asked`` (all if not given), each scored once."""
         ask, see, valid, mask, back = self.blocks(ids, doc)
-        out = self._forward(ids, ask, see, mask, back)[-1]
-        return np.log10(np.take_along_axis(out, target[ask][..., None], 2)[..., 0][valid] + 1e-12)
+        if asked is not None:
+            valid &= asked[ask]
+        out = self._attend(ids, ask, see, mask, back)[-1][valid] @ self.w["o"] + self.w["b"]
+        out -= out.max(axis=1, keepdims=True)
+        chosen = out[np.arange(len(out)), target[ask[valid]]]
+        return (chosen - np.log(np.exp(out, out=out).sum(axis=1))) / np.log(10)
 
     def train(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, every: int = _TRAIN_EVERY, speed: float = 0.2, asked: np.ndarray | None = None) -> None:
         """One adaptive gradient step per group of blocks, learning from the positions ``asked`` (all if not given)."""
@@ -106,8 +107,10 @@ class AttentionModel:
 
     def gradients(self, ids: np.ndarray, target: np.ndarray, ask: np.ndarray, see: np.ndarray, valid: np.ndarray, mask: np.ndarray, back: np.ndarray) -> dict[str, np.ndarray]:
         w = self.w
-        x, y, q, k, v, weight, h, out = self._forward(ids, ask, see, mask, back)
-        out = out.copy()
+        x, y, q, k, v, weight, h = self._attend(ids, ask, see, mask, back)
+        out = h @ w["o"] + w["b"]
+        out = np.exp(out - out.max(axis=2, keepdims=True))
+        out /= out.sum(axis=2, keepdims=True)
         np.put_along_axis(out, target[ask][..., None], np.take_along_axis(out, target[ask][..., None], 2) - 1, 2)
         out *= valid[..., None] / np.float32(max(valid.sum(), 1))
         dh = out @ w["o"].T
@@ -223,7 +226,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", tokenizer: str | No
                     seen = key_of[at] == key if len(key_of) else np.zeros(len(key), bool)
                     n = np.where(seen, n_of[at] if len(n_of) else 0, 0)
                     group, starts = scorer.group[after], scorer.starts[after]
-                    gain = (model.next_class(before, doc, group) - np.log10(scorer.share)[group])[starts]
+                    gain = model.next_class(before, doc, group, starts) - np.log10(scorer.share)[group[starts]]
                     ends = np.cumsum([len(part) + 1 for part in words])
                     for lo, hi in zip([0, *ends[:-1]], ends, strict=True):
                         rare = key[lo:hi][~seen[lo:hi]]
