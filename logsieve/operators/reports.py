@@ -268,7 +268,8 @@ def quantile_bucketer(keys: DataFrame, col: str, n_buckets: int | None = None):
         n_buckets = min(max(parts, 16), 1024)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     nonnull = keys.select(F.col(col).alias("k")).where(F.col("k").isNotNull())
-    cuts = sorted({int(v) for v in nonnull.approxQuantile("k", probs, 0.5 / n_buckets) if v is not None})
+    # Quantiles are doubles; the one nearest the largest 64-bit id lies just above it.
+    cuts = sorted({min(int(v), 2**63 - 1) for v in nonnull.approxQuantile("k", probs, 0.5 / n_buckets) if v is not None})
 
     def bucket(c: F.Column) -> F.Column:
         def node(lo: int, hi: int) -> F.Column:
@@ -294,24 +295,24 @@ def count_points_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "eve
 
     Exact and without a range join: boundaries and points are merged in key
     order inside quantile buckets; a running count plus the totals of earlier
-    buckets gives, for every boundary x, the number of points <= x.
+    buckets gives the number of points below each lo and up to each hi.
     """
     bucket = quantile_bucketer(points, key)
     pts = points.select(F.col(key).alias("x")).where(F.col("x").isNotNull())
     ranged = ranges.withColumn("_rid", F.monotonically_increasing_id())
     bounds = ranged.select("_rid", F.col("hi").alias("x"), F.lit(1).alias("sign")).unionByName(
-        ranged.select("_rid", (F.col("lo") - 1).alias("x"), F.lit(-1).alias("sign"))
+        ranged.select("_rid", F.col("lo").alias("x"), F.lit(-1).alias("sign"))
     )
-    p_rows = pts.select(bucket(F.col("x")).alias("b"), "x", F.lit(0).alias("is_bound"),
-                        F.lit(None).cast("long").alias("_rid"), F.lit(0).alias("sign"))
-    b_rows = bounds.select(bucket(F.col("x")).alias("b"), "x", F.lit(1).alias("is_bound"), "_rid", "sign")
+    # Points have sign 0, so at the same key they sort after a lo and before a hi.
+    p_rows = pts.select(bucket(F.col("x")).alias("b"), "x", F.lit(None).cast("long").alias("_rid"), F.lit(0).alias("sign"))
+    b_rows = bounds.select(bucket(F.col("x")).alias("b"), "x", "_rid", "sign")
     rows = p_rows.unionByName(b_rows)
+    is_point = (F.col("sign") == 0).cast("int")
     # Totals of every bucket that holds a point or a boundary, so a boundary in
     # a bucket without points still sees all points of earlier buckets.
-    prior = _prefix_before(rows.groupBy("b").agg(F.sum(1 - F.col("is_bound")).alias("n")), "n")
-    # Points sort before boundaries at the same key, so a boundary x sees every point <= x.
-    w = Window.partitionBy("b").orderBy("x", "is_bound").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.withColumn("run", F.sum(1 - F.col("is_bound")).over(w)).where("is_bound = 1")
+    prior = _prefix_before(rows.groupBy("b").agg(F.sum(is_point).alias("n")), "n")
+    w = Window.partitionBy("b").orderBy("x", "sign").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("run", F.sum(is_point).over(w)).where("sign != 0")
     counted = counted.join(prior, "b", "left").select(
         "_rid", (F.col("sign") * (F.coalesce("before", F.lit(0)) + F.col("run"))).alias("part")
     )
@@ -331,20 +332,20 @@ def points_covered(points: DataFrame, ranges: DataFrame, key: str = "event_id")
     keys = points.select(F.col(key).alias("x")).where(F.col("x").isNotNull()).distinct()
     bucket = quantile_bucketer(keys, "x")
     deltas = (
-        ranges.select(F.col("lo").alias("x"), F.lit(1).alias("d"))
-        .unionByName(ranges.select((F.col("hi") + 1).alias("x"), F.lit(-1).alias("d")))
-        .groupBy("x")
+        ranges.select(F.col("lo").alias("x"), F.lit(-1).alias("place"), F.lit(1).alias("d"))
+        .unionByName(ranges.select(F.col("hi").alias("x"), F.lit(1).alias("place"), F.lit(-1).alias("d")))
+        .groupBy("x", "place")
         .agg(F.sum("d").alias("d"))
     )
-    d_rows = deltas.select(bucket(F.col("x")).alias("b"), "x", F.lit(0).alias("is_key"), "d")
-    k_rows = keys.select(bucket(F.col("x")).alias("b"), "x", F.lit(1).alias("is_key"), F.lit(0).alias("d"))
+    # At the same key, ranges begin before the key (place 0) and end after it.
+    d_rows = deltas.select(bucket(F.col("x")).alias("b"), "x", "place", "d")
+    k_rows = keys.select(bucket(F.col("x")).alias("b"), "x", F.lit(0).alias("place"), F.lit(0).alias("d"))
     rows = k_rows.unionByName(d_rows)
     # Delta totals of every bucket that holds a key or a delta, so a key in a
     # bucket without deltas still sees all deltas of earlier buckets.
     prior = _prefix_before(rows.groupBy("b").agg(F.sum("d").alias("bd")), "bd")
-    # Deltas sort before keys at the same position.
-    w = Window.partitionBy("b").orderBy("x", "is_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = rows.withColumn("run", F.sum("d").over(w)).where("is_key = 1")
+    w = Window.partitionBy("b").orderBy("x", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = rows.withColumn("run", F.sum("d").over(w)).where("place = 0")
     covered = run.join(prior, "b", "left").where(F.coalesce("before", F.lit(0)) + F.col("run") > 0)
     return points.join(covered.select(F.col("x").alias(key)), key, "left_semi")
 

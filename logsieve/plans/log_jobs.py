@@ -181,9 +181,15 @@ def dead_letter_ranges(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.schema(ranges.schema).json(path)
 
 
-def high_water_mark(spark: SparkSession, folder: str, previous: int = -1) -> DataFrame:
-    """Mark after appending the new records: greatest of 0, previous and the largest new id."""
-    return reports.high_water_mark(new_events(spark, folder), previous)
+def high_water_mark(spark: SparkSession, folder: str, previous: int = -1, out_dir: str | None = None) -> DataFrame:
+    """Mark after appending the new records: greatest of 0, previous and the largest new id.
+
+    The mark is published as a metrics record at ``out_dir`` (a new folder of
+    the work root if not given) and read back from there.
+    """
+    mark = reports.high_water_mark(new_events(spark, folder), previous)
+    path = sinks.write_metrics(mark, out_dir or fs.new_run_dir(spark, "mark"))
+    return spark.read.schema(mark.schema).json(path)
 
 
 def reaudit_dead_letters(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logsieve.functions import extract, text
 from logsieve.functions import patterns as P
 from logsieve.operators import framing, sanitize as sz
-from logsieve.sources import tables
+from logsieve.sources import fs, sinks, tables
 
 KEY = ("source", "block", "seq", "event_id")
 
@@ -98,15 +98,23 @@ def sanitize_records(spark: SparkSession, folder: str) -> DataFrame:
     return audited.select(*KEY, "tracker", "timestamp", "payload_size", "status", "routing_reasons").distinct()
 
 
-def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    """First reject reason of each distinct record position, or null when valid."""
+def validate_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """First reject reason of each distinct record position, or null when valid.
+
+    Rejected positions are also published, without raw text, as a table of
+    their own at ``quarantine`` (a new folder of the work root if not given).
+    """
     rec = tables.read_table(spark, folder, "log_records")
-    return framing.validate_records(rec).select(*KEY, "reject_reason").distinct()
+    checked = framing.validate_records(rec).select(*KEY, "reject_reason").distinct()
+    sinks.write_rejects(checked.where("reject_reason is not null"), quarantine or fs.new_run_dir(spark, "rejects"))
+    return checked
 
 
-def _field_of_line(pre_fold: F.Column, folded: F.Column, pos: F.Column) -> F.Column:
-    """Text before the first ':' on the pre_fold line holding folded position ``pos``."""
-    line_idx = F.regexp_count(F.substring(folded, F.lit(1), pos - 1), F.lit("\n"))
+def _field_of_match(pattern: str) -> F.Column:
+    """Text before the first ':' on the pre_fold line where the first match of ``pattern`` in folded starts."""
+    pre_fold, folded = F.col("pre_fold"), F.col("folded")
+    # Text before the match, not its position: positions count UTF-16 units, but substrings count characters.
+    line_idx = F.regexp_count(F.split(folded, pattern, 2)[0], F.lit("\n"))
     line = F.get(F.split(pre_fold, "\n"), line_idx)
     field = F.when(line.contains(":"), F.substring_index(line, ":", 1))
     return F.regexp_replace(field, r"(?U)^\s+|\s+$", "")
@@ -115,8 +123,7 @@ def _field_of_line(pre_fold: F.Column, folded: F.Column, pos: F.Column) -> F.Col
 def suspect_date_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose date came from a line other than the timestamp line."""
     st = sz.with_date_fields(_staged(spark, folder))
-    pos = F.regexp_instr("folded", F.lit(P.DATE))
-    st = st.withColumn("field", _field_of_line(F.col("pre_fold"), F.col("folded"), pos)).where(pos > 0)
+    st = st.where(F.regexp_instr("folded", F.lit(P.DATE)) > 0).withColumn("field", _field_of_match(P.DATE))
     suspect = F.col("field").isNull() | (F.lower("field") != "timestamp")
     return st.where(suspect).select(*KEY, "field", "timestamp", "date_reason").distinct()
 
@@ -124,8 +131,7 @@ def suspect_date_matches(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_size_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose accepted size came from a line other than the SIZE line."""
     st = sz.with_size_fields(_staged(spark, folder)).where(F.col("payload_size").isNotNull())
-    pos = F.regexp_instr("folded", F.lit(P.SIZE))
-    st = st.withColumn("field", _field_of_line(F.col("pre_fold"), F.col("folded"), pos))
+    st = st.withColumn("field", _field_of_match(P.SIZE))
     suspect = F.col("field").isNull() | (F.col("field") != "SIZE")
     return st.where(suspect).select(*KEY, "field", "payload_size").distinct()
 

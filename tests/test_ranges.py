@@ -28,3 +28,13 @@ def test_ranges_against_brute_force(spark, seed):
     covered = sorted(r.event_id for r in reports.points_covered(pdf, narrow).collect())
     spans = [(r.lo, r.hi) for r in narrow.collect()]
     assert covered == sorted(p for p in points if p is not None and any(lo <= p <= hi for lo, hi in spans))
+
+
+def test_ranges_up_to_the_largest_id(spark):
+    top = 2**63 - 1
+    points = spark.createDataFrame([(p,) for p in (-(2**63), 0, top - 1, top, top)], "event_id bigint")
+    ranges = spark.createDataFrame([(0, top, top), (1, 0, top), (2, -(2**63), 0)], "rid int, lo bigint, hi bigint")
+    got = {r.rid: r.n_points for r in reports.count_points_in_ranges(points, ranges).collect()}
+    assert got == {0: 2, 1: 4, 2: 2}
+    covered = reports.points_covered(points, ranges.where("rid = 0")).collect()
+    assert [r.event_id for r in covered] == [top, top]
