@@ -67,9 +67,9 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     that can still belong to a record (before the group's first END, at most
     51 counted lines) are grouped per (source, block, g): ``g`` is the header's
     seq, -1 for the lines before the split's first header (the continuation
-    of a record opened earlier), and ``-2 - seq`` for each bad header line; a
-    bad header line inside an open record is also listed in that record's
-    piece (flag ``x``). Every split also writes one ``BLOCK_MARKER`` row with
+    of a record opened earlier), and ``-2 - seq`` for each bad header line. Of
+    the bad header lines inside an open record, its piece holds only the line
+    count at the first (``bad_k``), however many there are. Every split also writes one ``BLOCK_MARKER`` row with
     its first seq and line count, so splits without records still appear.
     The aggregation runs on the window's partitioning, so the whole phase is
     one scan and one shuffle of the lines.
@@ -117,12 +117,13 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
         )
     )
     rows = df.select(
-        "source", "block", F.explode(groups).alias("g"), k.alias("k"), "e", bad.cast("int").alias("x"),
+        "source", "block", F.explode(groups).alias("g"), k.alias("k"), "e", "bad_header",
         "text", "hl_digits", "blk_last", "blk_first", "blk_lines",
     )
     return rows.groupBy("source", "block", "g").agg(
         F.first("hl_digits").alias("digits"),
-        F.collect_list(F.struct("k", "e", "x", "text")).alias("lines"),
+        F.collect_list(F.when(~F.col("bad_header"), F.struct("k", "e", "text"))).alias("lines"),
+        F.min(F.when(F.col("bad_header"), F.col("k"))).alias("bad_k"),
         F.max("e").alias("has_end"),
         F.max("k").alias("max_k"),
         F.max("blk_last").alias("blk_last"),
@@ -176,17 +177,15 @@ def _carry(pieces: DataFrame) -> DataFrame:
 
 
 def _outcome(lines: F.Column, reject_bad_inside: bool) -> tuple[F.Column, F.Column]:
-    real = F.filter(lines, lambda x: x["x"] == 0)
-    has_end = F.exists(real, lambda x: x["e"] == 1)
-    max_k = F.array_max(F.transform(real, lambda x: x["k"]))
+    has_end = F.exists(lines, lambda x: x["e"] == 1)
+    max_k = F.array_max(F.transform(lines, lambda x: x["k"]))
     outcome = F.when(has_end, F.lit(RECORD))
     if reject_bad_inside:
-        has_bad = F.exists(lines, lambda x: x["x"] == 1)
-        outcome = F.when(has_end & has_bad, F.lit(P.REJECT_BAD_HEADER)).when(has_end, F.lit(RECORD))
+        outcome = F.when(has_end & F.col("bad_k").isNotNull(), F.lit(P.REJECT_BAD_HEADER)).when(has_end, F.lit(RECORD))
     outcome = outcome.when(max_k >= MAX_LINES, F.lit(P.REJECT_TOO_MANY_LINES)).otherwise(
         F.lit(P.REJECT_TRUNCATED)
     )
-    body = F.concat(F.array_join(F.transform(F.array_sort(real), lambda x: x["text"]), "\n"), F.lit("\n"))
+    body = F.concat(F.array_join(F.transform(F.array_sort(lines), lambda x: x["text"]), "\n"), F.lit("\n"))
     return outcome, F.when(outcome == RECORD, body)
 
 
@@ -216,42 +215,38 @@ def assemble(pieces: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
     settled = (F.col("g") < F.coalesce(F.col("blk_last"), F.col("g"))) | (F.col("has_end") == 1) | (
         F.col("max_k") >= MAX_LINES
     )
-    cols = ["source", "hdr_block", "hdr_seq", "digits", "lines"]
-    done = hdr.where(settled).select(
-        "source", F.col("block").alias("hdr_block"), F.col("g").alias("hdr_seq"), "digits", "lines"
-    )
-    still_open = hdr.where(~settled).select(
-        "source", F.col("block").alias("hdr_block"), F.col("g").alias("hdr_seq"), "digits", "lines"
-    )
+    cols = ["source", F.col("block").alias("hdr_block"), F.col("g").alias("hdr_seq"), "digits", "bad_k", "lines"]
+    done, still_open = hdr.where(settled).select(*cols), hdr.where(~settled).select(*cols)
+    bad_k = F.col("bad_k") + F.col("c_nx")
     carry = _carry(pieces).where(
         F.col("c_hdr").isNotNull() & (F.col("c_e") == 0) & (F.col("c_nx") < MAX_LINES)
     )
     attached = (
         pieces.where(F.col("g") == -1)
-        .select("source", "block", "lines")
+        .select("source", "block", "bad_k", "lines")
         .join(carry, ["source", "block"])
         .select(
             "source",
             F.col("c_hdr.b").alias("hdr_block"),
             F.col("c_hdr.s").alias("hdr_seq"),
             F.col("c_hdr.d").alias("digits"),
+            F.when(bad_k < MAX_LINES, bad_k).alias("bad_k"),
             F.filter(
                 F.transform(
                     "lines",
-                    lambda x: F.struct(
-                        (x["k"] + F.col("c_nx")).alias("k"), x["e"].alias("e"), x["x"].alias("x"),
-                        x["text"].alias("text"),
-                    ),
+                    lambda x: F.struct((x["k"] + F.col("c_nx")).alias("k"), x["e"].alias("e"), x["text"].alias("text")),
                 ),
-                lambda x: x["k"] <= MAX_LINES - x["x"],
+                lambda x: x["k"] <= MAX_LINES,
             ).alias("lines"),
         )
     )
     crossing = (
         still_open.unionByName(attached)
         .groupBy("source", "hdr_block", "hdr_seq")
-        .agg(F.first("digits", ignorenulls=True).alias("digits"), F.flatten(F.collect_list("lines")).alias("lines"))
-        .select(*cols)
+        .agg(
+            F.first("digits", ignorenulls=True).alias("digits"), F.min("bad_k").alias("bad_k"),
+            F.flatten(F.collect_list("lines")).alias("lines"),
+        )
     )
     bad = pieces.where((F.col("g") <= -2) & (F.col("g") > BLOCK_MARKER)).select(
         "source",

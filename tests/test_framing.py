@@ -139,6 +139,19 @@ def test_bad_line_inside_record_rejects_it_when_asked(spark):
     assert [r[3] for r in recs] == [] and sorted(r[4] for r in rej).count("bad_header") == 4
 
 
+def test_many_bad_headers_in_one_record_stay_out_of_its_row(spark):
+    bad = spark.range(200_000).selectExpr(
+        "'f' AS source", "(id + 1) DIV 5000 AS block", "(id + 1) % 5000 AS seq", "'--- START EVENT x ---' AS line"
+    )
+    ends = lines_df(spark, [("f", 0, 0, "--- START EVENT 1 ---"), ("f", 41, 0, "a"), ("f", 41, 1, "--- END EVENT 1 ---")])
+    pieces = framing.frame_pieces(bad.unionByName(ends))
+    assert pieces.selectExpr("max(size(lines))").first()[0] <= framing.MAX_LINES
+    for reject, outcome, body in ((False, "record", "--- START EVENT 1 ---\na\n--- END EVENT 1 ---\n"), (True, "bad_header", None)):
+        out = framing.assemble(pieces, reject)
+        assert [(r.outcome, r.raw_text) for r in out.where("event_id = 1").collect()] == [(outcome, body)]
+        assert out.count() == 200_001
+
+
 def test_result_does_not_depend_on_splits(spark, data_root):
     rows = _table_rows(spark, os.path.join(data_root, "sf0.001"))
     rows.sort(key=lambda r: (r[0], r[1], r[2]))
