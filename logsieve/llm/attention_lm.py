@@ -23,10 +23,9 @@ from logsieve.llm.common import checkpointed
 from logsieve.llm.subwords import SubwordEncoder, read_tokenizer
 from logsieve.sources.fs import RunTables
 
-_SIZE, _CLASSES, _SPAN = 16, 128, 16
+_SIZE, _CLASSES, _SPAN = 16, 256, 32
 _FREQUENT = 500_000
 _CACHE_ENTRIES = 200_000
-_TRAIN_EVERY = 8  # of the blocks of each document
 _CHUNK = 1 << 12
 _END = -1  # key of the end token among word keys
 _OTHER_SPACE = re.compile(r"[^\S ]")
@@ -96,7 +95,7 @@ class AttentionModel:
         chosen = out[np.arange(len(out)), target[ask[valid]]]
         return (chosen - np.log(np.exp(out, out=out).sum(axis=1))) / np.log(10)
 
-    def train(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, every: int = _TRAIN_EVERY, speed: float = 0.2, asked: np.ndarray | None = None) -> None:
+    def train(self, ids: np.ndarray, doc: np.ndarray, target: np.ndarray, every: int = 1, speed: float = 0.2, asked: np.ndarray | None = None) -> None:
         """One adaptive gradient step per group of blocks, learning from the positions ``asked`` (all if not given)."""
         ask, see, valid, mask, back = self.blocks(ids, doc, every)
         if asked is not None:
@@ -108,12 +107,14 @@ class AttentionModel:
     def gradients(self, ids: np.ndarray, target: np.ndarray, ask: np.ndarray, see: np.ndarray, valid: np.ndarray, mask: np.ndarray, back: np.ndarray) -> dict[str, np.ndarray]:
         w = self.w
         x, y, q, k, v, weight, h = self._attend(ids, ask, see, mask, back)
-        out = h @ w["o"] + w["b"]
-        out = np.exp(out - out.max(axis=2, keepdims=True))
-        out /= out.sum(axis=2, keepdims=True)
-        np.put_along_axis(out, target[ask][..., None], np.take_along_axis(out, target[ask][..., None], 2) - 1, 2)
-        out *= valid[..., None] / np.float32(max(valid.sum(), 1))
-        dh = out @ w["o"].T
+        learned = h[valid]
+        out = learned @ w["o"] + w["b"]
+        out = np.exp(out - out.max(axis=1, keepdims=True))
+        out /= out.sum(axis=1, keepdims=True)
+        out[np.arange(len(out)), target[ask[valid]]] -= 1
+        out /= np.float32(max(len(out), 1))
+        dh = np.zeros_like(h)
+        dh[valid] = out @ w["o"].T
         da = dh @ v.transpose(0, 2, 1)
         ds = weight * (da - (weight * da).sum(axis=2, keepdims=True))
         dq, dk = ds @ k / np.float32(_SIZE**0.5), ds.transpose(0, 2, 1) @ q / np.float32(_SIZE**0.5)
@@ -122,7 +123,7 @@ class AttentionModel:
         def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return np.tensordot(a, b, ([0, 1], [0, 1]))
 
-        g = {"o": outer(h, out), "b": out.sum(axis=(0, 1)), "q": outer(x, dq), "p": outer(x, dh), "k": outer(y, dk), "v": outer(y, dv)}
+        g = {"o": learned.T @ out, "b": out.sum(axis=0), "q": outer(x, dq), "p": outer(x, dh), "k": outer(y, dk), "v": outer(y, dv)}
         g["r"] = np.bincount(back.ravel(), ds.sum(axis=0).ravel(), 2 * _SPAN).astype(np.float32)
         g["e"] = np.zeros_like(w["e"])
         np.add.at(g["e"], ids[ask], dq @ w["q"].T + dh @ w["p"].T)

@@ -42,6 +42,14 @@ def test_training_improves_held_out_prediction():
     assert model.next_class(before[6000:], doc[6000:-1], after[6000:]).mean() > math.log10(0.35)
 
 
+def test_training_reads_every_subword():
+    model = attention_lm.AttentionModel(300)
+    ids, doc = np.arange(300), np.arange(300) // 20
+    before = model.w["e"].copy()
+    model.train(ids, doc, ids % 7)
+    assert (model.w["e"] != before).any(axis=1).all()
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     model = attention_lm.AttentionModel(9)
