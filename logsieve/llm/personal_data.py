@@ -1,9 +1,9 @@
 """Find personal data in texts: fixed forms, and identifiers that stand in the same contexts.
 
 E-mail and IP addresses, card and phone numbers have forms of their own. They
-are the seeds from which other identifiers are found: the words before a seed
-make a pattern, patterns and the values they introduce support each other over
-a few rounds, and values that only trusted patterns introduce are added.
+are the seeds from which other identifiers are found: what stands before known
+values makes patterns, patterns that introduce mostly known values add the
+others they introduce, and these make new patterns, until no value is added.
 Everything is a DataFrame expression.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import checkpointed
+from logsieve.llm.common import checkpointed, keep_by_key
 
 #: Each kind in the order of its spans, with a pattern that never looks back over what it has read.
 PATTERNS = {
@@ -24,9 +24,9 @@ PATTERNS = {
 OTHER = "id"
 _VALUE = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{6,}+"
 _CUE_LETTERS = 48
-_ROUNDS = 3
-_TRUST = 0.8
-_SEEDS = 5  # different seeds that a pattern needs
+_TRUST = 0.8  # share of known values among the different ones that a pattern introduces
+#: Contexts before a value: two words, one word, and the marks that set a value apart.
+_CUES = (r"((?:[^\s=:\"']++[\s=:\"']++)?[^\s=:\"']++[\s=:\"']*+)$", r"([^\s=:\"']++[\s=:\"']*+)$", r"([=:\"'][\s=:\"']*+)$")
 
 
 def _digits(value: Column) -> Column:
@@ -84,7 +84,7 @@ def _span(m: Column, rank: int, kind: str) -> Column:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Every value with a digit in it, and every seed, with the words before it."""
+    """Every value with a digit in it, and every seed, with its contexts."""
 
     def apart(m: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
@@ -94,27 +94,30 @@ def _mentions(texts: DataFrame) -> DataFrame:
     rows = texts.select("row_key", "text", F.explode(both).alias("m"))
     from_ = F.greatest(F.col("m.start") - _CUE_LETTERS, F.lit(0))
     before = F.substr("text", from_ + 1, F.col("m.start") - from_)
-    cue = F.lower(F.regexp_extract(before, r"((?:[^\s=:\"']++[\s=:\"']++)?[^\s=:\"']++[\s=:\"']*+)$", 1))
-    return rows.select("row_key", "m.start", "m.end", "m.value", (F.col("m.kind") != OTHER).alias("seed"), F.trim(cue).alias("cue"))
+    cues = F.array_distinct(F.array(*(F.trim(F.lower(F.regexp_extract(before, cue, 1))) for cue in _CUES)))
+    return rows.select("row_key", "m.start", "m.end", "m.value", (F.col("m.kind") != OTHER).alias("seed"), cues.alias("cues"))
 
 
 def discovered(mentions: DataFrame) -> DataFrame:
     """Values outside the fixed forms that trusted patterns introduce.
 
-    A pattern is worth the mean worth of the different values that follow it; a
-    value is worth the mean of its patterns, and a seed is worth 1. Copies of a
-    text count once.
+    Each round judges all patterns anew by the share of known values among the
+    different ones that they introduce. Seeds are known from the start, and
+    what a trusted pattern introduces is known from the next round on. Copies
+    of a text count once.
     """
-    graph = checkpointed(mentions.where("cue <> ''").groupBy("cue", "value").agg(F.max("seed").alias("seed")))
-    strong = graph.groupBy("cue").agg(F.count_if("seed").alias("seeds"), F.count("*").alias("n"))
-    strong = checkpointed(strong.where(f"seeds >= {_SEEDS} and n > seeds").select("cue"))
-    graph = graph.join(strong, "cue")
-    worth = graph.select("value", F.col("seed").cast("double").alias("worth")).groupBy("value").agg(F.max("worth").alias("worth"))
-    for _ in range(_ROUNDS):
-        patterns = graph.join(worth, "value").groupBy("cue").agg(F.avg("worth").alias("trust"))
-        worth = graph.join(patterns, "cue").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("worth"))
-        worth = checkpointed(worth)
-    return checkpointed(worth.join(graph.where("not seed").select("value").distinct(), "value").where(F.col("worth") >= _TRUST).select("value"))
+    graph = mentions.select(F.explode("cues").alias("cue"), "value", "seed").where("cue <> ''")
+    graph = checkpointed(graph.groupBy("cue", "value").agg(F.max("seed").alias("known")))
+    found = graph.select("value").limit(0)
+    while True:
+        trusted = graph.groupBy("cue").agg(F.count_if("known").alias("known"), F.count("*").alias("n"))
+        trusted = checkpointed(trusted.where(f"known < n and known >= {_TRUST} * n").select("cue"))
+        new = checkpointed(keep_by_key(graph.where("not known"), trusted).select("value").distinct())
+        if new.isEmpty():
+            return found
+        found = checkpointed(found.union(new))
+        graph = graph.join(new.withColumn("new", F.lit(True)), "value", "left")
+        graph = checkpointed(graph.select("cue", "value", (F.col("known") | F.col("new").isNotNull()).alias("known")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -53,3 +53,20 @@ def test_contexts_reveal_identifiers(spark):
     rows += [(100, "the member id: ZX-99812-B is new", None), (101, "the street number 99812-B is old", None), (100, "the member id: ZX-99812-B is new", None)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).where("doc_id >= 100").collect()
     assert sorted((r.doc_id, [(s.kind, s.value) for s in r.spans]) for r in found) == [(100, [("id", "ZX-99812-B")])] * 2 + [(101, [])]
+
+
+def test_found_identifiers_reveal_others(spark):
+    # Invented addresses, member numbers and tokens.
+    rows = [(i, f"Write to the member id: m{i}.x@mail.example.com today", "x") for i in range(40)]
+    rows += [(100 + i, f"the member id: ZX-9981{i} is new", "x") for i in range(8)]
+    rows += [(200 + i, f'set token = "ZX-9981{i}" here', "x") for i in range(8)]
+    rows += [(300, 'set token = "QQ77-1234" here', "x"), (301, "the street number 99812-B is old", "x")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).where("doc_id >= 300").collect()
+    assert {r.doc_id: [s.value for s in r.spans] for r in found} == {300: ["QQ77-1234"], 301: []}
+
+
+def test_few_seeds_are_enough_for_a_context(spark):
+    # Invented addresses and a member number.
+    rows = [(i, f"the member id: m{i}.x@mail.example.com", "x") for i in range(4)] + [(9, "the member id: ZX-99812", "x")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).where("doc_id = 9").collect()
+    assert [s.value for r in found for s in r.spans] == ["ZX-99812"]
