@@ -1,9 +1,10 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
 The pages of a host come from a few templates. Aligning them one after another
-gives a regular expression without alternatives: fixed tags, text slots, groups
-that may be missing and groups that repeat. The wrapper shows which element of
-the template holds the page's own text, and every page is cut there.
+gives a regular expression without alternatives: fixed tags, fixed texts and text
+slots, groups that may be missing and groups that repeat. The wrapper shows which
+element of the template holds the page's own text. Every page is cut there, and
+elements whose text is the same on all pages of the host are left out.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ _ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 _MAIN_TAGS = ("article", "main")
+_MOST = 0.7  # of the text: what an element needs to count as the one that holds it
 _DEEPEST = 150  # elements nested deeper stay side by side
 
 
@@ -53,6 +56,7 @@ class Element:
     optional: bool = False
     repeated: bool = False
     length: int = 0  # characters of text below it that vary or not, over all pages merged
+    fixed: frozenset[int] = frozenset()  # of a whole page: keys of the elements whose text is the same on all pages merged
 
     @property
     def key(self) -> str:
@@ -60,7 +64,11 @@ class Element:
 
     @property
     def aside(self) -> bool:
-        return self.tag in _ASIDE_TAGS or bool(self.name and _ASIDE_NAMES.search(self.name))
+        return self.tag in _ASIDE_TAGS or self.named_aside
+
+    @property
+    def named_aside(self) -> bool:
+        return self.tag not in _ASIDE_TAGS and bool(self.name and _ASIDE_NAMES.search(self.name))
 
     @property
     def children(self) -> list[Element]:
@@ -123,7 +131,7 @@ def _folded(parts: list[Element]) -> list[Element]:
 
 def align(a: Element, b: Element) -> Element:
     """Align two wrappers of one element; what only one of them has becomes optional."""
-    out = Element(a.tag, a.name, [], a.optional or b.optional, a.repeated or b.repeated, a.length + b.length)
+    out = Element(a.tag, a.name, [], a.optional or b.optional, a.repeated or b.repeated, a.length + b.length, a.fixed & b.fixed)
     left, right = a.children, b.children
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left) - 1, -1, -1):
@@ -147,7 +155,32 @@ def align(a: Element, b: Element) -> Element:
     return out
 
 
-def main_element(wrapper: Element) -> str:
+def holders(wrapper: Element) -> frozenset[str]:
+    """Keys of elements that hold the article, although their names are those of asides."""
+    found: set[str] = set()
+    total: dict[int, int] = {}
+
+    def measure(e: Element) -> int:
+        total[id(e)] = 0 if e.tag in _ASIDE_TAGS else e.length + sum(map(measure, e.children))
+        return total[id(e)]
+
+    def search(e: Element, tags: tuple[str, ...]) -> bool:
+        """Look for elements around these tags, or without tags for those with most of the text."""
+        if e.tag in _ASIDE_TAGS:
+            return False
+        inside = any([search(c, tags) for c in e.children])
+        holds = inside or (e.tag in tags if tags else total[id(e)] > _MOST * total[id(wrapper)])
+        if holds and e.named_aside:
+            found.add(e.key)
+        return holds
+
+    measure(wrapper)
+    if not search(wrapper, _MAIN_TAGS):
+        search(wrapper, ())
+    return frozenset(found)
+
+
+def main_element(wrapper: Element, held: frozenset[str] = frozenset()) -> str:
     """Key of the element that holds the pages' own text.
 
     A template's article or main element if it has one, else the deepest
@@ -156,11 +189,11 @@ def main_element(wrapper: Element) -> str:
     total: dict[int, int] = {}
 
     def measure(e: Element) -> int:
-        total[id(e)] = 0 if e.aside else e.length + sum(map(measure, e.children))
+        total[id(e)] = 0 if e.aside and e.key not in held else e.length + sum(map(measure, e.children))
         return total[id(e)]
 
     def named(e: Element) -> Iterator[Element]:
-        if not e.aside:
+        if not e.aside or e.key in held:
             if e.tag in _MAIN_TAGS:
                 yield e
             for child in e.children:
@@ -172,49 +205,74 @@ def main_element(wrapper: Element) -> str:
     here = wrapper
     while True:
         inner = max((c for c in here.children if not c.repeated), key=lambda c: total[id(c)], default=None)
-        if inner is None or inner.tag in ("p", "table", "ul", "ol") or total[id(inner)] <= 0.7 * total[id(here)]:
+        if inner is None or inner.tag in ("p", "table", "ul", "ol") or total[id(inner)] <= _MOST * total[id(here)]:
             return here.key
         here = inner
 
 
 def pack(e: Element) -> list:
-    return [e.tag, e.name, e.optional, e.repeated, e.length, [pack(c) for c in e.children]]
+    return [e.tag, e.name, e.optional, e.repeated, e.length, [pack(c) for c in e.children], sorted(e.fixed)]
 
 
 def unpack(v: list) -> Element:
-    return Element(v[0], v[1], [unpack(c) for c in v[5]], *v[2:5])
+    return Element(v[0], v[1], [unpack(c) for c in v[5]], *v[2:5], frozenset(v[6]))
+
+
+def element_texts(lines: list[tuple[str, str]]) -> dict[str, int]:
+    """A key for the text of all elements of one kind, by element."""
+    texts: dict[str, list[str]] = {}
+    for element, line in lines:
+        texts.setdefault(element, [element]).append(line)
+    return {element: xxhash.xxh64_intdigest("\n".join(parts)) >> 1 for element, parts in texts.items()}
+
+
+def text_lines(page: Element, key: str | None = None, held: frozenset[str] | None = None) -> list[tuple[str, str]]:
+    """(element, line) for each block of the elements with this key; of the whole page where it has none.
 
+    Asides are left out, except those ``held``; without ``held`` all text counts.
+    """
+    blocks: list[tuple[str, list[str]]] = [("", [])]
 
-def main_text(page: Element, key: str) -> str:
-    """Text of the elements with this key, a line per block; of the whole page where it has none."""
-    blocks: list[list[str]] = [[]]
+    def aside(e: Element) -> bool:
+        return held is not None and e.aside and e.key not in held
 
-    def read(e: Element) -> None:
-        if e.aside:
+    def read(e: Element, around: str = "") -> None:
+        if aside(e):
             return
         if e.tag == "br":
-            blocks[-1].append(" ")
+            blocks[-1][1].append(" ")
         block = e.tag not in _INLINE
         if block:
-            blocks.append([])
+            blocks.append((e.key, []))
         for part in e.parts:
             if isinstance(part, str):
-                blocks[-1].append(part)
+                blocks[-1][1].append(part)
             else:
-                read(part)
+                read(part, e.key if block else around)
         if block:
-            blocks.append([])
+            blocks.append((around, []))
 
     def find(e: Element) -> bool:
         if e.key == key:
             read(e)
             return True
-        return not e.aside and any([find(c) for c in e.children])
+        return not aside(e) and any([find(c) for c in e.children])
 
-    if not find(page):
+    if key is None or not find(page):
         read(page)
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+    lines = ((element, " ".join(html.unescape("".join(b)).split())) for element, b in blocks)
+    return [(element, line) for element, line in lines if line]
+
+
+def main_text(page: Element, key: str, held: frozenset[str] = frozenset(), fixed: frozenset[int] = frozenset()) -> str:
+    """The page's own text: the lines of its main element outside elements with a fixed text.
+
+    Where most of the text is fixed, the pages are copies of one article, and all lines stay.
+    """
+    found = text_lines(page, key, held)
+    same = {element for element, text in element_texts(found).items() if text in fixed}
+    lines, own = [line for _, line in found], [line for element, line in found if element not in same]
+    return "\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, lines)) else lines)
 
 
 def _host() -> Column:
@@ -222,7 +280,7 @@ def _host() -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, main): which element holds the main text of each host's pages.
+    """(host, main, held, fixed): the element with the main text of each host's pages, and what to keep and drop in it.
 
     Every page takes part. Each task folds the pages of a host that it reads
     into one wrapper, so few rows per host travel, however many pages it has.
@@ -231,7 +289,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             known: dict[str, Element] = {}
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                one = skeleton(parse(page.as_py() or ""))
+                parsed = parse(page.as_py() or "")
+                one = skeleton(parsed)
+                one.fixed = frozenset(element_texts(text_lines(parsed)).values())
                 known[host] = align(known[host], one) if host in known else one
             yield pa.record_batch([pa.array(list(known)), pa.array([json.dumps(pack(e)) for e in known.values()])], names=["host", "wrapper"])
 
@@ -241,11 +301,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for text in group.column("wrapper"):
                 one = unpack(json.loads(text.as_py()))
                 whole = one if whole is None else align(whole, one)
-            yield pa.record_batch([group.column("host")[:1].combine_chunks(), pa.array([main_element(whole)])], names=["host", "main"])
+            held = holders(whole)
+            columns = [pa.array([main_element(whole, held)]), pa.array([sorted(held)], pa.list_(pa.string())), pa.array([sorted(whole.fixed)], pa.list_(pa.int64()))]
+            yield pa.record_batch([group.column("host")[:1].combine_chunks(), *columns], names=["host", "main", "held", "fixed"])
 
     parts = pages.select(_host().alias("host"), "html").mapInArrow(fold, "host string, wrapper string")
     parts = parts.repartition("host").sortWithinPartitions("host")
-    return parts.mapInArrow(choose, "host string, main string")
+    return parts.mapInArrow(choose, "host string, main string, held array<string>, fixed array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -259,9 +321,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column("html"), batch.column("main").to_pylist(), strict=True)
-            texts = [main_text(parse(page.as_py() or ""), main) for page, main in rows]
+            rows = zip(batch.column("html"), *(batch.column(c).to_pylist() for c in ("main", "held", "fixed")), strict=True)
+            texts = [main_text(parse(page.as_py() or ""), main, frozenset(held), frozenset(fixed)) for page, main, held, fixed in rows]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     joined = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left")
-    return joined.select(F.col("page_id").cast("long"), "url", "html", "main").mapInArrow(cut, "page_id long, url string, text string")
+    return joined.select(F.col("page_id").cast("long"), "url", "html", "main", "held", "fixed").mapInArrow(cut, "page_id long, url string, text string")

@@ -39,6 +39,23 @@ def test_alignment_marks_optional_and_repeated_groups():
     assert [(e.tag, e.optional, e.repeated) for e in parts] == [("h1", False, False), ("ul", True, False), ("p", False, True)]
 
 
+def test_lines_of_the_template_are_left_out(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story {0} of many words<p>Own part {0}<div class=legal>All rights kept</div></article></body>"
+    rows = [(i, "http://a.example/x", page.format(i), "x") for i in range(5)]
+    rows += [(10 + i, "http://copies.example/x", page.format(1), "x") for i in range(2)]
+    got = _got(spark.createDataFrame(rows, COLUMNS))
+    assert got[3] == "Title 3\nStory 3 of many words\nOwn part 3"
+    assert got[10] == got[11] == "Title 1\nStory 1 of many words\nOwn part 1\nAll rights kept"
+
+
+def test_names_do_not_drop_the_article(spark):
+    marked = "<body class='has-sidebar'><article><p>Story {0}</article><div class=sidebar>Links {0}</div></body>"
+    plain = "<body class='has-sidebar'><div class='page no-comments'><p>A longer story {0} without a tag of its own</div><div class=sidebar>Links {0}</div></body>"
+    rows = [(i, "http://a.example", marked.format(i), "x") for i in range(3)] + [(10 + i, "http://b.example", plain.format(i), "x") for i in range(3)]
+    got = _got(spark.createDataFrame(rows, COLUMNS))
+    assert got[1] == "Story 1" and got[11] == "A longer story 1 without a tag of its own"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + "x" + "</div>" * 5000
     rows = [(1, None, None, "x"), (2, None, "", "x"), (3, "no host", "plain < text &lt;b&gt;", "x"), (None, "http://b.example", "<p>a<script>if (a<b) {}</script> <!-- c --> b", None), (5, "http://c.example", deep, "")]
