@@ -17,6 +17,7 @@ SIMILARITY = 0.8
 _CACHE_ENTRIES = 400_000
 _EDGE_FANOUT = 16
 _BROADCAST_KEYS = 1_000_000
+_LARGE_GROUPS = 250_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -159,3 +160,18 @@ def keep_by_key(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     """
     few = keys.limit(_BROADCAST_KEYS + 1).count() <= _BROADCAST_KEYS
     return df.join(F.broadcast(keys) if few else keys, keys.columns[0], how)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, n_rows: int, size: str = "group_size") -> DataFrame:
+    """Add to each row the columns of its group, whatever share of the rows one group holds.
+
+    ``groups`` has one row per non-null ``key`` and its number of rows in
+    ``size``. Groups with more than a 250,000th of all ``n_rows`` are
+    broadcast; there are at most 250,000 of them. The others are joined by a
+    shuffle, in which no group can overload a task.
+    """
+    bound = max(100, n_rows // _LARGE_GROUPS)
+    groups = checkpointed(groups)
+    large = groups.where(F.col(size) > bound)
+    rest = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(rest.join(groups.where(F.col(size) <= bound), key))

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from logsieve.llm import (
     attention_lm,
     benchmark_leaks,
+    exact_copies,
     languages,
     line_copies,
     near_copies,
     packing,
     personal_data,
     repeats,
+    subwords,
+    token_alignment,
+    vector_codes,
     vector_links,
     wrappers,
 )
@@ -87,3 +91,26 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return attention_lm.score_texts(_table(spark, folder, "documents").withColumn("held_out", held_out))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and which of them stays."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, with what the coding loses and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    digest = F.lit(None if books is None else vector_codes.books_digest(books)).cast("string")
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their pairs are."""
+    pieces = subwords.read_piece_model()
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), subwords.read_tokenizer(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = found.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs")
+    return token_alignment.link_counts(found, token_alignment.vocabulary_size(pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

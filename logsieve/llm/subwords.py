@@ -25,6 +25,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+def read_piece_model(path: str | None = None) -> bytes:
+    """A sentence-piece model's content (0.5 MB); by default the one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
