@@ -44,17 +44,15 @@ def route_queues(ledger: DataFrame) -> DataFrame:
     return ledger.select("event_id", "status", extract.queue_for_status("status").alias("queue"))
 
 
+def id_only() -> F.Column:
+    """Whether a ledger row has nothing but its id, as an old layout left it."""
+    return F.coalesce("tracker", "timestamp", "payload_size", "status").isNull() & F.col("routing_reasons").isNull()
+
+
 def ledger_anomalies(ledger: DataFrame) -> DataFrame:
     """Id-only rows, unknown statuses and reasons that contradict the status."""
     st = F.col("status")
     reasons = F.coalesce(F.col("routing_reasons"), F.array().cast("array<string>"))
-    id_only = (
-        F.col("tracker").isNull()
-        & F.col("timestamp").isNull()
-        & F.col("payload_size").isNull()
-        & st.isNull()
-        & F.col("routing_reasons").isNull()
-    )
     unknown = ~F.coalesce(st.isin(*P.STATUSES), F.lit(False))
     mismatch = (
         ((st == P.SANITIZED) & (F.size(reasons) > 0))
@@ -62,7 +60,7 @@ def ledger_anomalies(ledger: DataFrame) -> DataFrame:
         | ((st == P.REVIEW) & (F.size(reasons) == 0))
     )
     anomaly = (
-        F.when(id_only, F.lit("id_only"))
+        F.when(id_only(), F.lit("id_only"))
         .when(unknown, F.lit("unknown_status"))
         .when(mismatch, F.lit("reasons_mismatch"))
     )

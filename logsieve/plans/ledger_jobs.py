@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators import reports
+from logsieve.operators import framing, gaps, rebuild, reports
 from logsieve.plans import log_jobs
 from logsieve.sources import fs, ledger as ledger_io, queues, schemas, tables
 
@@ -72,23 +72,56 @@ def export_queues(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def compact_ledger(
-    spark: SparkSession, folder: str, out_dir: str | None = None, rows_per_file: int = 2_000_000
+    spark: SparkSession, folder: str, ledger_dir: str | None = None, rows_per_file: int = 2_000_000
 ) -> DataFrame:
-    """Rewrite the folder's ledger into range-partitioned, id-sorted files.
+    """Replace the files of the folder's ledger by few, each a range of ids sorted by id.
 
-    Result: the rows of the published compacted copy, the same rows (copies
-    included) as the stored ledger, plus ``file`` naming the file each row
-    now lives in, so a reader can see how the ids were laid out.
+    The new files are put in force in ``ledger_dir`` (by default a new ledger
+    of this run), which from then on holds all rows by itself. Result: the
+    rows as its readers find them, the same as before (copies included), plus
+    ``file`` naming the file each row now lives in.
     """
-    out_dir = out_dir or fs.new_run_dir(spark, "compact")
-    path = ledger_io.compact(
-        spark, out_dir, base=[tables.table_path(folder, "audit_ledger")], rows_per_file=rows_per_file
-    )
-    return spark.read.schema(schemas.AUDIT).parquet(path).withColumn(
+    ledger_dir = ledger_dir or fs.new_run_dir(spark, "compact")
+    base = [tables.table_path(folder, "audit_ledger")]
+    ledger_io.compact(spark, ledger_dir, base, rows_per_file)
+    return ledger_io.load_ledger(spark, ledger_dir, base).withColumn(
         "file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
     )
 
 
+def ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of ids that the ledger lacks, and whether their records are at hand, lost or dead-lettered."""
+    with fs.RunTables(spark, "gaps") as run:
+        outcomes = framing.frame_outcomes(tables.read_table(spark, folder, "log_lines"), f"{run.folder}/pieces")
+        records = tables.read_table(spark, folder, "log_records").where("raw_text is not null")
+        seen = outcomes.select("event_id", (F.col("outcome") == framing.RECORD).alias("available")).union(
+            records.select("event_id", F.lit(True))
+        )
+        dead_letters = tables.read_table(spark, folder, "dead_letters")
+        return fs.checkpointed(gaps.ledger_gaps(_ledger(spark, folder), run.write(seen.distinct()), dead_letters))
+
+
+def rebuild_ledger(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
+    """Audit every stored event again whose raw record is still kept, and put the result in force.
+
+    The ledger in ``ledger_dir`` (by default a new one of this run) and the
+    folder's stored table are replaced together, in one step, when all rows
+    are written. The three queues are then exported from it, to
+    ``<ledger_dir>/queues``. Result: all rows of the rebuilt ledger with their
+    ``outcome`` (see ``rebuild.rebuild_rows``).
+    """
+    ledger_dir = ledger_dir or fs.new_run_dir(spark, "rebuild")
+    base = [tables.table_path(folder, "audit_ledger")]
+    parts = ledger_io.live_parts(spark, ledger_dir, base)
+    with fs.RunTables(spark, "records") as run:
+        framed = framing.records_of(framing.frame_outcomes(tables.read_table(spark, folder, "log_lines"), f"{run.folder}/pieces"))
+        audited = rebuild.audited_first(framed, tables.read_table(spark, folder, "log_records"))
+        rows = run.write(rebuild.rebuild_rows(ledger_io.read_parts(spark, parts, ledger_dir), audited))
+        path = ledger_io.rewrite(spark, rows, ledger_dir, parts)
+    queues.export_queues(spark, ledger_io.load_ledger(spark, ledger_dir, base), f"{ledger_dir}/queues")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def export_diff(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """What this run's append changes in the exported queues.
 

@@ -47,6 +47,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``; empty when it does not exist."""
+    fs = _fs(spark, path)
+    p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file (a marker or pointer) through the Hadoop API."""
     fs = _fs(spark, path)
@@ -102,6 +111,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or shared
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and go on from there, so that what it was made from may go."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for jobs' intermediate tables: the session's checkpoint dir."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)

@@ -4,6 +4,14 @@ Layout of a ledger folder::
 
     <ledger>/batches/<batch_name>/part-*.parquet   published batches
     <ledger>/_staging/<batch_name>-<token>/         batches being written
+    <ledger>/rewrites/<token>/part-*.parquet        whole ledgers, written anew
+    <ledger>/manifests/<number>.json                which rewrite is in force
+
+A new batch is live as soon as it is published. A rewrite (a compaction, or a
+rebuild after a rule change) is live once a manifest names it, together with
+the batches and base tables that it replaces; see ``rewrite``. Replaced files
+stay where they are, for readers that still use them, until retention rules
+remove them.
 
 A ledger may also have read-only *base* tables: stores left by earlier
 writers (for example the old id-only layout). They are read together with
@@ -18,11 +26,13 @@ instead of writing a second copy. One writer per ledger is assumed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.sources import fs, schemas
+from logsieve.sources import fs, manifests, schemas
 
 AUDIT_COLUMNS = tuple(f.name for f in schemas.AUDIT.fields)
 
@@ -31,28 +41,49 @@ def batches_dir(ledger_dir: str) -> str:
     return f"{ledger_dir.rstrip('/')}/batches"
 
 
+def _manifests_dir(ledger_dir: str) -> str:
+    return f"{ledger_dir.rstrip('/')}/manifests"
+
+
 def batch_path(ledger_dir: str, batch_name: str) -> str:
     return f"{batches_dir(ledger_dir)}/{batch_name}"
 
 
+@dataclass(frozen=True)
+class LiveParts:
+    """The parts of a ledger that are in force at one moment."""
+
+    manifest: int
+    rewrite: str | None  # folder of the rewrite in force
+    batches: tuple[str, ...]  # names of batches published since
+    base: tuple[str, ...]  # base tables that no rewrite has replaced
+    replaced: dict  # content of the manifest
+
+
+def live_parts(spark: SparkSession, ledger_dir: str | None = None, base: Sequence[str] = ()) -> LiveParts:
+    """Find the rewrite, batches and base tables that make up the ledger now."""
+    number, content = manifests.latest(spark, _manifests_dir(ledger_dir)) if ledger_dir else (0, {})
+    gone = set(content.get("batches", ()))
+    batches = [b for b in fs.list_dirs(spark, batches_dir(ledger_dir)) if b not in gone] if ledger_dir else []
+    gone = set(content.get("base", ()))
+    base = [p for p in base if p.rstrip("/") not in gone and fs.exists(spark, p)]
+    rewrite_path = f"{ledger_dir.rstrip('/')}/rewrites/{content['rewrite']}" if content else None
+    return LiveParts(number, rewrite_path, tuple(batches), tuple(base), content)
+
+
+def read_parts(spark: SparkSession, parts: LiveParts, ledger_dir: str | None = None) -> DataFrame:
+    """All stored rows of the given parts."""
+    reader = spark.read.schema(schemas.AUDIT)
+    found = [reader.parquet(p) for p in (*parts.base, *filter(None, [parts.rewrite]))]
+    if parts.batches:
+        # By name, so that batches published later don't slip in.
+        found.append(reader.parquet(*(batch_path(ledger_dir, b) for b in parts.batches)))
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schemas.AUDIT)
+
+
 def load_ledger(spark: SparkSession, ledger_dir: str | None = None, base: Sequence[str] = ()) -> DataFrame:
     """All stored rows exactly as stored; a missing ledger reads as empty."""
-    parts: list[DataFrame] = []
-    for path in base:
-        if fs.exists(spark, path):
-            parts.append(spark.read.schema(schemas.AUDIT).parquet(path))
-    if ledger_dir is not None and fs.list_dirs(spark, batches_dir(ledger_dir)):
-        parts.append(
-            spark.read.schema(schemas.AUDIT)
-            .option("recursiveFileLookup", "true")
-            .parquet(batches_dir(ledger_dir))
-        )
-    if not parts:
-        return spark.createDataFrame([], schemas.AUDIT)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_parts(spark, live_parts(spark, ledger_dir, base), ledger_dir)
 
 
 def upgrade_layout(ledger: DataFrame) -> DataFrame:
@@ -127,46 +158,40 @@ def lay_out(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("event_id")
 
 
-COMPACT_MARKER = "_COMPACT_COMPLETE"
+def rewrite(spark: SparkSession, rows: DataFrame, ledger_dir: str, parts: LiveParts, rows_per_file: int = 2_000_000) -> str:
+    """Put ``rows`` in force in place of ``parts``, in one step; returns their folder.
 
+    ``rows`` must hold every row that the ledger made of ``parts`` is to have.
+    Further columns are stored with them and don't show in the ledger. The
+    ledger stays as it was until all files are written, and then the next
+    manifest names them. Batches published in the meantime stay live.
 
-def compact(
-    spark: SparkSession,
-    out_dir: str,
-    ledger_dir: str | None = None,
-    base: Sequence[str] = (),
-    rows_per_file: int = 2_000_000,
-) -> str:
-    """Rewrite every stored row into fewer range-partitioned, id-sorted files.
-
-    Months of appends leave one small batch per run or micro-batch. This
-    reads the published batches and base tables together and writes them
-    once more as about ``rows_per_file`` rows per file, each file a range of
-    event ids sorted by id, so range-limited reads skip files by their
-    statistics. Every stored row is kept exactly once: the result holds the
-    same rows, copies included, as the ledger it was read from.
-
-    Ranges are cut on the id and then on the row's other scalar columns, so
-    an id stored many times (a damaged base table) is split over several
-    files instead of landing in one task. The files are written to a staging
-    folder and published by one rename, with a marker written last; the
-    returned path is the published folder. The source batches are left as
-    they are: switching readers to the compacted copy is the caller's step.
+    Files hold about ``rows_per_file`` rows each, a range of ids sorted by id,
+    so range-limited reads skip files by their statistics. Ranges are cut on
+    the id and then on the row's other scalar columns: an id stored many times
+    (a damaged base table) is split over several files instead of landing in
+    one task.
     """
-    rows = load_ledger(spark, ledger_dir, base).select(*AUDIT_COLUMNS)
-    total = rows.count()
-    files = max(1, -(-total // max(1, rows_per_file)))
+    files = max(1, -(-rows.count() // max(1, rows_per_file)))
+    order = ["event_id", "tracker", "timestamp", "payload_size", "status"]
     token = fs.new_token()
-    out_dir = out_dir.rstrip("/")
-    staging = f"{out_dir}/_staging/{token}"
-    final = f"{out_dir}/{token}"
-    (
-        rows.repartitionByRange(files, "event_id", "tracker", "timestamp", "payload_size", "status")
-        .sortWithinPartitions("event_id", "tracker", "timestamp", "payload_size", "status")
-        .write.mode("errorifexists")
-        .parquet(staging)
-    )
-    if not fs.rename(spark, staging, final):
-        raise RuntimeError(f"could not publish compacted ledger {token}")
-    fs.write_text_file(spark, f"{final}/{COMPACT_MARKER}", f"{total}\n")
-    return final
+    path = f"{ledger_dir.rstrip('/')}/rewrites/{token}"
+    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
+    content = {
+        "rewrite": token,
+        "batches": sorted({*parts.replaced.get("batches", ()), *parts.batches}),
+        "base": sorted({*parts.replaced.get("base", ()), *(p.rstrip("/") for p in parts.base)}),
+    }
+    manifests.publish(spark, _manifests_dir(ledger_dir), parts.manifest, content)
+    return path
+
+
+def compact(spark: SparkSession, ledger_dir: str, base: Sequence[str] = (), rows_per_file: int = 2_000_000) -> str:
+    """Replace the many small files of a ledger by few, sorted by id; returns their folder.
+
+    Months of appends leave one small batch per run or micro-batch. Every
+    stored row is kept exactly once, copies included, and from then on
+    ``load_ledger`` reads the new files.
+    """
+    parts = live_parts(spark, ledger_dir, base)
+    return rewrite(spark, read_parts(spark, parts, ledger_dir), ledger_dir, parts, rows_per_file)

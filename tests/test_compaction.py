@@ -37,7 +37,7 @@ def _check_layout(ranges):
 def test_compaction_keeps_every_row(spark, data_root, folder_name, scratch):
     folder = os.path.join(data_root, folder_name)
     stored = pq.read_table(os.path.join(folder, "audit_ledger.parquet")).to_pylist()
-    out = ledger_jobs.compact_ledger(spark, folder, out_dir=scratch, rows_per_file=max(1, len(stored) // 5))
+    out = ledger_jobs.compact_ledger(spark, folder, ledger_dir=scratch, rows_per_file=max(1, len(stored) // 5))
     rows = [r.asDict(recursive=True) for r in out.collect()]
     assert Counter(_key(r) for r in rows) == Counter(_key(r) for r in stored)
     ranges = _file_ranges(rows)
@@ -72,9 +72,8 @@ def test_hot_id_and_batches(spark, scratch):
     ledger_io.append_batch(spark, spark.createDataFrame(others, schemas.AUDIT), ledger_dir, "b1")
     # The hot rows share one id, so they go in as a base-like batch written directly.
     spark.createDataFrame(hot + nulls, schemas.AUDIT).write.parquet(ledger_io.batch_path(ledger_dir, "b2"))
-    path = ledger_io.compact(spark, os.path.join(scratch, "out"), ledger_dir, [base_path], rows_per_file=50)
-    assert os.path.exists(os.path.join(path, ledger_io.COMPACT_MARKER))
-    out = spark.read.schema(schemas.AUDIT).parquet(path)
+    ledger_io.compact(spark, ledger_dir, [base_path], rows_per_file=50)
+    out = ledger_io.load_ledger(spark, ledger_dir, [base_path])
     rows = [r.asDict(recursive=True) for r in out.collect()]
     expected = hot + others + nulls + base_rows
     assert Counter(_key(r) for r in rows) == Counter(tuple(tuple(v) if isinstance(v, list) else v for v in e) for e in expected)
@@ -84,3 +83,38 @@ def test_hot_id_and_batches(spark, scratch):
     }
     # 300 copies of one id at 50 rows per file spread over several files.
     assert len(hot_files) > 1
+
+
+def test_readers_and_appends_follow_the_compacted_ledger(spark, scratch):
+    def stored():
+        return sorted(r.event_id for r in ledger_io.load_ledger(spark, scratch, [base]).collect())
+
+    def events(*ids):
+        return spark.createDataFrame([(i, "x", None, None, "REVIEW", []) for i in ids], schemas.AUDIT)
+
+    base = os.path.join(scratch, "old")
+    events(1, 2).write.parquet(base)
+    for name, ids in (("a", (2, 3)), ("b", (4,))):
+        ledger_io.append_batch(spark, events(*ids), scratch, name, [base])
+    before = ledger_io.live_parts(spark, scratch, [base])
+    ledger_io.append_batch(spark, events(5), scratch, "during", [base])
+    # A rewrite of what was live earlier leaves later batches in force.
+    ledger_io.rewrite(spark, ledger_io.read_parts(spark, before, scratch), scratch, before)
+    assert stored() == [1, 2, 3, 4, 5]
+    assert ledger_io.live_parts(spark, scratch, [base]).batches == ("during",)
+    ledger_io.compact(spark, scratch, [base])
+    ledger_io.append_batch(spark, events(3, 6), scratch, "later", [base])
+    assert stored() == [1, 2, 3, 4, 5, 6]
+    assert ledger_io.live_parts(spark, scratch, [base]).base == ()
+
+
+def test_a_failed_rewrite_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([(1, "x", None, None, "REVIEW", [])], schemas.AUDIT)
+    ledger_io.append_batch(spark, rows, scratch, "a")
+    parts = ledger_io.live_parts(spark, scratch)
+    with pytest.raises(Exception, match="stopped"):
+        ledger_io.rewrite(spark, rows.selectExpr("event_id", "raise_error('stopped') AS tracker", "timestamp", "payload_size", "status"), scratch, parts)
+    assert ledger_io.live_parts(spark, scratch) == parts
+    ledger_io.compact(spark, scratch)
+    with pytest.raises(RuntimeError, match="another writer"):
+        ledger_io.rewrite(spark, rows, scratch, parts)
