@@ -31,6 +31,8 @@ TRACKER_RULES = (
     ("ad-metrics", r"(?iU)\bpx\.ad-m[3e]tr[i1]cs\.net\b"),
     ("telemetry-hub", r"(?iU)\bc[o0][l1][l1]ect\.te[l1]emetry-hub\.c[o0]m\b"),
 )
+# The networks' own hosts, in the order of the rules.
+TRACKER_HOSTS = ("track.analytics-beacon.io", "px.ad-metrics.net", "collect.telemetry-hub.com")
 UNKNOWN_TRACKER = "UNKNOWN"
 
 # Day, month and year separated by '.', '/' or '-'; '?' placeholders allowed.

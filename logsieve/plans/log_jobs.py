@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators import dedupe, framing, reports, sanitize as sz
+from logsieve.operators import address_index, dedupe, framing, reject_rates, reports, sanitize as sz
 from logsieve.plans import audit_runs
 from logsieve.sources import fs, ledger as ledger_io, sinks, tables
 
@@ -39,6 +39,27 @@ def rejects_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rejects_by_source(framing.framing_rejects(_lines(spark, folder)))
 
 
+def reject_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects per day of arrival and reason, with their share of that day's records."""
+    checked = framing.validate_records(_records(spark, folder))
+    checked = checked.select("source", "block", "seq", "received_at", "reject_reason").distinct()
+    with fs.RunTables(spark, "reject-rates") as run:
+        outcomes = framing.frame_outcomes(_lines(spark, folder), f"{run.folder}/pieces")
+        return fs.checkpointed(reject_rates.reject_rate_by_day(outcomes, tables.read_table(spark, folder, "log_files"), checked))
+
+
+def email_index(spark: SparkSession, folder: str, salt: str = "", index_dir: str | None = None) -> DataFrame:
+    """Write and return an index of where logs and spool records hold email addresses.
+
+    Only salted hashes of the addresses are written, to ``index_dir`` (a new
+    folder of the work root if not given); see ``address_index.find_address``.
+    """
+    index = address_index.mentions(_lines(spark, folder), "line", "log_lines", salt).union(
+        address_index.mentions(_records(spark, folder), "raw_text", "log_records", salt)
+    )
+    return spark.read.parquet(address_index.write_index(index, index_dir or fs.new_run_dir(spark, "email-index")))
+
+
 def encoding_damage_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: CR line ends, replacement characters, non-ASCII lines, widest line."""
     return reports.encoding_damage_by_source(_lines(spark, folder))

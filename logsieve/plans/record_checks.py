@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import extract, text
 from logsieve.functions import patterns as P
-from logsieve.operators import framing, sanitize as sz
+from logsieve.operators import framing, record_fields, sanitize as sz
 from logsieve.sources import fs, sinks, tables
 
 KEY = ("source", "block", "seq", "event_id")
@@ -154,3 +154,15 @@ def tracker_url_hosts(spark: SparkSession, folder: str) -> DataFrame:
             F.count_distinct("source", "block", "seq").alias("n_records"),
         )
     )
+
+
+def tracker_host_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host that records name as their tracker: genuine, a look-alike spelling, or unknown."""
+    pre_fold = text.pre_fold(text.strip_markers("raw_text")).alias("pre_fold")
+    return record_fields.host_spellings(records_with_text(spark, folder).select("source", "block", "seq", "received_at", pre_fold))
+
+
+def record_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Field layouts of the records, when each was seen and how often it ends in review."""
+    pre_fold = text.pre_fold(text.strip_markers("raw_text"))
+    return record_fields.record_layouts(sz.sanitize(records_with_text(spark, folder).withColumn("pre_fold", pre_fold)))

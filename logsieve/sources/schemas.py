@@ -19,6 +19,8 @@ def _s(*fields: tuple) -> StructType:
 
 LOG_LINES = _s(("source", StringType()), ("block", LongType()), ("seq", LongType()), ("line", StringType()))
 
+LOG_FILES = _s(("source", StringType()), ("received_at", TimestampType()))
+
 LOG_RECORDS = _s(
     ("event_id", LongType()),
     ("raw_text", StringType()),
@@ -105,6 +107,7 @@ CONVERSATIONS = _s(("conv_id", LongType()), ("turn", LongType()), ("role", Strin
 
 TABLES = {
     "log_lines": LOG_LINES,
+    "log_files": LOG_FILES,
     "log_records": LOG_RECORDS,
     "audit_ledger": AUDIT,
     "queue_exports": QUEUE_LINES,

@@ -34,7 +34,8 @@ def body(raw):
 
 
 def pre_fold(text):
-    text = EMAIL.sub("[REDACTED-EMAIL]", text)
+    if "@" in text:  # a long text without any takes the pattern minutes
+        text = EMAIL.sub("[REDACTED-EMAIL]", text)
     if "http" in text:
         text = URL.sub("[REDACTED-TRACKER-URL]", text)
     return text
