@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.operators import sanitize as sz
 from logsieve.sources import ledger as ledger_io
 
 POSITION = ("source", "block", "seq")
@@ -32,6 +33,14 @@ def first_per_id(records: DataFrame, carry: tuple[str, ...] = ("raw_text",)) ->
     return won.select("event_id", *[F.col(f"w.{c}").alias(c) for c in (*POSITION, *carry)])
 
 
+def first_audited(records: DataFrame) -> DataFrame:
+    """The audit of each id's first record: event_id, its position and the audit columns.
+
+    Records are audited before they are compared, so no raw text is shuffled.
+    """
+    return first_per_id(sz.sanitize(processable(records)), carry=sz.AUDIT_COLUMNS[1:])
+
+
 def new_events(winners: DataFrame, ledger: DataFrame) -> DataFrame:
     """Winners whose id no ledger row holds (id-only rows block too)."""
     return ledger_io.unseen(winners, ledger)

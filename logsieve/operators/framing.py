@@ -262,12 +262,12 @@ def assemble(pieces: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
 def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Run phase one, write its pieces to ``work_dir`` and return them read back.
 
-    ``work_dir`` defaults to a fresh folder under the session's work root.
+    ``work_dir`` defaults to a fresh folder that is removed with the session.
     Writing cuts the lineage: the lines are scanned and shuffled once, and
     phase two reads only the columns it needs.
     """
     spark = lines.sparkSession
-    work_dir = work_dir or fs.new_run_dir(spark, "framing")
+    work_dir = work_dir or f"{fs.new_session_dir(spark, 'framing')}/pieces"
     # Shuffle the raw lines by split before classifying them: phase one needs
     # this partitioning anyway, so no exchange is added, and the per-line
     # parsing runs on the shuffled partitions even when the input arrives in

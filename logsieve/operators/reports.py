@@ -187,28 +187,22 @@ def integrity_report(ledger: DataFrame, parsed_all: DataFrame) -> DataFrame:
     ``parsed_all`` holds every queue line with its parsed fields and a
     ``readable`` flag (see ``queues.parse_queue_lines``).
     """
-    readable = parsed_all.where("readable")
-    ledger_dups = ledger.groupBy("event_id").count().where("count > 1")
-    export_dups = readable.groupBy("event_id").count().where("count > 1")
-    sides = reconcile(ledger, readable)
-
-    def one(name: str, df: DataFrame, cond: F.Column | None = None) -> DataFrame:
-        n = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-        return df.agg(n.cast("bigint").alias("n")).select(F.lit(name).alias("check"), "n")
-
-    misrouted = F.substring_index("file", "/", 1) != extract.queue_for_status("status")
-    parts = [
-        one("ledger_duplicate_ids", ledger_dups),
-        one("export_duplicate_ids", export_dups),
-        one("ledger_only_ids", sides, F.col("side") == "ledger_only"),
-        one("export_only_ids", sides, F.col("side") == "export_only"),
-        one("unreadable_lines", parsed_all, ~F.col("readable")),
-        one("misrouted_lines", readable, misrouted),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = ledger.groupBy("event_id").agg(F.count(F.lit(1)).alias("stored"))
+    misrouted = F.col("readable") & (F.substring_index("file", "/", 1) != extract.queue_for_status("status"))
+    lines = parsed_all.groupBy("event_id").agg(
+        F.count_if("readable").alias("lines"), F.count_if(~F.col("readable")).alias("unreadable"), F.count_if(misrouted).alias("misrouted")
+    )
+    # One row per id; unreadable lines have none and form a row of their own.
+    checks = {
+        "ledger_duplicate_ids": F.count_if(F.col("stored") > 1),
+        "export_duplicate_ids": F.count_if(F.col("lines") > 1),
+        "ledger_only_ids": F.count_if(F.col("stored").isNotNull() & F.col("lines").isNull()),
+        "export_only_ids": F.count_if(F.col("stored").isNull() & (F.col("lines") > 0)),
+        "unreadable_lines": F.coalesce(F.sum("unreadable"), F.lit(0)),
+        "misrouted_lines": F.coalesce(F.sum("misrouted"), F.lit(0)),
+    }
+    row = stored.join(lines, "event_id", "full_outer").agg(*(n.cast("bigint").alias(name) for name, n in checks.items()))
+    return row.unpivot([], list(checks), "check", "n")
 
 
 # ------------------------------------------------------- dead letters ------
@@ -422,11 +416,10 @@ def duplicate_record_ids(records: DataFrame) -> DataFrame:
 
 
 def replay_conflicts(records_with_body: DataFrame) -> DataFrame:
-    """Ids delivered with two or more distinct bodies (bodies compared by SHA-256)."""
+    """Ids delivered with two or more distinct bodies; ``body`` may be a digest."""
     return (
-        records_with_body.select("event_id", F.sha2(F.col("body"), 256).alias("h"))
-        .groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("h").alias("n_bodies"))
+        records_with_body.groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("body").alias("n_bodies"))
         .where(F.col("n_bodies") >= 2)
     )
 

@@ -3,8 +3,6 @@
 A run (or one micro-batch of a stream) named ``<batch>`` writes under its
 output folder::
 
-    <out>/work/<batch>-<token>/pieces/   first framing phase (bounded pieces per split)
-    <out>/work/<batch>-<token>/framed/   framing result, partitioned by outcome
     <out>/rejects/<batch>/               framing rejects, without raw text
     <out>/dead_letters/<batch>/          ranges of records that could not be processed
     <out>/queues/<token>/                the three exported queues
@@ -12,10 +10,12 @@ output folder::
 
 and appends the ledger batch ``<batch>``. Rejects, dead letters, metrics and
 the ledger batch are published once per batch name, so a replayed batch
-writes nothing twice. The framing result is written once and read back, so
-the scan and framing of the logs run a single time even though rejects,
-dead letters and the audit all read it; the written table also cuts the
-lineage, so a lost executor never sends the job back to the raw logs.
+writes nothing twice. Records are audited as soon as they are framed, and the
+result is written once, without raw text, and read back: the logs are scanned
+and framed a single time even though rejects, dead letters and the ledger all
+read it, a lost executor never sends the job back to the raw logs, and every
+later shuffle carries positions and audit columns only. These tables lie in a
+work folder that the run removes at its end.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def audit_winners(
     base: Sequence[str] = (),
     id_range: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Sanitize winners whose id is not stored yet and append them as one ledger batch.
+    """Append audited winners whose id is not stored yet as one ledger batch.
 
     ``id_range`` (smallest and largest candidate id), when given, limits the
     ledger read to that range, so Parquet statistics skip ledger files that
@@ -116,11 +116,8 @@ def _store(
     existing = ledger_io.load_ledger(spark, ledger_dir, base)
     if id_range is not None:
         existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
-    # Lay the unseen winners out by id range before auditing them: the range
-    # partitioner samples its input, and sampling the anti-join is cheap while
-    # sampling the audit would run every pattern twice.
-    new = ledger_io.lay_out(dedupe.new_events(winners, existing))
-    audited = sz.audit_events(new).sortWithinPartitions("event_id")
+    new = ledger_io.lay_out(dedupe.new_events(winners, existing).select(*sz.AUDIT_COLUMNS))
+    audited = new.sortWithinPartitions("event_id")
     obs = Observation("stored")
     audited = audited.observe(obs, *stored_stats(audited))
     stored = ledger_io.append_batch(spark, audited, ledger_dir, batch_name, base, prepared=True)
@@ -166,33 +163,34 @@ def audit_lines(
     started = time.monotonic()
     out_dir = out_dir.rstrip("/")
     batch_name = batch_name or fs.new_token()
-    work = f"{out_dir}/work/{batch_name}-{fs.new_token()}"
-    outcomes = framing.frame_outcomes(lines, f"{work}/pieces")
-    # Records without an id and the id range of the others are counted while
-    # the framing result is written, instead of in passes of their own.
-    framed_obs = Observation("framed")
-    is_record = F.col("outcome") == framing.RECORD
-    record_id = F.when(is_record, F.col("event_id"))
-    outcomes.observe(
-        framed_obs,
-        F.count_if(is_record & F.col("event_id").isNull()).alias("no_id"),
-        F.min(record_id).alias("lo"),
-        F.max(record_id).alias("hi"),
-    ).write.partitionBy("outcome").parquet(f"{work}/framed")
-    counts = framed_obs.get
-    framed = spark.read.parquet(f"{work}/framed")
-
-    rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects/{batch_name}")
-    records = framing.records_of(framed)
-    skipped, dead_path = 0, None
-    if counts["no_id"]:
-        dead = reports.dead_letter_ranges(records.where(F.col("event_id").isNull()))
-        skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}", counts["no_id"])
-
-    with_id = records.where(F.col("event_id").isNotNull())
-    winners = dedupe.first_per_id(with_id)
-    id_range = None if counts["lo"] is None else (int(counts["lo"]), int(counts["hi"]))
-    stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
+    with fs.RunTables(spark, "audit") as run:
+        outcomes = framing.frame_outcomes(lines, f"{run.folder}/pieces")
+        # Records without an id and the id range of the others are counted while
+        # the audited outcomes are written, instead of in passes of their own.
+        framed_obs = Observation("framed")
+        is_record = F.col("outcome") == framing.RECORD
+        record_id = F.when(is_record, F.col("event_id"))
+        framed = run.write(
+            sz.sanitize(outcomes).observe(
+                framed_obs,
+                F.count_if(is_record & F.col("event_id").isNull()).alias("no_id"),
+                F.min(record_id).alias("lo"),
+                F.max(record_id).alias("hi"),
+            )
+        )
+        counts = framed_obs.get
+
+        rejects_path = write_rejects(framing.rejects_of(framed), f"{out_dir}/rejects/{batch_name}")
+        records = framed.where(is_record)
+        skipped, dead_path = 0, None
+        if counts["no_id"]:
+            lost = records.where(F.col("event_id").isNull()).withColumn("raw_text", F.lit(""))
+            path = f"{out_dir}/dead_letters/{batch_name}"
+            skipped, dead_path = write_dead_letters(reports.dead_letter_ranges(lost), path, counts["no_id"])
+
+        winners = dedupe.first_per_id(records.where(F.col("event_id").isNotNull()), carry=sz.AUDIT_COLUMNS[1:])
+        id_range = None if counts["lo"] is None else (int(counts["lo"]), int(counts["hi"]))
+        stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(
         spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
         metrics_row, stats,
@@ -236,7 +234,7 @@ def audit_records(
         dead = reports.dead_letter_ranges(records.select("source", "block", "seq", "event_id", "raw_text").distinct())
         skipped, dead_path = write_dead_letters(dead, f"{out_dir}/dead_letters/{batch_name}")
 
-    winners = dedupe.first_per_id(dedupe.processable(records))
+    winners = dedupe.first_audited(records)
     id_range = None if counts["lo"] is None else (int(counts["lo"]), int(counts["hi"]))
     stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(

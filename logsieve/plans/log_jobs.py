@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.functions import text
 from logsieve.operators import address_index, dedupe, framing, reject_rates, reports, sanitize as sz
 from logsieve.plans import audit_runs
 from logsieve.sources import fs, ledger as ledger_io, sinks, tables
@@ -80,35 +81,35 @@ def dry_run_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def tracker_queue_counts_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events per tracker and status, straight from the raw log lines."""
-    rec = _line_records(spark, folder).where(F.col("event_id").isNotNull())
-    winners = dedupe.first_per_id(rec)
-    return reports.tracker_status_counts(sz.sanitize(winners))
+    return reports.tracker_status_counts(dedupe.first_audited(_line_records(spark, folder)))
 
 
 def completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Label every header id in the logs stored, missing or rejected."""
-    lines = _lines(spark, folder)
-    ids = framing.header_ids(lines).select("event_id").distinct()
+    # Every valid header has one framing outcome, so one pass finds all ids.
+    outcomes = framing.frame_outcomes(_lines(spark, folder)).where("event_id is not null")
+    ids = outcomes.groupBy("event_id").agg(F.max(F.col("outcome") == framing.RECORD).alias("framed"))
     stored = _base_ledger(spark, folder).select("event_id").distinct().withColumn("stored", F.lit(True))
-    framed = framing.frame_lines(lines).where(F.col("event_id").isNotNull()).select("event_id").distinct()
-    framed = framed.withColumn("framed", F.lit(True))
-    state = (
-        F.when(F.col("stored"), F.lit("stored")).when(F.col("framed"), F.lit("missing")).otherwise(F.lit("rejected"))
-    )
-    return ids.join(stored, "event_id", "left").join(framed, "event_id", "left").select("event_id", state.alias("state"))
+    state = F.when(F.col("stored"), "stored").when(F.col("framed"), "missing").otherwise("rejected")
+    return ids.join(stored, "event_id", "left").select("event_id", state.alias("state"))
 
 
 def cross_feed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered both in raw logs and as spool records, and whether the bodies agree."""
-    from logsieve.functions import text
-
-    line_side = dedupe.first_per_id(_line_records(spark, folder).where(F.col("event_id").isNotNull()))
-    rec_side = dedupe.first_per_id(dedupe.processable(_records(spark, folder)))
-    a = line_side.select("event_id", F.col("source").alias("line_source"), text.strip_markers("raw_text").alias("a"))
-    b = rec_side.select("event_id", F.col("source").alias("record_source"), text.strip_markers("raw_text").alias("b"))
-    return a.join(b, "event_id").select(
-        "event_id", "line_source", "record_source", (F.col("a") == F.col("b")).alias("same_body")
+    feeds = {"line_source": _line_records(spark, folder), "record_source": _records(spark, folder)}
+    a, b = (
+        dedupe.first_per_id(_with_body_digest(dedupe.processable(rec)), carry=("body",)).select(
+            "event_id", F.col("source").alias(name), F.col("body").alias(f"{name}_body")
+        )
+        for name, rec in feeds.items()
     )
+    same = F.col("line_source_body") == F.col("record_source_body")
+    return a.join(b, "event_id").select("event_id", *feeds, same.alias("same_body"))
+
+
+def _with_body_digest(records: DataFrame) -> DataFrame:
+    """Bodies as SHA-256 digests, so that comparing them shuffles no text."""
+    return records.select("event_id", "source", "block", "seq", F.sha2(text.strip_markers("raw_text"), 256).alias("body"))
 
 
 # ------------------------------------------------------------ records ------
@@ -147,12 +148,7 @@ def duplicate_record_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered with different bodies."""
-    from logsieve.functions import text
-
-    rec = dedupe.processable(_records(spark, folder)).select(
-        "event_id", "source", "block", "seq", text.strip_markers("raw_text").alias("body")
-    ).distinct()
-    return reports.replay_conflicts(rec)
+    return reports.replay_conflicts(_with_body_digest(dedupe.processable(_records(spark, folder))).distinct())
 
 
 def mark_resume_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +162,7 @@ def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _audited_winners(spark: SparkSession, folder: str) -> DataFrame:
-    return sz.sanitize(dedupe.first_per_id(dedupe.processable(_records(spark, folder))))
+    return dedupe.first_audited(_records(spark, folder))
 
 
 def reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +214,7 @@ def reaudit_dead_letters(spark: SparkSession, folder: str, ledger_dir: str | Non
     run_dir = fs.new_run_dir(spark, "reaudit")
     ledger_dir = ledger_dir or f"{run_dir}/ledger"
     base = [tables.table_path(folder, "audit_ledger")]
-    winners = dedupe.first_per_id(dedupe.processable(_records(spark, folder)))
+    winners = dedupe.first_audited(_records(spark, folder))
     dl = tables.read_table(spark, folder, "dead_letters").distinct()
     ranges = dl.select(
         F.least("event_id_first", "event_id_last").alias("lo"),
@@ -259,7 +255,7 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after an insert-if-absent append of the audited new records."""
     run_dir = fs.new_run_dir(spark, "append")
     base = [tables.table_path(folder, "audit_ledger")]
-    winners = dedupe.first_per_id(dedupe.processable(_records(spark, folder)))
+    winners = dedupe.first_audited(_records(spark, folder))
     audit_runs.audit_winners(spark, winners, f"{run_dir}/ledger", "append", base)
     return ledger_io.load_ledger(spark, f"{run_dir}/ledger", base)
 

@@ -131,6 +131,14 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/{prefix}-{new_token()}"
 
 
+def new_session_dir(spark: SparkSession, prefix: str) -> str:
+    """A fresh folder under the work root that Spark removes when the application ends."""
+    path = new_run_dir(spark, prefix)
+    mkdirs(spark, path)
+    _fs(spark, path).deleteOnExit(_jvm_path(spark, path))
+    return path
+
+
 class RunTables:
     """Intermediate Parquet tables of one run, in a folder of its own under the work root.
 

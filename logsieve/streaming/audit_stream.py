@@ -174,8 +174,8 @@ def start_reject_quarantine(
         target = f"{out_dir.rstrip('/')}/rejects/{name}"
         if fs.exists(spark, target):
             return
-        work = f"{out_dir.rstrip('/')}/work/{name}-{fs.new_token()}"
-        sinks.write_rejects(framing.rejects_of(framing.frame_outcomes(batch, work)), target)
+        with fs.RunTables(spark, "rejects") as run:
+            sinks.write_rejects(framing.rejects_of(framing.frame_outcomes(batch, f"{run.folder}/pieces")), target)
 
     return _start(stream, handle, checkpoint, available_now)
 
