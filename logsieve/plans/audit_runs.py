@@ -5,7 +5,8 @@ output folder::
 
     <out>/rejects/<batch>/               framing rejects, without raw text
     <out>/dead_letters/<batch>/          ranges of records that could not be processed
-    <out>/queues/<token>/                the three exported queues
+    <out>/queues/<token>/                the three exported queues (streams add to
+                                         <out>/queues/<queue>/ instead)
     <out>/metrics/<batch>/               one metrics record (JSON)
 
 and appends the ledger batch ``<batch>``. Rejects, dead letters, metrics and
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import patterns as P
 from logsieve.operators import dedupe, framing, reports, sanitize as sz
-from logsieve.sources import fs, ledger as ledger_io, queues, schemas
+from logsieve.sources import fs, ledger as ledger_io, queue_segments, queues, schemas
 from logsieve.sources.sinks import write_dead_letters, write_metrics, write_rejects
 
 
@@ -138,11 +139,18 @@ def finish_run(
     previous: int,
     metrics_row=None,
     stats: dict | None = None,
+    only_new: bool = False,
 ) -> AuditResult:
-    """Export the whole ledger, then publish the run's metrics record."""
-    export_path, _counts = queues.export_queues(
-        spark, ledger_io.load_ledger(spark, ledger_dir, base), f"{out_dir}/queues"
-    )
+    """Export the ledger to the queues, then publish the run's metrics record.
+
+    With ``only_new``, the queues are kept up to date by adding what they lack
+    (see ``queue_segments``) instead of being written as a whole.
+    """
+    export_path = f"{out_dir}/queues"
+    if only_new:
+        queue_segments.export_new(spark, ledger_dir, export_path, base)
+    else:
+        export_path, _counts = queues.export_queues(spark, ledger_io.load_ledger(spark, ledger_dir, base), export_path)
     build = metrics_row or _metrics_row
     metrics = build(spark, stored, skipped, started, previous, dead_path, stats)
     write_metrics(metrics, f"{out_dir}/metrics/{batch_name}")
@@ -158,6 +166,7 @@ def audit_lines(
     previous: int = -1,
     batch_name: str | None = None,
     metrics_row=None,
+    only_new: bool = False,
 ) -> AuditResult:
     """Batch audit of log lines (``source, block, seq, line``) into the ledger."""
     started = time.monotonic()
@@ -193,7 +202,7 @@ def audit_lines(
         stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(
         spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
-        metrics_row, stats,
+        metrics_row, stats, only_new,
     )
 
 
@@ -206,6 +215,7 @@ def audit_records(
     previous: int = -1,
     batch_name: str | None = None,
     metrics_row=None,
+    only_new: bool = False,
 ) -> AuditResult:
     """Batch audit of pre-framed records (the ``log_records`` layout) into the ledger.
 
@@ -239,5 +249,5 @@ def audit_records(
     stored, stats = _store(spark, winners, ledger_dir, batch_name, base, id_range)
     return finish_run(
         spark, stored, out_dir, ledger_dir, base, batch_name, skipped, dead_path, rejects_path, started, previous,
-        metrics_row, stats,
+        metrics_row, stats, only_new,
     )

@@ -11,6 +11,8 @@ its own token, so an export never overwrites the files a reader may be using;
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,6 +24,8 @@ from logsieve.sources import fs, schemas
 AUDIT_COLUMNS = tuple(f.name for f in schemas.AUDIT.fields)
 COMPLETE_MARKER = "_EXPORT_COMPLETE"
 
+_log = logging.getLogger(__name__)
+
 
 def payload_json(df: DataFrame) -> F.Column:
     """The six audit fields as one JSON object, in order, nulls written out."""
@@ -43,7 +47,11 @@ def export_rows(ledger: DataFrame) -> DataFrame:
 
 
 def export_queues(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple[str, dict[str, int]]:
-    """Write all three queues from the whole ledger; returns (export path, count per queue)."""
+    """Write all three queues from the whole ledger; returns (export path, count per queue).
+
+    A queue that can't be published counts -1 and doesn't stop the others; the
+    export is then not marked as complete.
+    """
     token = fs.new_token()
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging/{token}"
@@ -65,10 +73,12 @@ def export_queues(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple
         dst = f"{final}/{q}"
         if fs.exists(spark, src):
             if not fs.rename(spark, src, dst):
-                raise RuntimeError(f"could not publish queue {q}")
+                _log.error("could not publish queue %s in %s", q, final)
+                counts[q] = -1
         else:
             fs.mkdirs(spark, dst)
-    fs.write_text_file(spark, f"{final}/{COMPLETE_MARKER}", token + "\n")
+    if min(counts.values()) >= 0:
+        fs.write_text_file(spark, f"{final}/{COMPLETE_MARKER}", token + "\n")
     return final, counts
 
 

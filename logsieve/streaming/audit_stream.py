@@ -9,7 +9,8 @@ location, since batch ids restart with a new checkpoint) plus the batch id.
 Ledger batches, rejects, dead letters and metrics are published once per
 name, so a micro-batch replayed after a crash or restart rewrites nothing
 and stores no id twice. A micro-batch is committed to the ledger before its
-queues are exported and before its metrics row is written.
+queues are exported and before its metrics row is written. The queues gain the
+rows of the micro-batch; the rest of the ledger isn't exported again.
 
 Records never span files, and every file should hold whole sources, so that
 framing inside one micro-batch sees each source whole.
@@ -32,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsieve.functions import patterns as P
 from logsieve.operators import framing, reports, sanitize as sz
 from logsieve.plans import audit_runs
-from logsieve.sources import fs, ledger as ledger_io, schemas, sinks
+from logsieve.sources import fs, ledger as ledger_io, queue_segments, schemas, sinks
 
 
 def stream_name(checkpoint: str) -> str:
@@ -112,6 +113,7 @@ def start_line_audit(
             spark, batch, ledger_dir, out_dir, base,
             batch_name=batch_name(checkpoint, batch_id),
             metrics_row=_batch_metrics_row(run_id, batch_id),
+            only_new=True,
         )
         if after_commit is not None:
             after_commit(batch_id)
@@ -147,6 +149,7 @@ def start_record_audit(
             spark, batch, ledger_dir, out_dir, base,
             batch_name=batch_name(checkpoint, batch_id),
             metrics_row=_batch_metrics_row(run_id, batch_id),
+            only_new=True,
         )
         if after_commit is not None:
             after_commit(batch_id)
@@ -211,6 +214,11 @@ def stored_rows(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return sz.with_queue(ledger_io.load_ledger(spark, ledger_dir, ()))
 
 
+def exported_queues(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The three queues as they stand, each row with its place in its queue."""
+    return queue_segments.read_segments(spark, f"{out_dir.rstrip('/')}/queues")
+
+
 def published_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_published(spark, f"{out_dir.rstrip('/')}/rejects", schemas.REJECTS)
 

@@ -115,3 +115,14 @@ def test_replayed_micro_batch_writes_nothing_twice(spark, scratch):
     assert len(ledger_io.load_ledger(spark, ledger).collect()) == sum(before.values())
     metrics = audit_stream.published_batch_metrics(spark, out).collect()
     assert sorted(m.batch_id for m in metrics) == [0, 1, 2]
+
+
+def test_queues_follow_the_stream(spark, scratch):
+    incoming, ledger, out, ckpt = (os.path.join(scratch, d) for d in ("in", "ledger", "out", "ckpt"))
+    _write_files(incoming, list(FILES), time.time() - 100)
+    _run(spark, incoming, ledger, out, ckpt)
+    queues = audit_stream.exported_queues(spark, out).orderBy("queue", "line_no").collect()
+    assert [(r.queue, r.line_no, r.event_id) for r in queues] == [
+        ("review_queue", 1, 3), ("review_queue", 2, 7), ("sanitized", 1, 1), ("sanitized", 2, 4), ("sanitized", 3, 6),
+        ("sanitized_corrected", 1, 2),
+    ]
