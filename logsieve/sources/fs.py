@@ -139,6 +139,11 @@ def new_session_dir(spark: SparkSession, prefix: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    _fs(spark, path).delete(_jvm_path(spark, path), True)
+
+
 class RunTables:
     """Intermediate Parquet tables of one run, in a folder of its own under the work root.
 
@@ -156,7 +161,7 @@ class RunTables:
         return self
 
     def __exit__(self, *error: object) -> None:
-        _fs(self.spark, self.folder).delete(_jvm_path(self.spark, self.folder), True)
+        remove_own(self.spark, self.folder)
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and go on from the written table."""

@@ -74,12 +74,13 @@ def _batch_metrics_row(run_id: str, batch_id: int):
     return build
 
 
-def _start(
+def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool,
 ) -> StreamingQuery:
+    """Run ``handle`` on every micro-batch, until the input is used up or for as long as the session lives."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -118,7 +119,7 @@ def start_line_audit(
         if after_commit is not None:
             after_commit(batch_id)
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def start_record_audit(
@@ -154,7 +155,7 @@ def start_record_audit(
         if after_commit is not None:
             after_commit(batch_id)
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def start_reject_quarantine(
@@ -180,7 +181,7 @@ def start_reject_quarantine(
         with fs.RunTables(spark, "rejects") as run:
             sinks.write_rejects(framing.rejects_of(framing.frame_outcomes(batch, f"{run.folder}/pieces")), target)
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def start_dead_letters(
@@ -204,7 +205,7 @@ def start_dead_letters(
             reports.dead_letter_ranges(rows), f"{out_dir.rstrip('/')}/dead_letters/{batch_name(checkpoint, batch_id)}"
         )
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 # ------------------------------------------------------------- results -----
