@@ -21,6 +21,9 @@ MIN_SCORE = 0.6
 _ITEMS_AT_ONCE = 100_000
 _PASSAGE_WORDS = 128
 _BLOCK = 64
+#: Words of documents, and passages, that are searched together.
+_WORDS = 200_000
+_PASSAGES = 1_000
 _K1, _B = 1.2, 0.75
 
 
@@ -47,69 +50,75 @@ class ItemIndex:
         weight = idf * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * size / mean))
         weight = weight / np.bincount(owner, weight, len(texts))[owner]
         order = np.lexsort((owner, at))
-        self.owner, self.weight = owner[order], weight[order]
-        self.start = np.concatenate([[0], np.cumsum(frequency)]).astype(np.int64)
-        self.most = np.maximum.reduceat(self.weight, self.start[:-1]) if len(self.terms) else np.empty(0)
-        self.block_most = [
-            np.maximum.reduceat(self.weight[a:b], np.arange(0, b - a, _BLOCK))
-            for a, b in zip(self.start[:-1], self.start[1:], strict=True)
-        ]
-
-    def search(self, terms: np.ndarray, least: float) -> dict[int, float]:
-        """Items that score at least ``least`` for these distinct terms, by block-max WAND."""
-        lists = [[int(self.start[t]), int(self.start[t + 1]), int(t)] for t in terms]  # next posting, end, term
-        found = {}
-        while True:
-            lists = sorted((c for c in lists if c[0] < c[1]), key=lambda c: self.owner[c[0]])
-            bound, pivot = 0.0, None
-            for at, c in enumerate(lists):
-                bound += self.most[c[2]]
-                if bound >= least:
-                    pivot = at
-                    break
-            if pivot is None:
-                return found
-            item = self.owner[lists[pivot][0]]
-            while pivot + 1 < len(lists) and self.owner[lists[pivot + 1][0]] == item:
-                pivot += 1
-            near, after = 0.0, len(self.items)
-            for c in lists[: pivot + 1]:
-                c[0] += int(np.searchsorted(self.owner[c[0] : c[1]], item))
-                if c[0] < c[1]:
-                    first = self.start[c[2]]
-                    block = (c[0] - first) // _BLOCK
-                    near += self.block_most[c[2]][block]
-                    last = min(first + (block + 1) * _BLOCK, c[1]) - 1
-                    after = min(after, self.owner[last] + 1)
-            if pivot + 1 < len(lists):
-                after = min(after, self.owner[lists[pivot + 1][0]])
-            if near >= least:
-                score = sum(self.weight[c[0]] for c in lists[: pivot + 1] if c[0] < c[1] and self.owner[c[0]] == item)
-                if score >= least:
-                    found[int(item)] = float(score)
-                after = item + 1
-            for c in lists[: pivot + 1]:
-                c[0] += int(np.searchsorted(self.owner[c[0] : c[1]], max(after, item + 1)))
-
-    def leaks(self, words: np.ndarray, least: float) -> Iterator[tuple[int, float, float, float]]:
-        """Items found in a document: item, best score of a passage, and the shares of question and answer found."""
-        at = np.searchsorted(self.terms, words)
-        known = np.append(self.terms, 0)[at] == words
-        bound = np.concatenate([[0.0], np.cumsum(np.where(known, np.append(self.most, 0)[at], 0))])
-        starts = np.arange(0, max(1, len(words) - self.passage // 2), self.passage // 2)
-        ends = np.minimum(starts + self.passage, len(words))
-        best: dict[int, float] = {}
-        for start, end in zip(starts, ends, strict=True):
-            if bound[end] - bound[start] >= least:
-                terms = np.unique(at[start:end][known[start:end]])
-                if self.most[terms].sum() >= least:
-                    for item, score in self.search(terms, least).items():
-                        best[item] = max(score, best.get(item, 0))
-        for item, score in sorted(best.items()):
+        self.owner, self.weight, term = owner[order], weight[order], at[order]
+        most = np.zeros(len(self.terms) + 1)
+        np.maximum.at(most, term, self.weight)
+        self.most = most  # the last one is of no term
+        # Postings of one term and one block of items, with their largest weight.
+        block = self.owner // _BLOCK
+        first = np.append(True, (np.diff(term) != 0) | (np.diff(block) != 0))[: len(term)]
+        self.run = np.append(np.flatnonzero(first), len(term))
+        self.run_block = block[self.run[:-1]]
+        self.run_most = np.maximum.reduceat(self.weight, self.run[:-1]) if len(term) else np.empty(0)
+        self.term_runs = np.searchsorted(term[self.run[:-1]], np.arange(len(self.terms) + 1))
+
+    def search(self, passage: np.ndarray, term: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages and the items that score at least ``least`` in them, by block-max WAND.
+
+        Takes the distinct terms of each passage, as pairs. The largest weights
+        of a passage's terms in a block bound the score of all its items, and
+        only blocks whose bound reaches ``least`` are opened.
+        """
+        at, run = _ranges(self.term_runs[term], self.term_runs[term + 1])
+        blocks = -(-len(self.items) // _BLOCK)
+        pair = passage[at] * blocks + self.run_block[run]
+        reached = np.bincount(pair, self.run_most[run]) >= least - 1e-9
+        run, pair = run[reached[pair]], pair[reached[pair]]
+        at, posting = _ranges(self.run[run], self.run[run + 1])
+        opened = np.flatnonzero(reached)
+        place = (np.cumsum(reached) - 1)[pair][at] * _BLOCK + self.owner[posting] % _BLOCK
+        score = np.bincount(place, self.weight[posting], len(opened) * _BLOCK)
+        found = np.flatnonzero(score >= least)
+        pair = opened[found // _BLOCK]
+        return pair // blocks, pair % blocks * _BLOCK + found % _BLOCK, score[found]
+
+    def leaks(self, texts: list[np.ndarray], least: float) -> Iterator[tuple[int, int, float, float, float]]:
+        """Items found in documents: document, item, best score of a passage, and the shares of question and answer found."""
+        size = np.array([len(t) for t in texts], np.int64)
+        words = np.concatenate([*texts, np.empty(0, np.uint64)])
+        term = np.searchsorted(self.terms, words)
+        term[np.append(self.terms, 0)[term] != words] = len(self.terms)
+        bound = np.append(0.0, np.cumsum(self.most[term]))
+        # Passages overlap by half; each document has one at least.
+        half = self.passage // 2
+        doc, step = _ranges(np.zeros(len(size), np.int64), np.maximum(1, -(-(size - half) // half)))
+        start = (np.cumsum(size) - size)[doc] + step * half
+        end = np.minimum(start + self.passage, np.cumsum(size)[doc])
+        best: dict[tuple[int, int], float] = {}
+        some = np.flatnonzero(bound[end] - bound[start] >= least - 1e-9)
+        for low in range(0, len(some), _PASSAGES):
+            asked = some[low : low + _PASSAGES]
+            at, word = _ranges(start[asked], end[asked])
+            pairs = np.unique(at * (len(self.terms) + 1) + term[word])
+            passage, known = np.divmod(pairs, len(self.terms) + 1)
+            passage, known = passage[known < len(self.terms)], known[known < len(self.terms)]
+            possible = np.bincount(passage, self.most[known], len(asked)) >= least - 1e-9
+            passage, known = passage[possible[passage]], known[possible[passage]]
+            for p, item, score in zip(*self.search(passage, known, least), strict=True):
+                key = int(doc[asked[p]]), int(item)
+                best[key] = max(float(score), best.get(key, 0))
+        for (i, item), score in sorted(best.items()):
             name, question, answer = self.items[item]
-            shares = [found_share(part, words) for part in (question, answer)]
+            shares = [found_share(part, texts[i]) for part in (question, answer)]
             if min(shares) >= SIMILARITY:
-                yield name, score, *shares
+                yield i, name, score, *shares
+
+
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end, after the index of their range."""
+    n = end - start
+    at = np.repeat(np.arange(len(n)), n)
+    return at, np.arange(len(at)) - np.repeat(np.cumsum(n) - n - start, n)
 
 
 def found_share(part: np.ndarray, words: np.ndarray) -> float:
@@ -149,7 +158,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE)
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             words = WordHashes()
             for batch in batches:
-                rows = [(i, *leak) for i, text in enumerate(batch.column("text")) for leak in index.value.leaks(words.of(text.as_py()), least)]
+                rows = []
+                held: list[np.ndarray] = []
+                for i, text in enumerate(batch.column("text")):
+                    held.append(words.of(text.as_py()))
+                    if i + 1 == batch.num_rows or sum(map(len, held)) >= _WORDS:
+                        first = i + 1 - len(held)
+                        rows += [(first + at, *leak) for at, *leak in index.value.leaks(held, least)]
+                        held = []
                 if rows:
                     at, item, *shares = zip(*rows, strict=True)
                     columns = [batch.column(c).take(pa.array(at)) for c in ("doc_id", "text_key")]

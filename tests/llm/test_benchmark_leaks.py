@@ -33,9 +33,12 @@ def test_search_equals_scoring_every_item():
         terms = np.flatnonzero(np.isin(index.terms, query))
         every = np.zeros(len(items))
         for t in terms:
-            part = slice(index.start[t], index.start[t + 1])
+            part = slice(*index.run[index.term_runs[[t, t + 1]]])
             every[index.owner[part]] += index.weight[part]
-        got = index.search(terms, 0.3)
+        # Among other passages, one of them without any term.
+        passage, item, score = index.search(np.repeat([0, 2], len(terms)), np.tile(terms, 2), 0.3)
+        assert set(passage) <= {0, 2}
+        got = dict(zip(item[passage == 2].tolist(), score[passage == 2], strict=True))
         assert set(got) == set(np.flatnonzero(every >= 0.3)) and all(abs(every[i] - s) < 1e-9 for i, s in got.items())
 
 
