@@ -9,6 +9,8 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ from logsieve.llm.common import checkpointed, keep_by_key
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+",
+    "card": r"(?<![0-9])(?<![0-9][ -])(?=(?:[0-9][ -]?){11}[0-9])[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 OTHER = "id"
 _VALUE = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{6,}+"
 _CUE_LETTERS = 48
+#: Matches whose lengths are summed up together.
+_TOGETHER = 128
 _TRUST = 0.8  # share of known values among the different ones that a pattern introduces
 #: Contexts before a value: two words, one word, and the marks that set a value apart.
 _CUES = (r"((?:[^\s=:\"']++[\s=:\"']++)?[^\s=:\"']++[\s=:\"']*+)$", r"([^\s=:\"']++[\s=:\"']*+)$", r"([=:\"'][\s=:\"']*+)$")
@@ -52,21 +56,44 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches as (start, end, value), in characters, from the texts between them."""
+    """All matches as (start, end, value), in characters, from the texts between them.
+
+    A match starts after all earlier matches and gaps. Their lengths are summed
+    up for groups of matches first, so that long lists stay cheap.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
-    kind = "array<struct<start:int,end:int,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(pairs: Column, lengths: Column, before: Column) -> Column:
+        def span(pair: Column, i: Column) -> Column:
+            group = F.floor(i / _TOGETHER).cast("int")
+            start = before[group] + _sum(F.slice(lengths, group * _TOGETHER + 1, i % _TOGETHER)) + F.char_length(pair["gap"])
+            return F.struct(start.alias("start"), (start + F.char_length(pair["value"])).alias("end"), pair["value"].alias("value"))
+
+        return F.transform(pairs, span)
 
-    spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(kind))
+    def summed(pairs: Column, lengths: Column) -> Column:
+        groups = F.sequence(F.lit(0), F.floor(F.size(lengths) / _TOGETHER).cast("int"))
+        sums = F.transform(groups, lambda g: _sum(F.slice(lengths, g * _TOGETHER + 1, F.lit(_TOGETHER))))
+        before = _named(sums, lambda sums: F.transform(sums, lambda _, g: _sum(F.slice(sums, F.lit(1), g))))
+        return _named(before, lambda before: placed(pairs, lengths, before))
+
+    def measured(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"]))
+        return _named(lengths, lambda lengths: summed(pairs, lengths))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(F.regexp_like(text, F.lit(pattern)), _named(pairs, measured)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -86,15 +113,32 @@ def _span(m: Column, rank: int, kind: str) -> Column:
 def _mentions(texts: DataFrame) -> DataFrame:
     """Every value with a digit in it, and every seed, with its contexts."""
 
-    def apart(m: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    def overlaps(spans: Column, m: Column) -> Column:
+        return F.exists(spans, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+
+    # Seeds are looked through group by group, and only groups around a value in full.
+    groups = F.sequence(F.lit(0), F.floor(F.size("base") / _TOGETHER).cast("int"))
+    groups = F.filter(F.transform(groups, lambda g: F.slice("base", g * _TOGETHER + 1, F.lit(_TOGETHER))), lambda part: F.size(part) > 0)
+    groups = F.transform(
+        groups, lambda part: F.struct(part[0]["start"].alias("start"), F.array_max(part["end"]).alias("end"), part.alias("spans"))
+    )
+
+    def apart(groups: Column) -> Column:
+        def free(m: Column) -> Column:
+            return ~F.exists(groups, lambda g: (g["start"] < m["end"]) & (m["start"] < g["end"]) & overlaps(g["spans"], m))
 
-    free = F.filter(_matches(F.col("text"), _VALUE), apart)
+        return F.filter(_matches(F.col("text"), _VALUE), free)
+
+    free = _named(groups, apart)
     both = F.concat(F.transform(free, lambda m: _span(m, len(PATTERNS), OTHER)), F.col("base"))
-    rows = texts.select("row_key", "text", F.explode(both).alias("m"))
-    from_ = F.greatest(F.col("m.start") - _CUE_LETTERS, F.lit(0))
-    before = F.substr("text", from_ + 1, F.col("m.start") - from_)
-    cues = F.array_distinct(F.array(*(F.trim(F.lower(F.regexp_extract(before, cue, 1))) for cue in _CUES)))
+
+    def with_context(m: Column) -> Column:
+        from_ = F.greatest(m["start"] - _CUE_LETTERS, F.lit(0))
+        return F.struct(m.alias("m"), F.substr(F.col("text"), from_ + 1, m["start"] - from_).alias("before"))
+
+    # Contexts are cut out first, so that no row carries the text.
+    rows = texts.select("row_key", F.inline(F.transform(both, with_context)))
+    cues = F.array_distinct(F.array(*(F.trim(F.lower(F.regexp_extract("before", cue, 1))) for cue in _CUES)))
     return rows.select("row_key", "m.start", "m.end", "m.value", (F.col("m.kind") != OTHER).alias("seed"), cues.alias("cues"))
 
 

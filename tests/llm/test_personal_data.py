@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,13 @@ def test_few_seeds_are_enough_for_a_context(spark):
     rows = [(i, f"the member id: m{i}.x@mail.example.com", "x") for i in range(4)] + [(9, "the member id: ZX-99812", "x")]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).where("doc_id = 9").collect()
     assert [s.value for r in found for s in r.spans] == ["ZX-99812"]
+
+
+def test_long_tables_of_numbers_end_soon(spark):
+    # Made-up figures and addresses, 600 KB of each.
+    figures = " ".join(str(i % 9973) + ";" * (i % 2) for i in range(120_000))
+    addresses = " ".join(f"u{i}@example.com" for i in range(33_000))
+    start = time.monotonic()
+    assert _base(spark.createDataFrame([(1, figures, "x"), (2, addresses, "x")], COLUMNS)) == [(1, _expected(figures)), (2, _expected(addresses))]
+    # About a minute on a slow machine; comparing all pairs of matches would take most of an hour.
+    assert time.monotonic() - start < 180
