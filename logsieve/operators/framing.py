@@ -317,6 +317,32 @@ def framing_rejects(lines: DataFrame) -> DataFrame:
     return rejects_of(frame_outcomes(lines))
 
 
+def lines_of_records(lines: DataFrame, pieces: DataFrame, records: DataFrame) -> DataFrame:
+    """The lines that make up the given framed records, as they came.
+
+    ``pieces`` are those of ``frame_pieces`` for the same lines; ``records``
+    are positions (source, block, seq) of emitted records. A mark before each
+    record's START, and one at the start of each split that such a record runs
+    into, open it; its END closes it. So the lines are shuffled once, by split.
+    """
+    first_seq = F.lit(-(2**63)).cast("bigint")
+    starts = records.select("source", "block", "seq")
+    header = F.col("c_hdr.b").alias("hdr_block"), F.col("c_hdr.s").alias("hdr_seq")
+    running = _carry(pieces).where(F.col("c_hdr").isNotNull() & (F.col("c_e") == 0)).select("source", "block", *header)
+    of_records = starts.select("source", F.col("block").alias("hdr_block"), F.col("seq").alias("hdr_seq"))
+    continued = running.join(of_records, ["source", "hdr_block", "hdr_seq"], "left_semi").select("source", "block", first_seq.alias("seq"))
+    marks = starts.union(continued).select("*", F.lit(None).cast("string").alias("line"), F.lit(True).alias("mark"))
+    rows = lines.select("source", "block", "seq", "line", F.lit(False).alias("mark")).union(marks)
+
+    t = text.drop_trailing_cr("line")
+    opens = F.when(F.col("mark"), True).when(t.startswith(P.END_PREFIX), False)
+    # The mark of a record comes just before its START line.
+    before = Window.partitionBy("source", "block").orderBy("seq", F.desc("mark")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("inside", F.last(opens, ignorenulls=True).over(before)).where("inside and not mark")
+    bad_header = t.startswith(P.START_PREFIX) & ~t.rlike(P.HEADER)
+    return inside.where(~F.coalesce(bad_header, F.lit(False))).select("source", "block", "seq", "line")
+
+
 def header_ids(lines: DataFrame) -> DataFrame:
     """Ids of all valid header lines that fit 64 bits, with their position."""
     classified = classify_lines(lines)

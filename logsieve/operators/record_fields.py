@@ -11,16 +11,16 @@ from logsieve.functions import patterns as P
 _SEEN = (F.min, "first_seen"), (F.max, "last_seen")
 
 
-def _trimmed(c: Column) -> Column:
+def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def _ascii_lower(c: Column) -> Column:
+def ascii_lower(c: Column) -> Column:
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def _is_tracker_line(line: Column) -> Column:
-    return line.contains(":") & (F.lower(_trimmed(F.substring_index(line, ":", 1))) == "tracker")
+    return line.contains(":") & (F.lower(trimmed(F.substring_index(line, ":", 1))) == "tracker")
 
 
 def tracker_hosts(pre_fold: Column) -> Column:
@@ -41,7 +41,7 @@ def host_spellings(records: DataFrame) -> DataFrame:
     """
     named = records.select("source", "block", "seq", "received_at", F.explode(tracker_hosts(F.col("pre_fold"))).alias("host"))
     hosts = named.distinct().groupBy("host").agg(F.count("*").alias("n_records"), *(f("received_at").alias(n) for f, n in _SEEN))
-    lower = _ascii_lower(F.col("host"))
+    lower = ascii_lower(F.col("host"))
     hosts = hosts.withColumns({"folded": text.normalize("host"), "lower_folded": text.normalize(lower)})
     found = [extract.classify_tracker(c) for c in ("folded", "lower_folded")]
     lookalike = (found[0] != P.UNKNOWN_TRACKER) | (found[1] != P.UNKNOWN_TRACKER)
@@ -52,7 +52,7 @@ def host_spellings(records: DataFrame) -> DataFrame:
 def layout(pre_fold: Column) -> Column:
     """Field names of a redacted body in order, comma-joined; '-' for a line without a name."""
     names = F.transform(
-        F.split(pre_fold, "\n"), lambda line: F.when(line.contains(":"), _trimmed(F.substring_index(line, ":", 1))).otherwise("-")
+        F.split(pre_fold, "\n"), lambda line: F.when(line.contains(":"), trimmed(F.substring_index(line, ":", 1))).otherwise("-")
     )
     return F.array_join(names, ",")
 

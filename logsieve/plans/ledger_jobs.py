@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators import framing, gaps, rebuild, reports
+from logsieve.operators import event_trace as tracing, framing, gaps, rebuild, reports
 from logsieve.plans import log_jobs
 from logsieve.sources import fs, ledger as ledger_io, queues, schemas, tables
 
@@ -101,6 +101,18 @@ def ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
         return fs.checkpointed(gaps.ledger_gaps(_ledger(spark, folder), run.write(seen.distinct()), dead_letters))
 
 
+def event_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every event id: delivered, lost, dead-lettered, stored, exported."""
+    with fs.RunTables(spark, "trace") as run:
+        outcomes = framing.frame_outcomes(tables.read_table(spark, folder, "log_lines"), f"{run.folder}/pieces")
+        sightings = tracing.sightings(
+            outcomes, tables.read_table(spark, folder, "log_records"), _ledger(spark, folder),
+            queues.read_queues(_queue_lines(spark, folder)),
+        )
+        traced = run.write(tracing.per_event(sightings))
+        return fs.checkpointed(tracing.with_dead_letters(traced, tables.read_table(spark, folder, "dead_letters")))
+
+
 def rebuild_ledger(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """Audit every stored event again whose raw record is still kept, and put the result in force.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import text
-from logsieve.operators import address_index, dedupe, framing, reject_rates, reports, sanitize as sz
+from logsieve.operators import address_index, dedupe, framing, reject_rates, reports, sanitize as sz, sharing
 from logsieve.plans import audit_runs
 from logsieve.sources import fs, ledger as ledger_io, sinks, tables
 
@@ -61,6 +61,39 @@ def email_index(spark: SparkSession, folder: str, salt: str = "", index_dir: str
     return spark.read.parquet(address_index.write_index(index, index_dir or fs.new_run_dir(spark, "email-index")))
 
 
+def redaction_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Framed and spool records whose redacted text still shows addresses or tracker URLs."""
+    with fs.RunTables(spark, "redaction-gaps") as run:
+        framed = framing.records_of(framing.frame_outcomes(_lines(spark, folder), f"{run.folder}/pieces"))
+        feeds = {"log_lines": framed, "log_records": _records(spark, folder).where("raw_text is not null")}
+        a, b = (
+            df.select(F.lit(feed).alias("feed"), "source", "block", "seq", "event_id", "raw_text") for feed, df in feeds.items()
+        )
+        return fs.checkpointed(sharing.redaction_gaps(a.union(b)))
+
+
+def purge_raw_logs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the log lines that a later audit still needs; all others may go.
+
+    A line is needed if it belongs to a framed record whose id the ledger lacks,
+    or holds without its audit. ``out_dir`` (a new folder of the work root if
+    not given) gets ``rejects``, what framing throws away, without raw text, and
+    then ``lines``, which appears only once it is complete. It replaces the logs
+    it was made from: a log file without rows in it has nothing left to keep.
+    The given logs are not touched. Whoever owns them removes them afterwards.
+    """
+    out_dir = out_dir or fs.new_run_dir(spark, "purged-logs")
+    with fs.RunTables(spark, "purge") as run:
+        lines = _lines(spark, folder)
+        pieces = framing.frame_pieces(lines, f"{run.folder}/pieces")
+        outcomes = framing.assemble(pieces)
+        sinks.write_rejects(framing.rejects_of(outcomes), f"{out_dir}/rejects")
+        audited = _base_ledger(spark, folder).where(~reports.id_only())
+        needed = dedupe.new_events(framing.records_of(outcomes).drop("raw_text").where("event_id is not null"), audited)
+        sinks.publish_once(framing.lines_of_records(lines, pieces, run.write(needed)), f"{out_dir}/lines")
+    return spark.read.schema(lines.schema).parquet(f"{out_dir}/lines")
+
+
 def encoding_damage_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: CR line ends, replacement characters, non-ASCII lines, widest line."""
     return reports.encoding_damage_by_source(_lines(spark, folder))
@@ -128,6 +161,17 @@ def first_per_id(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe.first_per_id(dedupe.processable(_records(spark, folder)))
 
 
+def pseudonymize_records(spark: SparkSession, folder: str, salt: str = "", out_dir: str | None = None) -> DataFrame:
+    """Write and return the events as a table for analysts, with keyed hashes for clients and sessions.
+
+    The table has no raw text. It goes to ``out_dir``, a new folder of the work
+    root if not given. Keep the salt secret: who knows it can try out addresses.
+    """
+    out_dir = out_dir or fs.new_run_dir(spark, "pseudonymized")
+    sinks.publish_once(sharing.pseudonymized(_records(spark, folder), salt), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def new_events(spark: SparkSession, folder: str) -> DataFrame:
     """Winning records whose id the ledger does not hold yet."""
     winners = dedupe.first_per_id(dedupe.processable(_records(spark, folder)), carry=())
