@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,6 +36,7 @@ _INLINE = frozenset(
 )
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 _ASIDE_TAGS = frozenset("nav header footer aside form button select iframe svg head dialog menu".split())
+_IN_LINES = frozenset("button select iframe svg".split())  # asides that don't break the line around them
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|"
@@ -43,7 +45,8 @@ _ASIDE_NAMES = re.compile(
 )
 _MAIN_TAGS = ("article", "main")
 _MOST = 0.7  # of the text: what an element needs to count as the one that holds it
-_DEEPEST = 150  # elements nested deeper stay side by side
+_DEEPEST = 150  # levels that a wrapper describes; the text below them counts to the last one
+_HEADING = re.compile(r"h([1-6])(?:\.|$)", re.DOTALL)
 
 
 @dataclass
@@ -79,6 +82,8 @@ def parse(page: str) -> Element:
     """The elements of a page; missing end tags are supplied and stray ones ignored."""
     root = Element("")
     open_ = [root]
+    blocks = [0]  # for each open element, the place of the block that it is in
+    depth = Counter()  # open elements by tag
     for m in _TOKEN.finditer(page):
         text = m.group(0)
         if not m["tag"]:
@@ -86,34 +91,41 @@ def parse(page: str) -> Element:
                 open_[-1].parts.append(text)
             continue
         tag = m["tag"].lower()
+        closed = len(open_)
+        if m["end"]:
+            if not depth[tag]:
+                continue
+            closed = next(i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag)
+        elif tag in _CLOSES_ITSELF and open_[blocks[-1]].tag == tag:
+            closed = blocks[-1]
+        depth.subtract(e.tag for e in open_[closed:])
+        del open_[closed:], blocks[closed:]
         if m["end"]:
-            at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
-            if at:
-                del open_[at:]
             continue
-        if tag in _CLOSES_ITSELF:
-            at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag not in _INLINE), 0)
-            if open_[at].tag == tag:
-                del open_[at:]
         element = Element(tag, " ".join(a or b or c for a, b, c in _NAME.findall(m["rest"])) if "=" in m["rest"] else "")
         open_[-1].parts.append(element)
-        if tag not in _VOID and not m["rest"].endswith("/") and len(open_) < _DEEPEST:
+        if tag not in _VOID and not m["rest"].endswith("/"):
+            blocks.append(blocks[-1] if tag in _INLINE else len(open_))
             open_.append(element)
+            depth[tag] += 1
     return root
 
 
-def skeleton(element: Element) -> Element:
+def skeleton(element: Element, level: int = 1) -> Element:
     """A page as a first wrapper: block elements with the length of their own text, repeated neighbours folded."""
     own = Element(element.tag, element.name)
+    if level == _DEEPEST:
+        own.length = sum(len(line) for _, line in text_lines(element, held=frozenset()))
+        return own
     for part in element.parts:
         if isinstance(part, str):
             own.length += len(part.strip())
         elif part.tag in _INLINE:
-            inner = skeleton(part)
+            inner = skeleton(part, level + 1)
             own.length += inner.length
             own.parts += inner.parts
         else:
-            own.parts.append(skeleton(part))
+            own.parts.append(skeleton(part, level + 1))
     own.parts = _folded(own.children)
     return own
 
@@ -236,42 +248,65 @@ def text_lines(page: Element, key: str | None = None, held: frozenset[str] | Non
     def aside(e: Element) -> bool:
         return held is not None and e.aside and e.key not in held
 
-    def read(e: Element, around: str = "") -> None:
-        if aside(e):
-            return
-        if e.tag == "br":
-            blocks[-1][1].append(" ")
-        block = e.tag not in _INLINE
-        if block:
-            blocks.append((e.key, []))
-        for part in e.parts:
-            if isinstance(part, str):
+    def read(top: Element) -> None:
+        todo: list[tuple[Element | str | None, str]] = [(top, "")]
+        while todo:
+            part, around = todo.pop()
+            if part is None:
+                blocks.append((around, []))
+            elif isinstance(part, str):
                 blocks[-1][1].append(part)
+            elif aside(part):
+                if part.tag not in _INLINE | _IN_LINES:
+                    blocks.append((around, []))
             else:
-                read(part, e.key if block else around)
-        if block:
-            blocks.append((around, []))
-
-    def find(e: Element) -> bool:
+                if part.tag == "br":
+                    blocks[-1][1].append(" ")
+                if part.tag not in _INLINE:
+                    blocks.append((part.key, []))
+                    todo.append((None, around))
+                    around = part.key
+                todo += [(p, around) for p in reversed(part.parts)]
+
+    found, ahead = False, [page]
+    while ahead and key is not None:
+        e = ahead.pop()
         if e.key == key:
             read(e)
-            return True
-        return not aside(e) and any([find(c) for c in e.children])
-
-    if key is None or not find(page):
+            found = True
+        elif not aside(e):
+            ahead += reversed(e.children)
+    if not found:
         read(page)
     lines = ((element, " ".join(html.unescape("".join(b)).split())) for element, b in blocks)
     return [(element, line) for element, line in lines if line]
 
 
+def own_lines(lines: list[tuple[str, str]], same: set[str]) -> list[str]:
+    """Lines outside the elements in ``same``, and the headings of these lines, which pages may share."""
+    kept = []
+    below = [False] * 7  # for each level of headings: whether the section that ends here has own lines
+    for element, line in reversed(lines):
+        heading = _HEADING.match(element)
+        level = int(heading[1]) if heading else 7
+        keep = element not in same or level < 7 and below[level]
+        if keep:
+            kept.append(line)
+            below[:level] = [True] * min(level, 7)
+        below[level:] = [False] * (7 - level)
+    return kept[::-1]
+
+
 def main_text(page: Element, key: str, held: frozenset[str] = frozenset(), fixed: frozenset[int] = frozenset()) -> str:
     """The page's own text: the lines of its main element outside elements with a fixed text.
 
-    Where most of the text is fixed, the pages are copies of one article, and all lines stay.
+    A heading stays with the text below it, also where all pages have the same
+    one. Where most of the text is fixed, the pages are copies of one article,
+    and all lines stay.
     """
     found = text_lines(page, key, held)
     same = {element for element, text in element_texts(found).items() if text in fixed}
-    lines, own = [line for _, line in found], [line for element, line in found if element not in same]
+    lines, own = [line for _, line in found], own_lines(found, same)
     return "\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, lines)) else lines)
 
 

@@ -48,6 +48,27 @@ def test_lines_of_the_template_are_left_out(spark):
     assert got[10] == got[11] == "Title 1\nStory 1 of many words\nOwn part 1\nAll rights kept"
 
 
+def test_shared_headings_stay_with_their_text(spark):
+    page = (
+        "<article><h1>Title {0}</h1><h2>Background</h2><h3>At first</h3><p>A story {0} of many words, one for each page"
+        "<h2 class=law>Legal</h2><div class=legal>All rights kept</div></article>"
+    )
+    rows = [(i, "http://a.example/x", page.format(i), "x") for i in range(4)]
+    want = "Title 3\nBackground\nAt first\nA story 3 of many words, one for each page"
+    assert _got(spark.createDataFrame(rows, COLUMNS))[3] == want
+
+
+def test_menus_at_any_depth_are_left_out(spark):
+    page = "<body>" + "<div>" * 160 + "<p>Story {0} <b>of</b> many words<nav><ul><li>Home</ul></nav>and its end {0}" + "</div>" * 160
+    rows = [(i, "http://a.example/x", page.format(i), "x") for i in range(4)]
+    assert _got(spark.createDataFrame(rows, COLUMNS))[2] == "Story 2 of many words\nand its end 2"
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    page = wrappers.parse("<div><b>" * 50_000 + "</i></p><p>x</p>" * 50_000)
+    assert len(wrappers.text_lines(page)) == 50_000
+
+
 def test_names_do_not_drop_the_article(spark):
     marked = "<body class='has-sidebar'><article><p>Story {0}</article><div class=sidebar>Links {0}</div></body>"
     plain = "<body class='has-sidebar'><div class='page no-comments'><p>A longer story {0} without a tag of its own</div><div class=sidebar>Links {0}</div></body>"
