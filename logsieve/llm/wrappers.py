@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import checkpointed, sorted_runs
+from logsieve.llm.common import join_groups, sorted_runs
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -315,7 +315,7 @@ def _host() -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, main, held, fixed): the element with the main text of each host's pages, and what to keep and drop in it.
+    """(host, n_pages, main, held, fixed): the element with the main text of each host's pages, and what to keep and drop in it.
 
     Every page takes part. Each task folds the pages of a host that it reads
     into one wrapper, so few rows per host travel, however many pages it has.
@@ -323,12 +323,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[str, Element] = {}
+            count = Counter(batch.column("host").to_pylist())
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 parsed = parse(page.as_py() or "")
                 one = skeleton(parsed)
                 one.fixed = frozenset(element_texts(text_lines(parsed)).values())
                 known[host] = align(known[host], one) if host in known else one
-            yield pa.record_batch([pa.array(list(known)), pa.array([json.dumps(pack(e)) for e in known.values()])], names=["host", "wrapper"])
+            columns = [pa.array([json.dumps(pack(e)) for e in known.values()]), pa.array([count[host] for host in known])]
+            yield pa.record_batch([pa.array(list(known)), *columns], names=["host", "wrapper", "n_pages"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_runs(batches, ["host"]):
@@ -337,12 +339,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 one = unpack(json.loads(text.as_py()))
                 whole = one if whole is None else align(whole, one)
             held = holders(whole)
-            columns = [pa.array([main_element(whole, held)]), pa.array([sorted(held)], pa.list_(pa.string())), pa.array([sorted(whole.fixed)], pa.list_(pa.int64()))]
-            yield pa.record_batch([group.column("host")[:1].combine_chunks(), *columns], names=["host", "main", "held", "fixed"])
+            n_pages = pa.array([sum(group.column("n_pages").to_pylist())])
+            columns = [n_pages, pa.array([main_element(whole, held)]), pa.array([sorted(held)], pa.list_(pa.string())), pa.array([sorted(whole.fixed)], pa.list_(pa.int64()))]
+            yield pa.record_batch([group.column("host")[:1].combine_chunks(), *columns], names=["host", "n_pages", "main", "held", "fixed"])
 
-    parts = pages.select(_host().alias("host"), "html").mapInArrow(fold, "host string, wrapper string")
+    parts = pages.select(_host().alias("host"), "html").mapInArrow(fold, "host string, wrapper string, n_pages long")
     parts = parts.repartition("host").sortWithinPartitions("host")
-    return parts.mapInArrow(choose, "host string, main string, held array<string>, fixed array<long>")
+    return parts.mapInArrow(choose, "host string, n_pages long, main string, held array<string>, fixed array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -352,13 +355,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without a host share one wrapper. Null and empty pages give an empty text,
     and repeated rows are extracted each.
     """
-    wrappers = checkpointed(infer_wrappers(pages))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column("html"), *(batch.column(c).to_pylist() for c in ("main", "held", "fixed")), strict=True)
             texts = [main_text(parse(page.as_py() or ""), main, frozenset(held), frozenset(fixed)) for page, main, held, fixed in rows]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    joined = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left")
+    # Wrappers of hosts with many pages go to the pages, so that no host's pages have to meet in one task.
+    joined = join_groups(pages.select("page_id", "url", "html", _host().alias("host")), infer_wrappers(pages), "host", pages.count(), "n_pages")
     return joined.select(F.col("page_id").cast("long"), "url", "html", "main", "held", "fixed").mapInArrow(cut, "page_id long, url string, text string")
