@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 500  # labelled texts per language that the field is fitted on
-_SAMPLE_WORDS = 120
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]{1,22}")  # a longer run of letters, as in scripts without spaces, is read as several words
 _FEATURES = 1 << 17
-_LETTERS = 24
+_LETTERS = 24  # of a word with a mark on either side
 _CORE, _CONTEXT = 128, 16
 _CACHE_ENTRIES = 200_000
 
@@ -84,7 +83,7 @@ class LanguageField:
         flat += flat[: -len(flat) % 10]
         label = np.concatenate([label, label[: len(flat) - len(label)]])
         names, index = np.unique(flat, return_inverse=True)
-        features = word_features(list(names))
+        features = np.concatenate([word_features(list(names[i : i + 4096])) for i in range(0, len(names), 4096)])
         rng = np.random.default_rng(seed)
         pieces = np.arange(len(flat)).reshape(-1, 10)
         speed, pace = np.full(self.weights.shape, 1e-3, np.float32), np.full(self.moves.shape, 1.0, np.float32)
@@ -157,16 +156,21 @@ class Tagger:
 
 
 def fit_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageField:
-    """Fit a field on at most ``texts`` labelled texts of each language, up to 120 words from the middle of each.
+    """Fit a field on the whole of at most ``texts`` different labelled texts of each language.
 
-    The sample's size is fixed, so it is fitted on the driver. Rows without a text or language are left out.
+    The number of texts is fixed, so it is fitted on the driver. Texts are drawn
+    by their hash. Equal ones count once, so that a text with very many copies
+    doesn't fill the sample. Rows without a text or language are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    words = F.split("text", r"\s+")
-    start = F.greatest(F.lit(1), F.floor(F.size(words) / 2).cast("int") - _SAMPLE_WORDS // 2)
-    some = F.array_join(F.slice(words, start, _SAMPLE_WORDS), " ").alias("text")
-    pieces = labelled.where("text is not null and lang is not null").select("lang", some)
-    sample = pieces.withColumn("at", F.row_number().over(order)).where(F.col("at") <= texts)
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    # Ample texts pass the limit of their language; few enough to be ranked in one task. The field
+    # holds weights for every language, so a table with a row for each is small.
+    share = (4.0 * texts + 100) / F.approx_count_distinct("key")
+    limits = rows.groupBy("lang").agg((F.least(F.lit(1.0), share) * 2.0**64 - 2.0**63).alias("limit"))
+    drawn = rows.join(F.broadcast(limits), "lang").where(F.col("key").cast("double") <= F.col("limit"))
+    different = drawn.groupBy("lang", "key").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("key")
+    sample = different.withColumn("at", F.row_number().over(order)).where(F.col("at") <= texts)
     return LanguageField([(r.text, r.lang) for r in sample.orderBy("lang", "at").collect()])
 
 

@@ -28,6 +28,16 @@ def test_words_of_a_text_that_switches(documents):
     assert (share[0] > 0.3).all() and share[1, field.languages.index("en")] > 0.8 and share[2, field.languages.index("de")] > 0.8
 
 
+def test_learns_from_whole_texts_and_long_words(spark):
+    # Made-up languages that differ only at the ends of long texts, and in the last letters of long words.
+    same = "bo " * 3000
+    rows = [(same + f"kik{'i' * n} " * 900, "x") for n in range(5)] + [(same + f"dad{'a' * n} " * 900, "y") for n in range(5)]
+    rows += [(same + "kiki " * 900, "x")] * 300 + [("t" * 60 + "dada", "y"), ("t" * 60 + "kiki", "x"), (None, "x"), ("bo", None)]
+    field = languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"), texts=6)
+    share = languages.Tagger(field).shares(["kiki", "dada", "t" * 66 + "kiki", "t" * 66 + "dada"])
+    assert field.languages == ["x", "y"] and (share.argmax(axis=1) == [0, 1, 0, 1]).all()
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
