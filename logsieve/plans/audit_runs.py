@@ -90,7 +90,7 @@ def audit_winners(
     """Append audited winners whose id is not stored yet as one ledger batch.
 
     ``id_range`` (smallest and largest candidate id), when given, limits the
-    ledger read to that range, so Parquet statistics skip ledger files that
+    reads of stored ids to that range, so Parquet statistics skip what
     cannot hold a candidate. Returns the stored rows (read back from the
     published batch).
     """
@@ -114,10 +114,8 @@ def _store(
     if published is not None:
         # A replayed batch: return what was published, write nothing.
         return published, None
-    existing = ledger_io.load_ledger(spark, ledger_dir, base)
-    if id_range is not None:
-        existing = existing.where(F.col("event_id").between(id_range[0], id_range[1]))
-    new = ledger_io.lay_out(dedupe.new_events(winners, existing).select(*sz.AUDIT_COLUMNS))
+    new = ledger_io.unstored(spark, winners, ledger_dir, base, id_range)
+    new = ledger_io.lay_out(new.select(*sz.AUDIT_COLUMNS))
     audited = new.sortWithinPartitions("event_id")
     obs = Observation("stored")
     audited = audited.observe(obs, *stored_stats(audited))

@@ -56,6 +56,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
 
 
+def holding(spark: SparkSession, path: str, name: str) -> list[str]:
+    """Names of the sub-directories of ``path`` that hold a file or folder ``name``, found by one listing."""
+    found = _fs(spark, path).globStatus(_jvm_path(spark, f"{path}/*/{name}"))
+    return sorted(st.getPath().getParent().getName() for st in found or ())
+
+
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file (a marker or pointer) through the Hadoop API."""
     fs = _fs(spark, path)

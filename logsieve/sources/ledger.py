@@ -3,6 +3,7 @@
 Layout of a ledger folder::
 
     <ledger>/batches/<batch_name>/part-*.parquet   published batches
+    <ledger>/batches/<batch_name>/_ids/             the batch's ids as bitmaps; see ``id_index``
     <ledger>/_staging/<batch_name>-<token>/         batches being written
     <ledger>/rewrites/<token>/part-*.parquet        whole ledgers, written anew
     <ledger>/manifests/<number>.json                which rewrite is in force
@@ -26,13 +27,13 @@ instead of writing a second copy. One writer per ledger is assumed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.sources import fs, manifests, schemas
+from logsieve.sources import fs, id_index, manifests, schemas
 
 AUDIT_COLUMNS = tuple(f.name for f in schemas.AUDIT.fields)
 
@@ -106,6 +107,33 @@ def unseen(events: DataFrame, ledger: DataFrame) -> DataFrame:
     return events.join(stored_ids(ledger), "event_id", "left_anti")
 
 
+def unstored(
+    spark: SparkSession,
+    events: DataFrame,
+    ledger_dir: str,
+    base: Sequence[str] = (),
+    id_range: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Events whose id no live part of the stored ledger holds; the same rows as ``unseen``.
+
+    Batches and rewrites answer from their bitmaps of ids, so an append reads a
+    bit per stored id near its own ids. Parts without bitmaps (base tables, and
+    batches of earlier writers) answer from their id column. ``id_range``
+    (smallest and largest id of ``events``) limits both reads.
+    """
+    parts = live_parts(spark, ledger_dir, base)
+    indexed = set(fs.holding(spark, batches_dir(ledger_dir), id_index.FOLDER))
+    known = [f"{batch_path(ledger_dir, b)}/{id_index.FOLDER}" for b in parts.batches if b in indexed]
+    rest = replace(parts, batches=tuple(b for b in parts.batches if b not in indexed))
+    if parts.rewrite and fs.exists(spark, f"{parts.rewrite}/{id_index.FOLDER}"):
+        known.append(f"{parts.rewrite}/{id_index.FOLDER}")
+        rest = replace(rest, rewrite=None)
+    if rest.base or rest.rewrite or rest.batches:
+        plain = read_parts(spark, rest, ledger_dir)
+        events = unseen(events, plain.where(F.col("event_id").between(*id_range)) if id_range else plain)
+    return id_index.without_ids(events, id_index.read(spark, known, id_range)) if known else events
+
+
 def append_batch(
     spark: SparkSession,
     events: DataFrame,
@@ -132,9 +160,10 @@ def append_batch(
     if not fs.exists(spark, target):
         rows = events.select(*AUDIT_COLUMNS)
         if not prepared:
-            rows = lay_out(unseen(rows, load_ledger(spark, ledger_dir, base))).sortWithinPartitions("event_id")
+            rows = lay_out(unstored(spark, rows, ledger_dir, base)).sortWithinPartitions("event_id")
         staging = f"{ledger_dir.rstrip('/')}/_staging/{batch_name}-{fs.new_token()}"
         rows.write.mode("errorifexists").parquet(staging)
+        id_index.write(spark.read.schema(schemas.AUDIT).parquet(staging), f"{staging}/{id_index.FOLDER}")
         if not fs.rename(spark, staging, target) and not fs.exists(spark, target):
             raise RuntimeError(f"could not publish ledger batch {batch_name}")
     return spark.read.schema(schemas.AUDIT).parquet(target)
@@ -177,6 +206,7 @@ def rewrite(spark: SparkSession, rows: DataFrame, ledger_dir: str, parts: LivePa
     token = fs.new_token()
     path = f"{ledger_dir.rstrip('/')}/rewrites/{token}"
     rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
+    id_index.write(spark.read.schema(schemas.AUDIT).parquet(path), f"{path}/{id_index.FOLDER}")
     content = {
         "rewrite": token,
         "batches": sorted({*parts.replaced.get("batches", ()), *parts.batches}),
