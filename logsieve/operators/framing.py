@@ -16,11 +16,12 @@ source is file order. The rules are those of a sequential reader:
 
 How it runs on Spark, without ever putting a whole file in one task:
 
-1. Phase one: one window per file split ``(source, block)``, ordered by
-   ``seq``, gives each line its split-local header and running counts. Splits
-   are bounded by the writer's split size, so a hot file is spread over many
-   tasks. Lines that can belong to a record (at most 51 per header) are
-   grouped per split and header on the same partitioning, with no further
+1. Phase one: one window per part of a file, ordered by ``seq``, gives each
+   line its header within the part and running counts. A part is a range of
+   ``RANGE_LINES`` lines of one split ``(source, block)``, so a hot file is
+   spread over many tasks, also if it is compressed and arrives as one split.
+   From here on, "split" means such a part. Lines that can belong to a record
+   (at most 51 per header) are grouped per split and header on the same partitioning, with no further
    shuffle, and written once as a table of bounded pieces.
 2. Phase two reads the pieces: a small table with one row per split carries
    the record left open at each split's end (window over splits, ordered by
@@ -40,17 +41,23 @@ from logsieve.sources import fs
 RECORD = "record"
 OUTCOME_COLUMNS = ("source", "block", "seq", "event_id", "outcome", "raw_text")
 MAX_LINES = P.MAX_RECORD_LINES + 1  # START plus 50 body lines is the first that overflows
+RANGE_LINES = 1 << 18
+SPLIT = ("source", "block", "part")
 BLOCK_MARKER = -(2**62)  # piece key of the one summary row every split writes
 
 
+def _with_part(rows: DataFrame) -> DataFrame:
+    """Add ``part``, the range of lines of its split that a position lies in."""
+    return rows.withColumn("part", F.expr(f"seq div {RANGE_LINES}"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Per line: text without one trailing CR, header digits, bad-header and END flags."""
     t = text.drop_trailing_cr("line")
     is_start = t.startswith(P.START_PREFIX)
     digits = F.when(is_start, F.regexp_extract(t, P.HEADER, 1))
     return lines.select(
-        "source",
-        "block",
+        *SPLIT,
         "seq",
         t.alias("text"),
         F.when(digits != "", digits).alias("hdr_digits"),
@@ -65,7 +72,7 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     Per line, inside its split: the last header so far (``hl_seq``), running
     counts of counted lines and END lines, and the split's last header. Lines
     that can still belong to a record (before the group's first END, at most
-    51 counted lines) are grouped per (source, block, g): ``g`` is the header's
+    51 counted lines) are grouped per split and ``g``: ``g`` is the header's
     seq, -1 for the lines before the split's first header (the continuation
     of a record opened earlier), and ``-2 - seq`` for each bad header line. Of
     the bad header lines inside an open record, its piece holds only the line
@@ -74,9 +81,9 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     The aggregation runs on the window's partitioning, so the whole phase is
     one scan and one shuffle of the lines.
     """
-    order = Window.partitionBy("source", "block").orderBy("seq")
+    order = Window.partitionBy(*SPLIT).orderBy("seq")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("source", "block")
+    whole = Window.partitionBy(*SPLIT)
     valid = F.col("hdr_digits").isNotNull()
     df = classified.withColumns(
         {
@@ -117,10 +124,10 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
         )
     )
     rows = df.select(
-        "source", "block", F.explode(groups).alias("g"), k.alias("k"), "e", "bad_header",
+        *SPLIT, F.explode(groups).alias("g"), k.alias("k"), "e", "bad_header",
         "text", "hl_digits", "blk_last", "blk_first", "blk_lines",
     )
-    return rows.groupBy("source", "block", "g").agg(
+    return rows.groupBy(*SPLIT, "g").agg(
         F.first("hl_digits").alias("digits"),
         F.collect_list(F.when(~F.col("bad_header"), F.struct("k", "e", "text"))).alias("lines"),
         F.min(F.when(F.col("bad_header"), F.col("k"))).alias("bad_k"),
@@ -139,21 +146,20 @@ def _carry(pieces: DataFrame) -> DataFrame:
     counted lines so far and ``c_e`` the END lines it already saw (non-zero
     means it is closed). Only split-level columns are read.
     """
-    per_block = pieces.where(F.col("g") >= -1).groupBy("source", "block").agg(
+    per_block = pieces.where(F.col("g") >= -1).groupBy(*SPLIT).agg(
         F.max(F.when(F.col("g") >= 0, F.struct("g", "has_end", "max_k", "digits"))).alias("tail"),
         F.max(F.when(F.col("g") == -1, F.struct("has_end", "max_k"))).alias("lead"),
     )
     has_hdr = F.col("tail").isNotNull()
     per_block = per_block.select(
-        "source",
-        "block",
+        *SPLIT,
         has_hdr.alias("has_hdr"),
         F.when(has_hdr, F.struct(F.col("block").alias("b"), F.col("tail.g").alias("s"), F.col("tail.digits").alias("d")))
         .alias("hdr_here"),
         F.when(has_hdr, F.col("tail.max_k")).otherwise(F.coalesce(F.col("lead.max_k"), F.lit(0))).alias("contrib_nx"),
         F.when(has_hdr, F.col("tail.has_end")).otherwise(F.coalesce(F.col("lead.has_end"), F.lit(0))).alias("contrib_e"),
     )
-    by_block = Window.partitionBy("source").orderBy("block")
+    by_block = Window.partitionBy("source").orderBy("block", "part")
     run = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_block = per_block.withColumns(
         {
@@ -161,15 +167,14 @@ def _carry(pieces: DataFrame) -> DataFrame:
             "hdr": F.last("hdr_here", ignorenulls=True).over(run),
         }
     )
-    in_grp = Window.partitionBy("source", "grp").orderBy("block").rowsBetween(
+    in_grp = Window.partitionBy("source", "grp").orderBy("block", "part").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     per_block = per_block.withColumns(
         {"run_nx": F.sum("contrib_nx").over(in_grp), "run_e": F.sum("contrib_e").over(in_grp)}
     )
     return per_block.select(
-        "source",
-        "block",
+        *SPLIT,
         F.lag("hdr", 1).over(by_block).alias("c_hdr"),
         F.lag("run_nx", 1).over(by_block).alias("c_nx"),
         F.lag("run_e", 1).over(by_block).alias("c_e"),
@@ -223,8 +228,8 @@ def assemble(pieces: DataFrame, reject_bad_inside: bool = False) -> DataFrame:
     )
     attached = (
         pieces.where(F.col("g") == -1)
-        .select("source", "block", "bad_k", "lines")
-        .join(carry, ["source", "block"])
+        .select(*SPLIT, "bad_k", "lines")
+        .join(carry, list(SPLIT))
         .select(
             "source",
             F.col("c_hdr.b").alias("hdr_block"),
@@ -272,14 +277,16 @@ def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
     # this partitioning anyway, so no exchange is added, and the per-line
     # parsing runs on the shuffled partitions even when the input arrives in
     # a few large unsplittable files.
-    by_split = lines.repartition("source", "block")
+    by_split = _with_part(lines).repartition(*SPLIT)
     _split_pieces(classify_lines(by_split)).write.parquet(work_dir)
     return spark.read.parquet(work_dir)
 
 
 def split_line_counts(pieces: DataFrame) -> DataFrame:
-    """Per split: first seq, number of lines and lines in earlier splits of the file."""
-    marks = pieces.where(F.col("g") == BLOCK_MARKER).select("source", "block", "blk_first", "blk_lines")
+    """Per ``source`` and ``block``: first seq, number of lines and lines in earlier blocks of the file."""
+    marks = pieces.where(F.col("g") == BLOCK_MARKER).groupBy("source", "block").agg(
+        F.min("blk_first").alias("blk_first"), F.sum("blk_lines").alias("blk_lines")
+    )
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return marks.withColumn("offset", F.coalesce(F.sum("blk_lines").over(before), F.lit(0)))
 
@@ -326,18 +333,18 @@ def lines_of_records(lines: DataFrame, pieces: DataFrame, records: DataFrame) ->
     into, open it; its END closes it. So the lines are shuffled once, by split.
     """
     first_seq = F.lit(-(2**63)).cast("bigint")
-    starts = records.select("source", "block", "seq")
+    starts = _with_part(records.select("source", "block", "seq")).select(*SPLIT, "seq")
     header = F.col("c_hdr.b").alias("hdr_block"), F.col("c_hdr.s").alias("hdr_seq")
-    running = _carry(pieces).where(F.col("c_hdr").isNotNull() & (F.col("c_e") == 0)).select("source", "block", *header)
+    running = _carry(pieces).where(F.col("c_hdr").isNotNull() & (F.col("c_e") == 0)).select(*SPLIT, *header)
     of_records = starts.select("source", F.col("block").alias("hdr_block"), F.col("seq").alias("hdr_seq"))
-    continued = running.join(of_records, ["source", "hdr_block", "hdr_seq"], "left_semi").select("source", "block", first_seq.alias("seq"))
+    continued = running.join(of_records, ["source", "hdr_block", "hdr_seq"], "left_semi").select(*SPLIT, first_seq.alias("seq"))
     marks = starts.union(continued).select("*", F.lit(None).cast("string").alias("line"), F.lit(True).alias("mark"))
-    rows = lines.select("source", "block", "seq", "line", F.lit(False).alias("mark")).union(marks)
+    rows = _with_part(lines).select(*SPLIT, "seq", "line", F.lit(False).alias("mark")).union(marks)
 
     t = text.drop_trailing_cr("line")
     opens = F.when(F.col("mark"), True).when(t.startswith(P.END_PREFIX), False)
     # The mark of a record comes just before its START line.
-    before = Window.partitionBy("source", "block").orderBy("seq", F.desc("mark")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*SPLIT).orderBy("seq", F.desc("mark")).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("inside", F.last(opens, ignorenulls=True).over(before)).where("inside and not mark")
     bad_header = t.startswith(P.START_PREFIX) & ~t.rlike(P.HEADER)
     return inside.where(~F.coalesce(bad_header, F.lit(False))).select("source", "block", "seq", "line")
@@ -345,7 +352,7 @@ def lines_of_records(lines: DataFrame, pieces: DataFrame, records: DataFrame) ->
 
 def header_ids(lines: DataFrame) -> DataFrame:
     """Ids of all valid header lines that fit 64 bits, with their position."""
-    classified = classify_lines(lines)
+    classified = classify_lines(_with_part(lines))
     return classified.where(F.col("hdr_digits").isNotNull()).select(
         "source", "block", "seq", F.col("hdr_digits").try_cast("bigint").alias("event_id")
     ).where(F.col("event_id").isNotNull())

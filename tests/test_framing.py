@@ -179,3 +179,19 @@ def test_validate_records(spark):
     got = {r.event_id: r.reject_reason for r in framing.validate_records(df).collect()}
     assert got == {1: None, 2: "null_text", None: "null_id", 4: "bad_header", 5: "truncated",
                    6: "too_many_lines", 7: None}
+
+
+@pytest.mark.parametrize("reject_bad_inside", [False, True])
+def test_long_splits_are_framed_in_ranges(spark, sf_small, monkeypatch, reject_bad_inside):
+    # A compressed log is one split; here each file of the table becomes one.
+    monkeypatch.setattr(framing, "RANGE_LINES", 7)
+    files = {}
+    for r in sorted(tables.read_table(spark, sf_small, "log_lines").collect(), key=lambda r: (r.source, r.block, r.seq)):
+        files.setdefault(r.source, []).append(r.line)
+    long = ["--- START EVENT 1 ---", *["x"] * 49, "--- END EVENT 1 ---", "--- START EVENT 2 ---", *["x"] * 50, "--- END EVENT 2 ---"]
+    rows = [row for source, lines in {**files, "long": long}.items() for row in as_rows(source, lines)]
+    check_against_brute(spark, rows, reject_bad_inside)
+    pieces = framing.frame_pieces(lines_df(spark, rows))
+    assert pieces.agg({"blk_lines": "max"}).first()[0] == 7
+    counts = {r.source: (r.blk_first, r.blk_lines, r.offset) for r in framing.split_line_counts(pieces).collect()}
+    assert counts == {source: (0, len(lines), 0) for source, lines in {**files, "long": long}.items()}
