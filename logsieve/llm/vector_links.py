@@ -20,6 +20,7 @@ from logsieve.llm.common import checkpointed, components, group_edges, local_gro
 MIN_COSINE = 0.9
 _TILE_ROWS = 4096
 _STRIP_ROWS = 512
+_TILE_GROUPS, _GROUP_TILES = 64, 32  # tiles are compared by pairs of groups: up to 64 groups, then more of 32 tiles
 _EXACT_DIMENSIONS = 1024  # sums of this many 8-bit products are exact in 32-bit floats
 
 
@@ -50,30 +51,35 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarra
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links of one pair of tiles: a count per vector and edges that connect its groups."""
-    for group in sorted_runs(batches, ["size", "left", "right"]):
-        tiles = {}
-        for tile, ids, values in zip(*(group.column(c).to_pylist() for c in ("tile", "ids", "values")), strict=True):
-            tiles[tile] = np.frombuffer(ids, np.int64), np.frombuffer(values, np.float64).reshape(len(ids) // 8, -1)
-        (a_ids, a), (b_ids, b) = list(tiles.values())[0], list(tiles.values())[-1]
-        linked = linked_pairs(a, b, least)
-        if len(tiles) == 1:
-            np.fill_diagonal(linked, False)
-            ids, count = a_ids, linked.sum(axis=1)
-        else:
-            i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-            part = linked[np.ix_(i, j)]
-            ids, count = np.concatenate([a_ids[i], b_ids[j]]), np.concatenate([part.sum(axis=1), part.sum(axis=0)])
-            linked = np.zeros((len(ids), len(ids)), bool)
-            linked[: len(i), len(i) :], linked[len(i) :, : len(i)] = part, part.T
-        child, parent = group_edges(local_groups(linked))
-        some = count > 0
-        columns = (
-            np.concatenate([ids[some], ids[child]]),
-            np.concatenate([count[some], np.zeros(len(child), np.int64)]),
-            np.concatenate([ids[some], ids[parent]]),
-        )
-        yield pa.record_batch([pa.array(c.astype(np.int64)) for c in columns], names=["vec_id", "n_links", "linked_to"])
+    """Links of pairs of tiles: a count per vector and edges that connect its groups."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            tile, other, *packed = (batch.column(c)[row].as_py() for c in ("tile", "other", "ids", "values", "other_ids", "other_values"))
+            ids, values = packed[::2], packed[1::2]
+            a_ids, b_ids = (np.frombuffer(i, np.int64) for i in ids)
+            a, b = (np.frombuffer(v, np.float64).reshape(len(i) // 8, -1) for i, v in zip(ids, values, strict=True))
+            yield _links(a_ids, a, b_ids, b, tile == other, least)
+
+
+def _links(a_ids: np.ndarray, a: np.ndarray, b_ids: np.ndarray, b: np.ndarray, same: bool, least: float) -> pa.RecordBatch:
+    linked = linked_pairs(a, b, least)
+    if same:
+        np.fill_diagonal(linked, False)
+        ids, count = a_ids, linked.sum(axis=1)
+    else:
+        i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        part = linked[np.ix_(i, j)]
+        ids, count = np.concatenate([a_ids[i], b_ids[j]]), np.concatenate([part.sum(axis=1), part.sum(axis=0)])
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[: len(i), len(i) :], linked[len(i) :, : len(i)] = part, part.T
+    child, parent = group_edges(local_groups(linked))
+    some = count > 0
+    columns = (
+        np.concatenate([ids[some], ids[child]]),
+        np.concatenate([count[some], np.zeros(len(child), np.int64)]),
+        np.concatenate([ids[some], ids[parent]]),
+    )
+    return pa.record_batch([pa.array(c.astype(np.int64)) for c in columns], names=["vec_id", "n_links", "linked_to"])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +96,19 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*ints, pa.array([ids.tobytes()]), pa.array([unit.tobytes()])], names=names)
 
 
+def _pairs(packed: DataFrame) -> DataFrame:
+    """Every two tiles of vectors of one length, and each tile with itself.
+
+    Tasks read their tiles from where ``packed`` is stored. A shuffle would
+    write every tile once for each other one.
+    """
+    count = packed.count()
+    packed = packed.coalesce(max(min(count, _TILE_GROUPS), count // _GROUP_TILES, 1)).drop("tiles")
+    others = packed.withColumnsRenamed({"size": "other_size", "tile": "other", "ids": "other_ids", "values": "other_values"})
+    ordered = (F.col("size") == F.col("other_size")) & (F.col("tile") <= F.col("other"))
+    return packed.join(others.hint("shuffle_replicate_nl"), ordered)
+
+
 def link_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """Link vectors with a cosine of at least ``least`` and follow the links to groups.
 
@@ -112,11 +131,7 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     dealt = good.join(F.broadcast(tiles), "size").select("size", tile, "tiles", "vec_id", "embedding")  # a row per vector length
     dealt = dealt.repartition("size", "tile").sortWithinPartitions("size", "tile")
     packed = checkpointed(dealt.mapInArrow(_pack, "size int, tile int, tiles int, ids binary, values binary"))
-    pairs = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "size", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"), "tile", "ids", "values"
-    )
-    pairs = pairs.repartition("size", "left", "right").sortWithinPartitions("size", "left", "right")
-    found = checkpointed(pairs.mapInArrow(lambda b: _compare(b, least), "vec_id long, n_links long, linked_to long"))
+    found = checkpointed(_pairs(packed).mapInArrow(lambda b: _compare(b, least), "vec_id long, n_links long, linked_to long"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("linked_to").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     out = one.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")

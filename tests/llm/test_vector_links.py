@@ -3,6 +3,7 @@ import os
 import numpy as np
 
 from logsieve.llm import vector_links
+from logsieve.llm.common import checkpointed
 
 COLUMNS = "vec_id long, embedding array<float>, left string"
 
@@ -40,6 +41,15 @@ def test_odd_vectors_over_many_tiles(spark, monkeypatch):
     assert _got(spark.createDataFrame(rows, COLUMNS)) == _expected(rows)
 
 
+def test_pairs_of_tiles_are_not_shuffled(spark):
+    rows = [(size, tile, 3, bytes([tile]), b"") for size in (2, 4) for tile in range(3)]
+    packed = checkpointed(spark.createDataFrame(rows, "size int, tile int, tiles int, ids binary, values binary"))
+    pairs = vector_links._pairs(packed)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    want = [(size, a, b) for size in (2, 4) for a in range(3) for b in range(a, 3)]
+    assert sorted((r["size"], r.ids[0], r.other_ids[0]) for r in pairs.collect()) == want
+
+
 def test_bound_never_misses(monkeypatch):
     rng = np.random.default_rng(2)
     unit = rng.normal(size=(300, 3))
