@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -55,3 +57,13 @@ def test_nothing_to_learn_from(spark):
     assert languages.identify_languages(empty, field).count() == 0
     one = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert languages.identify_languages(one, field).first().lang_pred == "und"
+
+
+def test_memory_does_not_follow_the_length_of_texts():
+    field = languages.LanguageField([(name, name) for name in "abcdefghijklmnopqrst"])
+    tagger = languages.Tagger(field)
+    tracemalloc.start()
+    share = tagger.shares(["a b c " * 70_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(share.sum() - 1) < 1e-4 and peak < 150e6
