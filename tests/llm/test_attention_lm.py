@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from logsieve.llm import attention_lm
+from logsieve.llm.subwords import SubwordEncoder, read_tokenizer
 
 COLUMNS = "doc_id long, text string, held_out boolean, score string"
 
@@ -31,6 +32,19 @@ def test_scores(spark, documents, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_words_are_spelled_as_in_their_text(monkeypatch):
+    monkeypatch.setattr(attention_lm, "_CACHE_ENTRIES", 5)
+    monkeypatch.setattr(attention_lm, "_CHUNK", 20)
+    encoder = SubwordEncoder(read_tokenizer())
+    texts = ["It's a made-up text, it's", "", None, "a\tTEXT with made-up_words 12345 and 漢字 more", "with it's end"] * 3
+    scorer, spelled = attention_lm.Scorer(read_tokenizer()), []
+    for words, before, after, doc, asked in scorer.chunks(texts):
+        assert asked.sum() == sum(map(len, words)) and (before[1:] == after[:-1]).all()
+        spelled += [after[doc == i].tolist() for i in range(len(words))]
+    want = [" ".join(["", *(text or "").lower().split()]) for text in texts]
+    assert spelled == [[*encoder.plain.encode_ordinary(text), encoder.size - 1] for text in want]
+
+
 def test_training_improves_held_out_prediction():
     rng = np.random.default_rng(4)
     model = attention_lm.AttentionModel(20)
