@@ -160,8 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE)
             for batch in batches:
                 rows = []
                 held: list[np.ndarray] = []
-                for i, text in enumerate(batch.column("text")):
-                    held.append(words.of(text.as_py()))
+                for i, found in enumerate(words.each(t.as_py() for t in batch.column("text"))):
+                    held.append(found)
                     if i + 1 == batch.num_rows or sum(map(len, held)) >= _WORDS:
                         first = i + 1 - len(held)
                         rows += [(first + at, *leak) for at, *leak in index.value.leaks(held, least)]

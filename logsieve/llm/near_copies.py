@@ -71,7 +71,7 @@ def _trie_keys(texts: DataFrame, trees: int, depth: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, forest = WordHashes(), Forest(trees, depth)
         for batch in batches:
-            grams = [shingles(words.of(t.as_py())) for t in batch.column("text")]
+            grams = [shingles(w) for w in words.each(t.as_py() for t in batch.column("text"))]
             some = [i for i, g in enumerate(grams) if len(g)]
             if some:
                 keys = pa.array(np.concatenate([forest.keys(grams[i]) for i in some]))
@@ -118,7 +118,7 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
-            sets = [np.unique(shingles(words.of(t.as_py()))).tobytes() for t in batch.column("text")]
+            sets = [np.unique(shingles(w)).tobytes() for w in words.each(t.as_py() for t in batch.column("text"))]
             columns = [batch.column(c) for c in ("text_key", "copies", "component", "block", "blocks")]
             yield pa.record_batch([*columns, pa.array(sets, pa.binary())], names=names)
 
