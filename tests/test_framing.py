@@ -152,6 +152,25 @@ def test_many_bad_headers_in_one_record_stay_out_of_its_row(spark):
         assert out.count() == 200_001
 
 
+def test_pieces_are_scanned_for_whole_and_cut_records_and_for_the_carry_only(spark):
+    pieces = framing.frame_pieces(lines_df(spark, as_rows("a", ["--- START EVENT 1 ---", *BODY, "--- END EVENT 1 ---"])))
+    plan = framing.assemble(pieces)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
+
+
+def test_rows_without_source_or_text_and_repeated_rows(spark):
+    record = ["--- START EVENT 1 ---", "a", None, "--- START EVENT x ---", "--- END EVENT 1 ---"]
+    whole = as_rows(None, record)
+    cut = [(None, 7, 0, "--- START EVENT 2 ---"), (None, 8, 0, "--- END EVENT 2 ---")]
+    twice = as_rows("b", ["--- START EVENT 3 ---", "c"]) + [("b", 1, 0, "--- END EVENT 3 ---")]
+    recs, rej = run(spark, whole + cut + twice + twice)
+    assert recs == [
+        ("b", 0, 0, 3, "--- START EVENT 3 ---\n--- START EVENT 3 ---\nc\nc\n--- END EVENT 3 ---\n"),
+        (None, 0, 0, 1, "--- START EVENT 1 ---\na\n--- END EVENT 1 ---\n"),
+    ]
+    assert rej == [(None, 0, 3, None, "bad_header"), (None, 7, 0, 2, "truncated")]
+
+
 def test_result_does_not_depend_on_splits(spark, data_root):
     rows = _table_rows(spark, os.path.join(data_root, "sf0.001"))
     rows.sort(key=lambda r: (r[0], r[1], r[2]))
