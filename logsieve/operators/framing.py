Open-log stream: read each micro-batch once

Symptom: stream_open_logs reads every arriving log file twice, once to frame it and once more to find the few lines of the records that are still open.
Evidence: for a file of 3 lines, Spark reports 6 input rows; the second pass over the files keeps under 1% of their lines.
Fix: framing stores the position of each line that may belong to an open record in the piece that it writes anyway, and the stream takes the open records' lines from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 1053 s, shuffle 2.63 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.57 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4131 -> 4159 s, shuffle 15.76 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 23.24 -> 15.24 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1142 -> 1163 s, shuffle 2.63 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.57 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -44,6 +44,7 @@ MAX_LINES = P.MAX_RECORD_LINES + 1  # START plus 50 body lines is the first that
 RANGE_LINES = 1 << 18
 SPLIT = ("source", "block", "part")
 BLOCK_MARKER = -(2**62)  # piece key of the one summary row every split writes
+LAST_LINES = "source string, block long, g long, last_lines array<struct<seq: long, text: string>>"  # of pieces, for ``last_lines``
 
 
 def _with_part(rows: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
     seq, -1 for the lines before the split's first header (the continuation
     of a record opened earlier), and ``-2 - seq`` for each bad header line. Of
     the bad header lines inside an open record, its piece holds only the line
-    count at the first (``bad_k``), however many there are. Every split also writes one ``BLOCK_MARKER`` row with
+    count at the first (``bad_k``), however many there are. The piece that a record
+    still open at the split's end may have also holds its lines with their
+    seq (``last_lines``). Every split also writes one ``BLOCK_MARKER`` row with
     its first seq and line count, so splits without records still appear.
     The aggregation runs on the window's partitioning, so the whole phase is
     one scan and one shuffle of the lines.
@@ -123,14 +126,17 @@ def _split_pieces(classified: DataFrame) -> DataFrame:
             F.when(F.col("seq") == F.col("blk_first"), F.lit(BLOCK_MARKER).cast("bigint")),
         )
     )
+    from_last = F.col("blk_last").isNull() | (F.col("seq") >= F.col("blk_last"))
     rows = df.select(
-        *SPLIT, F.explode(groups).alias("g"), k.alias("k"), "e", "bad_header",
-        "text", "hl_digits", "blk_last", "blk_first", "blk_lines",
+        *SPLIT, F.explode(groups).alias("g"), k.alias("k"), "e", F.when(~bad, F.col("text")).alias("text"),
+        F.when(~bad & from_last, F.col("seq")).alias("last_seq"), "hl_digits", "blk_last", "blk_first", "blk_lines",
     )
+    counted = F.col("text").isNotNull()
     return rows.groupBy(*SPLIT, "g").agg(
         F.first("hl_digits").alias("digits"),
-        F.collect_list(F.when(~F.col("bad_header"), F.struct("k", "e", "text"))).alias("lines"),
-        F.min(F.when(F.col("bad_header"), F.col("k"))).alias("bad_k"),
+        F.collect_list(F.when(counted, F.struct("k", "e", "text"))).alias("lines"),
+        F.collect_list(F.when(F.col("last_seq").isNotNull(), F.struct(F.col("last_seq").alias("seq"), "text"))).alias("last_lines"),
+        F.min(F.when(~counted, F.col("k"))).alias("bad_k"),
         F.max("e").alias("has_end"),
         F.max("k").alias("max_k"),
         F.max("blk_last").alias("blk_last"),
@@ -276,6 +282,15 @@ def frame_pieces(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
     return spark.read.parquet(work_dir)
 
 
+def last_lines(pieces: DataFrame) -> DataFrame:
+    """Lines that may belong to a record still open at the end of their split: source, block, seq, line.
+
+    Framing drops one CR from the end of every line, so these get one to lose.
+    """
+    rows = pieces.where(F.col("g") >= -1).select("source", "block", F.explode("last_lines").alias("at"))
+    return rows.select("source", "block", "at.seq", F.concat("at.text", F.lit("\r")).alias("line"))
+
+
 def split_line_counts(pieces: DataFrame) -> DataFrame:
     """Per ``source`` and ``block``: first seq, number of lines and lines in earlier blocks of the file."""
     marks = pieces.where(F.col("g") == BLOCK_MARKER).groupBy("source", "block").agg(

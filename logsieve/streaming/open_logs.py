@@ -75,7 +75,9 @@ def start_open_log_audit(
                 *(F.when(framed, F.col(c)).alias(c) for c in _AUDITED),
             )
             sinks.publish_once(closed, f"{events}/{name}")
-            sinks.publish_once(lines_to_keep(batch, heads), f"{states}/{name}")
+            # The pieces hold the lines of open records, so the batch isn't read again.
+            last_lines = framing.last_lines(spark.read.schema(framing.LAST_LINES).parquet(f"{run.folder}/pieces"))
+            sinks.publish_once(lines_to_keep(last_lines, heads), f"{states}/{name}")
         # Only the newest micro-batch can run again, and it needs the state before its own.
         own.append(f"{states}/{name}")
         if len(own) > 2:

@@ -84,3 +84,23 @@ def test_a_batch_that_runs_again_changes_nothing(spark, scratch):
     _write(incoming, 2, [("a", 1, 0, "--- END EVENT 2 ---")])
     open_logs.start_open_log_audit(spark, incoming, out, ckpt).awaitTermination()
     assert sorted(r.event_id for r in open_logs.audited_events(spark, out).collect()) == [1, 2]
+
+
+def test_each_line_is_read_once(spark, scratch):
+    incoming, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    _write(incoming, 0, [("a", 0, 0, "--- START EVENT 1 ---"), ("a", 0, 1, "--- END EVENT 1 ---"), ("a", 0, 2, "--- START EVENT 2 ---")])
+    query = open_logs.start_open_log_audit(spark, incoming, out, ckpt)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
+
+
+def test_odd_lines_of_an_open_record(spark, scratch):
+    """Line ends, missing texts and repeated rows are kept or left out as in a record that arrives whole."""
+    incoming, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    start = [("a", 0, 0, "--- START EVENT 1 ---\r"), ("a", 0, 1, "SIZE: B: 1\r\r"), ("a", 0, 2, None), ("a", 0, 3, "--- START EVENT x ---")]
+    _write(incoming, 0, [*start, ("a", 1, 0, ""), (None, 0, 0, "--- START EVENT 2 ---")] + [("b", 0, 5, "--- START EVENT 3 ---")] * 2)
+    open_logs.start_open_log_audit(spark, incoming, out, ckpt).awaitTermination()
+    _write(incoming, 1, [("a", 1, 1, "--- END EVENT 1 ---"), ("b", 0, 6, "--- END EVENT 3 ---")])
+    open_logs.start_open_log_audit(spark, incoming, out, ckpt).awaitTermination()
+    got = sorted((tuple(r)[:5] for r in open_logs.audited_events(spark, out).collect()), key=str)
+    assert got == [("a", 0, 0, 1, None), ("a", 0, 3, None, "bad_header"), ("b", 0, 5, 3, None), (None, 0, 0, 2, "truncated")]
