Vector links: bound the cosines of two tiles in place and in 32 bits

Symptom: op7_vector_links spends most of its time comparing tiles of vectors, and only a small part of that in the matrix product.
Evidence: on one core, a pair of tiles of 4096 vectors took 0.34 CPU seconds, 0.04 of them in the product. The rest went to about ten passes over 64-bit tables that turn products into bounds.
Fix: the products stay in 32 bits and are scaled and compared in place. Rows that may reach the threshold are still multiplied again in double precision, and the bound allows for the rounding, so no pair is missed.
Effect: at 0.6 GB of input CPU 355 -> 323 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6020 -> 2388 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 40 -> 40 MB; with hot keys, at 0.6 GB of input CPU 345 -> 339 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -22,6 +22,7 @@ _TILE_ROWS = 4096
 _STRIP_ROWS = 512
 _TILE_GROUPS, _GROUP_TILES = 64, 32  # tiles are compared by pairs of groups: up to 64 groups, then more of 32 tiles
 _EXACT_DIMENSIONS = 1024  # sums of this many 8-bit products are exact in 32-bit floats
+_ROUNDING = 1e-6  # more than 32-bit floats lose in a few steps on numbers up to 1
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,17 +37,23 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarra
     """Which rows of two sets of unit vectors have a dot product of at least ``least``."""
     linked = np.zeros((len(left), len(right)), bool)
     b, b_scale, b_error = quantised(right)
+    scale, error, most_error = b_scale.astype(np.float32), b_error.astype(np.float32), b_error.max(initial=0)
     for at in range(0, len(left), _STRIP_ROWS):
         rows = left[at : at + _STRIP_ROWS]
         a, a_scale, a_error = quantised(rows)
-        total = np.zeros((len(rows), len(right)))
-        for d in range(0, a.shape[1], _EXACT_DIMENSIONS):
+        total = a[:, :_EXACT_DIMENSIONS] @ b[:, :_EXACT_DIMENSIONS].T
+        for d in range(_EXACT_DIMENSIONS, a.shape[1], _EXACT_DIMENSIONS):
             total += a[:, d : d + _EXACT_DIMENSIONS] @ b[:, d : d + _EXACT_DIMENSIONS].T
-        slack = a_error[:, None] * (1 + b_error) + b_error + 1e-9
-        maybe = total * a_scale[:, None] * b_scale + slack >= least
-        i, j = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+        # The bound of each pair is made in place and in 32 bits, as there are many.
+        total *= scale
+        total *= a_scale.astype(np.float32)[:, None]
+        total += error
+        slack = a_error * (1 + most_error) + _ROUNDING * (1 + a.shape[1] / _EXACT_DIMENSIONS)
+        maybe = total >= (least - slack).astype(np.float32)[:, None]
+        i = np.flatnonzero(maybe.any(axis=1))
         if len(i):
-            linked[np.ix_(at + i, j)] = (rows[i] @ right[j].T >= least) & maybe[np.ix_(i, j)]
+            j = np.flatnonzero(maybe[i].any(axis=0))
+            linked[np.ix_(at + i, j)] = rows[i] @ right[j].T >= least
     return linked
 
 

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -59,3 +60,23 @@ def test_bound_never_misses(monkeypatch):
 
 def test_empty_table(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_pairs_of_two_tiles_equal_plain_products_and_stay_in_32_bits():
+    rng = np.random.default_rng(5)
+    for size in (1, 3, 64, 2500):
+        centres = rng.normal(size=(300, size))
+        some = centres[rng.integers(0, 300, 3000)] + 0.3 * rng.normal(size=(3000, size))
+        some[:5] = np.eye(1, size)  # rounded to 8 bits, these differ most from the others
+        some /= np.linalg.norm(some, axis=1, keepdims=True)
+        left, right = some[:1000], some[1000:]
+        for least in (0.5, 0.9):
+            assert (vector_links.linked_pairs(left, right, least) == (left @ right.T >= least)).all()
+    tile = rng.normal(size=(4096, 16))
+    tile /= np.linalg.norm(tile, axis=1, keepdims=True)
+    tracemalloc.start()
+    linked = vector_links.linked_pairs(tile, tile, 1.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    strip = 512 * 4096 * 4
+    assert peak < linked.nbytes + 3 * strip
